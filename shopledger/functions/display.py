@@ -25,7 +25,8 @@ def format_number_vi(col: str | Column, suffix: str = "") -> Column:
     HALF_UP), because ``format_number`` alone rounds ties to even.
     """
     c = F.coalesce(_col(col).cast("decimal(38,4)"), F.lit(0).cast("decimal(38,4)"))
-    text = F.translate(F.format_number(F.round(c, 3), "#,##0.###"), ",.", ".,")
+    grouped = F.call_function("format_number", F.round(c, 3), F.lit("#,##0.###"))
+    text = F.translate(grouped, ",.", ".,")
     return F.concat(text, F.lit(suffix)) if suffix else text
 
 

@@ -10,10 +10,25 @@ write under the session's shared ``spark.checkpoint.dir``.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from shopledger.functions.periods import month_start
 from shopledger.operators.paging import net_order
+from shopledger.plans import approx as A
+from shopledger.plans import entities as E
+from shopledger.plans import forecast as FC
+from shopledger.plans import quality as Q
 from shopledger.plans import sales as S
+from shopledger.plans import status as ST
+from shopledger.plans import stock as K
+from shopledger.plans import vat as V
+from shopledger.schemas import CODES, MONEY_SUM, SALES_LINES, TAX_LINES, VAT_STATUS
+from shopledger.sources.export import read_json_lines, write_json_lines
+from shopledger.sources.snapshots import VersionedFolder
 from shopledger.sources.tables import read_table, work_root
+from shopledger.streaming.reports import current_report, empty_report, maintain_grouped_report
+from shopledger.streaming.vat_status import current_snapshot, maintain_vat_status
 
 REPORT_DATE = "2024-06-28"
 VAT_FROM = "2024-04-01"
@@ -109,3 +124,316 @@ def document_type_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def sales_employees_presented(spark: SparkSession, tables_dir: str) -> DataFrame:
     return S.sales_employees_presented(sales_by_employee_month(spark, tables_dir))
+
+
+# --- VAT reads ---------------------------------------------------------------
+
+
+def vat_customer_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return V.vat_customer_summary(_t(spark, tables_dir, "tax_lines"), VAT_FROM, VAT_TO)
+
+
+def vat_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The walk-in customer's documents over the whole ledger period."""
+    return V.vat_documents(
+        _t(spark, tables_dir, "tax_lines"), _t(spark, tables_dir, "vat_status"), WALK_IN, "2023-01-01", "2024-12-31"
+    )
+
+
+def vat_documents_default_range(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Blank start bound: the range becomes the three months up to 2024-05-31."""
+    return V.vat_documents_default_range(
+        _t(spark, tables_dir, "tax_lines"),
+        _t(spark, tables_dir, "vat_status"),
+        WALK_IN,
+        as_of="2024-05-31",
+        date_from=None,
+        date_to="2024-06-30",
+    )
+
+
+def vat_documents_all_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return V.vat_documents_all_customers(
+        _t(spark, tables_dir, "tax_lines"), _t(spark, tables_dir, "vat_status"), VAT_FROM, VAT_TO
+    )
+
+
+def vat_document_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The lines of the document holding the first line (smallest line_id) of the table."""
+    tax = _t(spark, tables_dir, "tax_lines")
+    first = tax.orderBy("line_id").select("doc_no").limit(1).first()
+    return V.vat_document_lines(tax, first["doc_no"] if first else None)
+
+
+def vat_document_lines_all(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return V.vat_document_lines_all(_t(spark, tables_dir, "tax_lines"))
+
+
+def vat_document_summaries(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return V.vat_document_summaries(_t(spark, tables_dir, "tax_lines"))
+
+
+def vat_customer_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return V.vat_customer_pages(vat_customer_summary(spark, tables_dir), 10)
+
+
+def vat_page_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return V.vat_page_totals(vat_customer_pages(spark, tables_dir))
+
+
+def vat_customers_presented(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return V.vat_customers_presented(vat_customer_summary(spark, tables_dir))
+
+
+def vat_documents_presented(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return V.vat_documents_presented(vat_documents_all_customers(spark, tables_dir))
+
+
+def vat_lines_presented(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return V.vat_lines_presented(_t(spark, tables_dir, "tax_lines"))
+
+
+def vat_pending_invoices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return V.vat_pending_invoices(_t(spark, tables_dir, "tax_lines"), _t(spark, tables_dir, "vat_status"))
+
+
+def vat_issue_progress_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return V.vat_issue_progress_by_month(_t(spark, tables_dir, "tax_lines"), _t(spark, tables_dir, "vat_status"))
+
+
+def report_json_export(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Export the VAT customer summary as JSON lines and return the folder read back."""
+    report = vat_customer_summary(spark, tables_dir)
+    path = write_json_lines(report, work_root(spark, "report_json_export"))
+    return read_json_lines(spark, path, report.schema)
+
+
+# --- VAT status --------------------------------------------------------------
+
+
+def vat_commands_flatten(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ST.flatten_commands(_t(spark, tables_dir, "vat_requests"))
+
+
+def vat_command_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ST.command_rejects(ST.explode_requests(_t(spark, tables_dir, "vat_requests")))
+
+
+def vat_latest_commands(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ST.latest_commands(ST.explode_requests(_t(spark, tables_dir, "vat_requests"), dedupe=False))
+
+
+def vat_status_current(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return V.current_status(_t(spark, tables_dir, "vat_status"))
+
+
+def vat_status_updates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ST.status_updates(_t(spark, tables_dir, "vat_status"), vat_latest_commands(spark, tables_dir))
+
+
+def vat_status_inserts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ST.status_inserts(_t(spark, tables_dir, "vat_status"), vat_latest_commands(spark, tables_dir))
+
+
+def apply_vat_status(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Apply every save request to the status table and write the next snapshot.
+
+    Rejected commands and the snapshot go to new folders under the shared
+    checkpoint folder; the snapshot is returned as read back from its folder.
+    """
+    root = work_root(spark, "apply_vat_status")
+    requests = _t(spark, tables_dir, "vat_requests")
+    commands = ST.explode_requests(requests)
+    VersionedFolder(spark, f"{root}/rejects").write(ST.command_rejects(commands), 1)
+    snapshot = ST.apply_vat_status(_t(spark, tables_dir, "vat_status"), ST.latest_commands(commands))
+    store = VersionedFolder(spark, f"{root}/status")
+    store.write(snapshot, 1)
+    return store.read(VAT_STATUS)
+
+
+def vat_build_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ST.build_requests(_t(spark, tables_dir, "tax_lines"), _t(spark, tables_dir, "vat_status"), VAT_FROM, VAT_TO)
+
+
+def vat_requests_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ST.requests_audit(_t(spark, tables_dir, "vat_requests"))
+
+
+def clerk_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ST.clerk_activity(_t(spark, tables_dir, "vat_status"))
+
+
+# --- stock -------------------------------------------------------------------
+
+
+def stock_search(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return K.stock_search(_t(spark, tables_dir, "stock"), "bút", 1, 10)
+
+
+def stock_search_ranked(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return K.stock_search_ranked(_t(spark, tables_dir, "stock"), "giấy", 10)
+
+
+def stock_presented(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return K.stock_presented(_t(spark, tables_dir, "stock"))
+
+
+def stock_state_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return K.stock_state_counts(_t(spark, tables_dir, "stock"))
+
+
+def stock_unsold_products(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return K.stock_unsold_products(_t(spark, tables_dir, "stock"), _t(spark, tables_dir, "sales_lines"))
+
+
+def stock_with_recent_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return K.stock_with_recent_sales(_t(spark, tables_dir, "stock"), _t(spark, tables_dir, "sales_lines"), REPORT_DATE)
+
+
+# --- ledger quality ----------------------------------------------------------
+
+
+def sales_lines_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return Q.sales_lines_duplicates(_t(spark, tables_dir, "sales_lines"))
+
+
+def ledger_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return Q.ledger_quality_report(_t(spark, tables_dir, "sales_lines"))
+
+
+def sales_documents_split(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return Q.sales_documents_split(_t(spark, tables_dir, "sales_lines"))
+
+
+def sales_name_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return Q.sales_name_variants(_t(spark, tables_dir, "sales_lines"))
+
+
+def customer_tax_id_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return Q.customer_tax_id_conflicts(_t(spark, tables_dir, "tax_lines"))
+
+
+def vat_status_duplicate_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return Q.vat_status_duplicate_keys(_t(spark, tables_dir, "vat_status"))
+
+
+def vat_status_orphans(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return Q.vat_status_orphans(_t(spark, tables_dir, "tax_lines"), _t(spark, tables_dir, "vat_status"))
+
+
+def sales_vat_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return Q.sales_vat_reconciliation(_t(spark, tables_dir, "tax_lines"), _t(spark, tables_dir, "sales_lines"))
+
+
+# --- dashboards, entities, forecast -----------------------------------------
+
+
+def sales_by_employee_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return A.sales_by_employee_approx(_t(spark, tables_dir, "sales_lines"))
+
+
+def customer_count_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return A.customer_count_approx(_t(spark, tables_dir, "sales_lines"))
+
+
+def document_amount_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return A.document_amount_quantiles(_t(spark, tables_dir, "tax_lines"))
+
+
+def top_products_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return A.top_products_approx(_t(spark, tables_dir, "sales_lines"))
+
+
+def customer_entity_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return E.customer_entity_groups(_t(spark, tables_dir, "tax_lines"))
+
+
+def daily_net_sales_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return FC.daily_net_sales_forecast(_t(spark, tables_dir, "sales_lines"))
+
+
+# --- streams -----------------------------------------------------------------
+
+
+def vat_status_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stream the save requests through the status upkeep and return the final snapshot."""
+    root = work_root(spark, "vat_status_stream")
+    base = _t(spark, tables_dir, "vat_status")
+    query = maintain_vat_status(
+        spark,
+        tables_dir,
+        base,
+        f"{root}/state",
+        f"{root}/checkpoint",
+        file_glob="vat_requests.parquet",
+    )
+    query.awaitTermination()
+    snapshot = current_snapshot(spark, f"{root}/state")
+    return snapshot if snapshot is not None else base
+
+
+DAILY_REPORT = T.StructType(
+    [
+        T.StructField("day", T.DateType()),
+        T.StructField("employee", T.StringType()),
+        T.StructField("sale_docs", T.LongType()),
+        T.StructField("return_docs", T.LongType()),
+        T.StructField("net_amount", MONEY_SUM),
+    ]
+)
+
+MONTHLY_VAT_REPORT = T.StructType(
+    [
+        T.StructField("month", T.DateType()),
+        T.StructField("customer", T.StringType()),
+        T.StructField("tax_id", T.StringType()),
+        T.StructField("invoice_name", T.StringType()),
+        T.StructField("sale_docs", T.LongType()),
+        T.StructField("return_docs", T.LongType()),
+        T.StructField("net_amount", MONEY_SUM),
+    ]
+)
+
+
+def sales_by_employee_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stream the ledger lines into the daily employee report and return its final version."""
+    root = work_root(spark, "sales_by_employee_stream")
+    query = maintain_grouped_report(
+        spark,
+        tables_dir,
+        SALES_LINES,
+        f"{root}/state",
+        f"{root}/checkpoint",
+        period="day",
+        period_expr=lambda: F.to_date("doc_ts"),
+        keys=["employee"],
+        sale_codes=CODES.sale,
+        return_codes=CODES.ret,
+        report_schema=DAILY_REPORT,
+        file_glob="sales_lines.parquet",
+    )
+    query.awaitTermination()
+    report = current_report(spark, f"{root}/state", DAILY_REPORT)
+    return report if report is not None else empty_report(spark, DAILY_REPORT)
+
+
+def vat_customer_summary_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stream the VAT lines into the monthly customer summary and return its final version."""
+    root = work_root(spark, "vat_customer_summary_stream")
+    query = maintain_grouped_report(
+        spark,
+        tables_dir,
+        TAX_LINES,
+        f"{root}/state",
+        f"{root}/checkpoint",
+        period="month",
+        period_expr=lambda: month_start("doc_ts"),
+        keys=["customer", "tax_id", "invoice_name"],
+        sale_codes=CODES.vat_sale,
+        return_codes=CODES.ret,
+        report_schema=MONTHLY_VAT_REPORT,
+        file_glob="tax_lines.parquet",
+    )
+    query.awaitTermination()
+    report = current_report(spark, f"{root}/state", MONTHLY_VAT_REPORT)
+    return report if report is not None else empty_report(spark, MONTHLY_VAT_REPORT)

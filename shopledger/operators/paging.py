@@ -108,7 +108,7 @@ def with_page_flags(
     with ``parents``, from the greatest number within each parent group.
     """
     if total_col:
-        out = df.withColumn("_n", F.col(total_col)).drop(total_col)
+        out = df.withColumnRenamed(total_col, "_n")
     else:
         counts = df.groupBy(*parents).agg(F.max(number_col).alias("_n"))
         out = df.join(counts, [df[p].eqNullSafe(counts[p]) for p in parents]).drop(*[counts[p] for p in parents])
