@@ -168,7 +168,8 @@ def vat_status_duplicate_keys(status: DataFrame) -> DataFrame:
 def vat_status_orphans(tax: DataFrame, status: DataFrame) -> DataFrame:
     """Status rows with no VAT line of the same customer and document (NULL keys never match)."""
     keys = tax.select("customer", "doc_no").distinct()
-    return status.join(keys, ["customer", "doc_no"], "left_anti")
+    cond = (status["customer"] == keys["customer"]) & (status["doc_no"] == keys["doc_no"])
+    return status.join(keys, cond, "left_anti")
 
 
 def sales_vat_reconciliation(tax: DataFrame, sales: DataFrame) -> DataFrame:

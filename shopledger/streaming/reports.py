@@ -6,9 +6,10 @@ batch. Each micro-batch instead:
 
 1. reduces its lines to per-document partials per (period, keys, doc_no) and
    writes them as the batch's version of the ``partials`` folder, partitioned
-   by period;
+   by the month of the period (a day report would otherwise make one folder
+   per day and batch);
 2. recomputes the report rows of the periods the batch touched from the
-   partials of all batches so far, reading only those period partitions;
+   partials of all batches so far, reading only the touched months;
 3. writes a new complete report version: the previous version's other periods
    plus the recomputed ones.
 
@@ -48,19 +49,26 @@ def _batch_function(
         if report_store.path_of(batch_id) is not None:
             return
         fresh = doc_partials(batch.withColumn(period, period_expr()), group, sale_codes, return_codes)
-        partials_store.write(fresh, batch_id, partition_by=[period])
+        fresh = fresh.withColumn("_part", F.trunc(F.col(period), "MM"))
+        partials_store.write(fresh.repartition("_part"), batch_id, partition_by=["_part"])
         versions = [v for v in partials_store.versions() if v <= batch_id]
         paths = [partials_store.path_of(v) for v in versions]
         this_batch = spark.read.parquet(partials_store.path_of(batch_id))
-        touched = this_batch.select(period).distinct()
-        # Distinct periods of one batch: bounded by the calendar, broadcast.
+        touched = this_batch.select(period, "_part").distinct()
+        # Distinct periods of one batch: bounded by the calendar, so the
+        # broadcast is small; it also prunes the month folders read.
         history = spark.read.option("mergeSchema", "false").parquet(*paths)
-        relevant = history.join(F.broadcast(touched), period, "left_semi")
+        hot = F.broadcast(touched.select(F.col(period).alias("_t"), F.col("_part").alias("_tp")))
+        # Null-safe: lines without a time form a NULL period of their own.
+        relevant = history.join(
+            hot, history[period].eqNullSafe(hot["_t"]) & history["_part"].eqNullSafe(hot["_tp"]), "left_semi"
+        )
         recomputed = finish_measures(roll_up_docs(relevant, group), group)
         recomputed = recomputed.select(*[F.col(f.name).cast(f.dataType) for f in report_schema.fields])
         previous = report_store.latest(before=batch_id)
         if previous is not None:
-            kept = spark.read.schema(report_schema).parquet(previous[1]).join(F.broadcast(touched), period, "left_anti")
+            old = spark.read.schema(report_schema).parquet(previous[1])
+            kept = old.join(hot, old[period].eqNullSafe(hot["_t"]), "left_anti")
             recomputed = kept.unionByName(recomputed)
         report_store.write(recomputed, batch_id)
 
