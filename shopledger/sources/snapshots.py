@@ -15,6 +15,7 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shopledger.sources.tables import list_dirs, path_exists
@@ -70,6 +71,19 @@ class VersionedFolder:
         writer.parquet(path)
         return path
 
+    def read_upto(self, version: int) -> DataFrame | None:
+        """All complete versions up to ``version`` as one table (one attempt per version).
+
+        The version folders are read as partitions of the store (column ``v``),
+        so sub-folders inside each version are discovered as partitions too.
+        """
+        complete = self._complete()
+        names = [complete[v].rsplit("/", 1)[-1][2:] for v in sorted(complete) if v <= version]
+        if not names:
+            return None
+        df = self.spark.read.option("basePath", self.root).parquet(f"{self.root}/v=*")
+        return df.where(F.col("v").isin(names)).drop("v")
+
     def read(self, schema: T.StructType, version: int | None = None) -> DataFrame | None:
         if version is None:
             found = self.latest()

@@ -51,13 +51,11 @@ def _batch_function(
         fresh = doc_partials(batch.withColumn(period, period_expr()), group, sale_codes, return_codes)
         fresh = fresh.withColumn("_part", F.trunc(F.col(period), "MM"))
         partials_store.write(fresh.repartition("_part"), batch_id, partition_by=["_part"])
-        versions = [v for v in partials_store.versions() if v <= batch_id]
-        paths = [partials_store.path_of(v) for v in versions]
         this_batch = spark.read.parquet(partials_store.path_of(batch_id))
         touched = this_batch.select(period, "_part").distinct()
         # Distinct periods of one batch: bounded by the calendar, so the
         # broadcast is small; it also prunes the month folders read.
-        history = spark.read.option("mergeSchema", "false").parquet(*paths)
+        history = partials_store.read_upto(batch_id)
         hot = F.broadcast(touched.select(F.col(period).alias("_t"), F.col("_part").alias("_tp")))
         # Null-safe: lines without a time form a NULL period of their own.
         relevant = history.join(
