@@ -82,6 +82,11 @@ def sales_by_product(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def sales_customer_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All pages of the report employee's June customer report, with previous/next flags."""
+    return S.sales_customer_pages(_t(spark, tables_dir, "sales_lines"), EMPLOYEE, "month", REPORT_DATE, 15)
+
+
 def sales_ranked_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
     return S.sales_ranked_customers(_t(spark, tables_dir, "sales_lines"), "month", REPORT_DATE)
 
@@ -133,6 +138,11 @@ def vat_customer_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return V.vat_customer_summary(_t(spark, tables_dir, "tax_lines"), VAT_FROM, VAT_TO)
 
 
+def vat_customer_summary_whole_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The VAT customer summary counting every line of the last day, not only those at midnight."""
+    return V.vat_customer_summary(_t(spark, tables_dir, "tax_lines"), VAT_FROM, VAT_TO, whole_last_day=True)
+
+
 def vat_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The walk-in customer's documents over the whole ledger period."""
     return V.vat_documents(

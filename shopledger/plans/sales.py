@@ -27,10 +27,12 @@ from shopledger.operators.measures import doc_partials, finish_measures, roll_up
 from shopledger.operators.paging import (
     assign_pages,
     net_order,
+    number_rows,
     page_rows,
     page_totals,
     rank_within,
     with_grand_total,
+    with_page_flags,
 )
 from shopledger.schemas import CODES, LedgerCodes, MONEY_SUM
 
@@ -115,6 +117,24 @@ def sales_by_product(
     return page_rows(report, net_order(["product"]), page, page_size)
 
 
+def sales_customer_pages(
+    sales: DataFrame,
+    employee: str,
+    period: str = "month",
+    as_of=None,
+    page_size: int = 15,
+    codes: LedgerCodes = CODES,
+) -> DataFrame:
+    """Every page of one employee's customer report, numbered, with page count and flags."""
+    lines = sales.where((F.col("employee") == F.lit(employee)) & in_period("doc_ts", period, _today(as_of)))
+    report = sales_measures(lines, ["customer"], codes.sale, codes.ret).select("customer", *REPORT_COLUMNS)
+    numbered = number_rows(report, net_order(["customer"]), "row_num", total_as="_n")
+    paged = with_page_flags(assign_pages(numbered, page_size), page_size, total_col="_n")
+    return paged.select(
+        "customer", *REPORT_COLUMNS, "row_num", "page", "page_count", "has_prev", "has_next"
+    )
+
+
 def sales_ranked_customers(
     sales: DataFrame, period: str = "month", as_of=None, page_size: int = 15, codes: LedgerCodes = CODES
 ) -> DataFrame:
