@@ -7,6 +7,7 @@ from shopledger.operators.paging import (
     assign_pages,
     net_order,
     number_rows,
+    number_within,
     page_rows,
     page_totals,
     rank_within,
@@ -21,6 +22,7 @@ __all__ = [
     "latest_by",
     "net_order",
     "number_rows",
+    "number_within",
     "page_rows",
     "page_totals",
     "rank_within",

@@ -9,6 +9,8 @@
   partition key, which would pull every row into one task: rows are range
   partitioned and sorted by the report order, each task numbers its own rows,
   and a per-partition row count (one row per partition) gives the offsets.
+* Numbering within a parent by an integer id (:func:`number_within`) splits a
+  hot parent into id buckets, so no parent lands whole in one task.
 """
 
 from __future__ import annotations
@@ -62,13 +64,17 @@ def number_rows(
 ) -> DataFrame:
     """Number all rows 1..n in ``order`` without funnelling them through one task.
 
-    Rows that tie on every order column may take their numbers in either order.
-    ``total_as`` also adds n, the number of rows, to every row.
+    The rows are range partitioned and sorted once and checkpointed to the
+    shared checkpoint folder, so the per-partition counts and the numbered rows
+    come from the very same partitions (two separate range shuffles could sample
+    different bounds). Rows that tie on every order column may take their
+    numbers in either order. ``total_as`` also adds n, the number of rows.
     """
     ranged = (
         df.repartitionByRange(*order)
         .sortWithinPartitions(*order)
         .withColumn("_mid", F.monotonically_increasing_id())
+        .checkpoint(eager=True)
         .withColumn("_pid", F.shiftright("_mid", _LOCAL_BITS))
         .withColumn("_local", F.col("_mid").bitwiseAND(F.lit((1 << _LOCAL_BITS) - 1)))
     )
@@ -90,6 +96,33 @@ def number_rows(
     return out.drop("_mid", "_pid", "_local", "_off", "_all")
 
 
+def number_within(
+    df: DataFrame, parent: str, id_col: str, number_as: str = "row_num", bucket_width: int = 1 << 20
+) -> DataFrame:
+    """Number rows 1..k within each ``parent`` value (NULL is one value) by an integer ``id_col``.
+
+    A window per parent would put a hot parent in one task. Rows are instead
+    numbered by a window per (parent, id bucket) — a bucket holds at most
+    ``bucket_width`` consecutive ids — and each bucket's offset is the running
+    count of the parent's earlier buckets, from a table of one row per
+    (parent, bucket). Every step is a deterministic function of the data.
+    """
+    bucket = F.floor(F.col(id_col) / F.lit(bucket_width)).cast("bigint")
+    tagged = df.withColumn("_b", bucket)
+    local = tagged.withColumn(
+        "_local", F.row_number().over(Window.partitionBy(parent, "_b").orderBy(F.col(id_col).asc()))
+    )
+    sizes = tagged.groupBy(parent, "_b").agg(F.count(F.lit(1)).alias("_n"))
+    earlier = Window.partitionBy(parent).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select(
+        F.col(parent).alias("_p"), F.col("_b").alias("_pb"), F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_off")
+    )
+    joined = local.join(offsets, local[parent].eqNullSafe(offsets["_p"]) & (local["_b"] == offsets["_pb"]))
+    return joined.withColumn(number_as, (F.col("_local") + F.col("_off")).cast("bigint")).drop(
+        "_b", "_local", "_p", "_pb", "_off"
+    )
+
+
 def assign_pages(df: DataFrame, page_size: int, number_col: str = "row_num", page_as: str = "page") -> DataFrame:
     """``page = ceil(row_num / page_size)``."""
     return df.withColumn(page_as, ((F.col(number_col) - 1) / F.lit(page_size)).cast("bigint") + F.lit(1).cast("bigint"))

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from shopledger.functions.codes import is_return, is_sale, signed_amount
 from shopledger.functions.display import blank_if_zero, format_number_vi
 from shopledger.functions.periods import in_period, month_start
-from shopledger.operators.measures import doc_partials, finish_measures, roll_up_docs, sales_measures
+from shopledger.operators.measures import doc_partials, finish_measures, sales_measures
 from shopledger.operators.paging import (
     assign_pages,
     net_order,
@@ -185,45 +185,38 @@ def sales_hierarchy(sales: DataFrame, period: str = "month", as_of=None, codes:
     """The employee → customer → product drill-down as one table of four levels.
 
     Level 3 per (employee, customer, product), level 2 per (employee, customer),
-    level 1 per employee, level 0 one grand row; finer keys are NULL. Each level
-    is rolled up from the per-document partials of the level below, so the
-    lines are aggregated once and document counts stay distinct at every level.
+    level 1 per employee, level 0 one grand row; finer keys are NULL. The lines
+    are read and shuffled once into per-(employee, customer, product, document)
+    partials; one grouping-sets pass re-combines those per document at every
+    level (the document stays in every set, so counts stay distinct), and a
+    final aggregate turns them into the measures of each level.
     """
     lines = sales.where(in_period("doc_ts", period, _today(as_of)))
-    p3 = doc_partials(lines, ["employee", "customer", "product"], codes.sale, codes.ret, quantities=True, prices=True)
-    p2 = roll_up_docs(p3, ["employee", "customer"])
-    p1 = roll_up_docs(p2, ["employee"])
-    p0 = roll_up_docs(p1, []).withColumn("level", F.lit(0))
-    null = F.lit(None).cast("string")
-    levels = [
-        finish_measures(p3, ["employee", "customer", "product"]).withColumn("level", F.lit(3)),
-        finish_measures(p2, ["employee", "customer"]).withColumn("product", null).withColumn("level", F.lit(2)),
-        finish_measures(p1, ["employee"])
-        .withColumn("customer", null)
-        .withColumn("product", null)
-        .withColumn("level", F.lit(1)),
-        # Grouping by the constant level gives no row when there are no lines.
-        finish_measures(p0, ["level"])
-        .withColumn("employee", null)
-        .withColumn("customer", null)
-        .withColumn("product", null),
-    ]
-    cols = [
+    keys = ["employee", "customer", "product"]
+    p3 = doc_partials(lines, keys, codes.sale, codes.ret, quantities=True, prices=True)
+    sets = [keys + ["doc_no"], keys[:2] + ["doc_no"], keys[:1] + ["doc_no"], ["doc_no"]]
+    rolled_up = F.grouping("employee") + F.grouping("customer") + F.grouping("product")
+    per_level_docs = p3.groupingSets(sets, *keys, "doc_no").agg(
+        (F.lit(3) - rolled_up).cast("int").alias("level"),
+        F.max("_sale").alias("_sale"),
+        F.max("_ret").alias("_ret"),
+        F.sum("_net").alias("_net"),
+        F.sum("_qs").alias("_qs"),
+        F.sum("_qr").alias("_qr"),
+        F.sum("_ps").alias("_ps"),
+        F.sum("_pc").alias("_pc"),
+    )
+    out = finish_measures(per_level_docs, ["level", *keys])
+    return out.select(
         "level",
-        "employee",
-        "customer",
-        "product",
+        *keys,
         "sale_docs",
         "return_docs",
         "net_amount",
         "qty_sold",
         "qty_returned",
         "avg_unit_price",
-    ]
-    out = levels[0].select(*cols)
-    for level in levels[1:]:
-        out = out.unionByName(level.select(*cols))
-    return out.withColumn("level", F.col("level").cast("int"))
+    )
 
 
 def sales_month_over_month(sales: DataFrame, codes: LedgerCodes = CODES) -> DataFrame:

@@ -29,7 +29,14 @@ from shopledger.functions.display import (
 from shopledger.functions.periods import default_date_range, in_date_range, month_start
 from shopledger.operators.latest import latest_by
 from shopledger.operators.measures import sales_measures
-from shopledger.operators.paging import assign_pages, net_order, number_rows, page_totals, with_page_flags
+from shopledger.operators.paging import (
+    assign_pages,
+    net_order,
+    number_rows,
+    number_within,
+    page_totals,
+    with_page_flags,
+)
 from shopledger.schemas import CODES, LedgerCodes, MONEY_SUM
 
 SUMMARY_KEYS = ["customer", "tax_id", "invoice_name"]
@@ -99,7 +106,7 @@ def vat_documents_all_customers(tax: DataFrame, status: DataFrame, date_from, da
 def vat_document_lines(tax: DataFrame, doc_no: str) -> DataFrame:
     """The lines of one document number in ``line_id`` order, numbered from 1."""
     lines = tax.where(F.col("doc_no") == F.lit(doc_no))
-    numbered = number_rows(lines, [F.col("line_id").asc()], "line_no")
+    numbered = number_within(lines, "doc_no", "line_id", "line_no")
     return numbered.select(
         "line_no", "doc_no", "doc_ts", "customer", "product", "quantity", "unit", "unit_price", "amount"
     ).orderBy("line_no")
@@ -109,22 +116,16 @@ def vat_document_lines_all(tax: DataFrame) -> DataFrame:
     """Every line numbered within its document number, with the document total.
 
     A hot document number (NULL, say) could hold a large share of all lines, so
-    numbering does not use a window per document: lines are numbered globally in
-    (doc_no, line_id) order across range partitions, and each document's first
-    number — an aggregate with a map-side step — is subtracted.
+    lines are numbered per (document, line-id bucket) with bucket offsets, and
+    the total is an aggregate joined back, never a window over a whole document.
     """
-    numbered = number_rows(tax, [F.col("doc_no").asc_nulls_first(), F.col("line_id").asc()], "_g")
-    per_doc = tax.groupBy("doc_no").agg(
-        F.sum(F.coalesce("amount", F.lit(0))).cast(MONEY_SUM).alias("doc_total"),
-    )
-    first = numbered.groupBy("doc_no").agg(F.min("_g").alias("_first"))
-    heads = first.join(per_doc, first["doc_no"].eqNullSafe(per_doc["doc_no"])).select(
-        first["doc_no"].alias("_doc"), "_first", "doc_total"
-    )
-    out = numbered.join(heads, numbered["doc_no"].eqNullSafe(heads["_doc"]))
+    numbered = number_within(tax, "doc_no", "line_id", "line_no")
+    totals = tax.groupBy("doc_no").agg(F.sum(F.coalesce("amount", F.lit(0))).cast(MONEY_SUM).alias("doc_total"))
+    totals = totals.select(F.col("doc_no").alias("_doc"), "doc_total")
+    out = numbered.join(totals, numbered["doc_no"].eqNullSafe(totals["_doc"]))
     return out.select(
         "line_id",
-        (F.col("_g") - F.col("_first") + 1).cast("bigint").alias("line_no"),
+        "line_no",
         "doc_no",
         "doc_ts",
         "customer",

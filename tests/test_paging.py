@@ -32,3 +32,19 @@ def test_pages_concatenate_to_the_whole(spark):
         pages += [(r.id, r.row_num) for r in page_rows(df, order, p, 10).collect()]
     whole = [(r.id, r.rn) for r in df.withColumn("rn", F.row_number().over(Window.orderBy(*order))).orderBy("rn").collect()]
     assert pages == whole
+
+
+def test_number_within_matches_window_with_a_hot_parent(spark):
+    from shopledger.operators.paging import number_within
+
+    rnd = random.Random(3)
+    ids = rnd.sample(range(10_000), 4000)
+    # One made-up hot document holds half the lines; NULL is a parent too.
+    data = [(None if i % 11 == 0 else ("HOT" if i % 2 else f"D{i % 37}"), line_id) for i, line_id in enumerate(ids)]
+    df = spark.createDataFrame(data, "doc string, line_id bigint").repartition(9)
+    ours = {r.line_id: r.n for r in number_within(df, "doc", "line_id", "n", bucket_width=64).collect()}
+    ref = {
+        r.line_id: r.n
+        for r in df.withColumn("n", F.row_number().over(Window.partitionBy("doc").orderBy("line_id"))).collect()
+    }
+    assert ours == ref

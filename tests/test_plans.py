@@ -48,7 +48,9 @@ def test_reports_run_no_python(spark, sf01):
         assert "ArrowEvalPython" not in text and "BatchEvalPython" not in text
 
 
-def test_whole_report_numbering_is_range_partitioned(spark, sf01):
+def test_whole_report_numbering_reads_one_materialized_range_partitioning(spark, sf01):
     tax = read_table(spark, sf01, "tax_lines")
     text = explain(V.vat_customer_pages(V.vat_customer_summary(tax, "2024-04-01", "2024-06-30")))
-    assert "rangepartitioning" in text
+    # Counts and numbers both come from the checkpointed, range-partitioned rows.
+    assert "ExistingRDD" in text
+    assert "rangepartitioning" not in text
