@@ -67,11 +67,10 @@ def top_products_approx(sales: DataFrame, share: float = 0.01) -> DataFrame:
 
     Counting per product is a hash aggregate whose map-side step leaves at
     most one row per product per task, so exact counts cost no more than a
-    sketch here and the reported counts carry no error. The line total is a
-    one-row aggregate joined to every product row.
+    sketch here and the reported counts carry no error. The line total is one
+    scalar computed first; the threshold is then a plain filter.
     """
     lines = sales.where(F.col("product").isNotNull())
+    total = lines.agg(F.count(F.lit(1)).alias("n")).first()["n"]
     counts = lines.groupBy("product").agg(F.count(F.lit(1)).alias("est_lines"))
-    total = lines.agg(F.count(F.lit(1)).alias("_all")).withColumn("_one", F.lit(1))
-    joined = counts.withColumn("_one", F.lit(1)).join(F.broadcast(total), "_one")
-    return joined.where(F.col("est_lines") >= F.col("_all") * F.lit(share)).select("product", "est_lines")
+    return counts.where(F.col("est_lines") >= F.lit(total * share))

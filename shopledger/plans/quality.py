@@ -153,15 +153,22 @@ def customer_tax_id_conflicts(tax: DataFrame) -> DataFrame:
 
 
 def vat_status_duplicate_keys(status: DataFrame) -> DataFrame:
-    """(customer, doc_no) keys with several status rows, and whether the copies differ."""
-    grouped = status.groupBy("customer", "doc_no").agg(
-        F.count(F.lit(1)).alias("rows"),
+    """(customer, doc_no) keys with several status rows, and whether the copies differ.
+
+    Identical rows collapse first; a key whose rows are not all identical then
+    has more than one distinct row.
+    """
+    distinct_rows = status.groupBy("customer", "doc_no", "clerk", "updated_at", "status").agg(
+        F.count(F.lit(1)).alias("_n")
+    )
+    grouped = distinct_rows.groupBy("customer", "doc_no").agg(
+        F.sum("_n").alias("rows"),
         F.count_distinct("status").alias("statuses"),
-        F.count_distinct(F.struct("clerk", "updated_at", "status")).alias("_variants"),
+        (F.count(F.lit(1)) > 1).alias("disagree"),
         F.max("updated_at").alias("latest_updated_at"),
     )
     return grouped.where(F.col("rows") >= 2).select(
-        "customer", "doc_no", "rows", "statuses", (F.col("_variants") > 1).alias("disagree"), "latest_updated_at"
+        "customer", "doc_no", "rows", "statuses", "disagree", "latest_updated_at"
     )
 
 

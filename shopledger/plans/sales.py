@@ -220,25 +220,17 @@ def sales_hierarchy(sales: DataFrame, period: str = "month", as_of=None, codes:
 
 
 def sales_month_over_month(sales: DataFrame, codes: LedgerCodes = CODES) -> DataFrame:
-    """Each employee's monthly net amount beside the previous calendar month's."""
+    """Each employee's monthly net amount beside the previous calendar month's.
+
+    The previous row of the employee's months (a window over one row per month)
+    is used only when it is the calendar month just before.
+    """
     monthly = sales_by_period_and_employee(sales, "month", codes).select("month", "employee", "net_amount")
-    prev = monthly.select(
-        F.add_months("month", 1).alias("_month"),
-        F.col("employee").alias("_employee"),
-        F.col("net_amount").alias("prev_net_amount"),
-    )
-    joined = monthly.join(
-        prev,
-        (monthly["month"] == prev["_month"]) & monthly["employee"].eqNullSafe(prev["_employee"]),
-        "left",
-    )
-    return joined.select(
-        "month",
-        "employee",
-        "net_amount",
-        "prev_net_amount",
-        (F.col("net_amount") - F.col("prev_net_amount")).alias("change"),
-    )
+    w = Window.partitionBy("employee").orderBy("month")
+    prev_month = F.lag("month").over(w)
+    prev_net = F.when(prev_month == F.add_months("month", -1), F.lag("net_amount").over(w))
+    out = monthly.select("month", "employee", "net_amount", prev_net.alias("prev_net_amount"))
+    return out.withColumn("change", F.col("net_amount") - F.col("prev_net_amount"))
 
 
 def top_products_by_month(sales: DataFrame, top: int = 10, codes: LedgerCodes = CODES) -> DataFrame:
@@ -258,13 +250,20 @@ def top_products_by_month(sales: DataFrame, top: int = 10, codes: LedgerCodes =
 
 
 def customer_first_last_purchase(sales: DataFrame, codes: LedgerCodes = CODES) -> DataFrame:
-    """Per customer: first and last purchase time, purchase documents and active days."""
+    """Per customer: first and last purchase time, purchase documents and active days.
+
+    Lines first collapse to (customer, document, day) — a document usually has
+    one day — so the two distinct counts run over those few rows.
+    """
     lines = sales.where(is_sale(codes.sale) & F.col("customer").isNotNull())
-    return lines.groupBy("customer").agg(
-        F.min("doc_ts").alias("first_ts"),
-        F.max("doc_ts").alias("last_ts"),
+    per_doc_day = lines.groupBy("customer", "doc_no", F.to_date("doc_ts").alias("day")).agg(
+        F.min("doc_ts").alias("_first"), F.max("doc_ts").alias("_last")
+    )
+    return per_doc_day.groupBy("customer").agg(
+        F.min("_first").alias("first_ts"),
+        F.max("_last").alias("last_ts"),
         F.count_distinct("doc_no").alias("sale_docs"),
-        F.count_distinct(F.to_date("doc_ts")).alias("active_days"),
+        F.count_distinct("day").alias("active_days"),
     )
 
 
