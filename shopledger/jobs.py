@@ -26,6 +26,7 @@ from shopledger.plans import vat as V
 from shopledger.schemas import CODES, MONEY_SUM, SALES_LINES, TAX_LINES, VAT_STATUS
 from shopledger.sources.export import read_json_lines, write_json_lines
 from shopledger.sources.snapshots import VersionedFolder
+from shopledger.sources.status_store import newest_status, next_version, status_store
 from shopledger.sources.tables import read_table, work_root
 from shopledger.streaming.reports import current_report, empty_report, maintain_grouped_report
 from shopledger.streaming.vat_status import current_snapshot, maintain_vat_status
@@ -146,7 +147,7 @@ def vat_customer_summary_whole_day(spark: SparkSession, tables_dir: str) -> Data
 def vat_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The walk-in customer's documents over the whole ledger period."""
     return V.vat_documents(
-        _t(spark, tables_dir, "tax_lines"), _t(spark, tables_dir, "vat_status"), WALK_IN, "2023-01-01", "2024-12-31"
+        _t(spark, tables_dir, "tax_lines"), newest_status(spark, tables_dir), WALK_IN, "2023-01-01", "2024-12-31"
     )
 
 
@@ -154,7 +155,7 @@ def vat_documents_default_range(spark: SparkSession, tables_dir: str) -> DataFra
     """Blank start bound: the range becomes the three months up to 2024-05-31."""
     return V.vat_documents_default_range(
         _t(spark, tables_dir, "tax_lines"),
-        _t(spark, tables_dir, "vat_status"),
+        newest_status(spark, tables_dir),
         WALK_IN,
         as_of="2024-05-31",
         date_from=None,
@@ -164,7 +165,7 @@ def vat_documents_default_range(spark: SparkSession, tables_dir: str) -> DataFra
 
 def vat_documents_all_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
     return V.vat_documents_all_customers(
-        _t(spark, tables_dir, "tax_lines"), _t(spark, tables_dir, "vat_status"), VAT_FROM, VAT_TO
+        _t(spark, tables_dir, "tax_lines"), newest_status(spark, tables_dir), VAT_FROM, VAT_TO
     )
 
 
@@ -204,11 +205,11 @@ def vat_lines_presented(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def vat_pending_invoices(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return V.vat_pending_invoices(_t(spark, tables_dir, "tax_lines"), _t(spark, tables_dir, "vat_status"))
+    return V.vat_pending_invoices(_t(spark, tables_dir, "tax_lines"), newest_status(spark, tables_dir))
 
 
 def vat_issue_progress_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return V.vat_issue_progress_by_month(_t(spark, tables_dir, "tax_lines"), _t(spark, tables_dir, "vat_status"))
+    return V.vat_issue_progress_by_month(_t(spark, tables_dir, "tax_lines"), newest_status(spark, tables_dir))
 
 
 def report_json_export(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -234,35 +235,39 @@ def vat_latest_commands(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def vat_status_current(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return V.current_status(_t(spark, tables_dir, "vat_status"))
+    return V.current_status(newest_status(spark, tables_dir))
 
 
 def vat_status_updates(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return ST.status_updates(_t(spark, tables_dir, "vat_status"), vat_latest_commands(spark, tables_dir))
+    return ST.status_updates(newest_status(spark, tables_dir), vat_latest_commands(spark, tables_dir))
 
 
 def vat_status_inserts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return ST.status_inserts(_t(spark, tables_dir, "vat_status"), vat_latest_commands(spark, tables_dir))
+    return ST.status_inserts(newest_status(spark, tables_dir), vat_latest_commands(spark, tables_dir))
 
 
 def apply_vat_status(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Apply every save request to the status table and write the next snapshot.
+    """Apply every save request to the newest status snapshot and write the next one.
 
-    Rejected commands and the snapshot go to new folders under the shared
-    checkpoint folder; the snapshot is returned as read back from its folder.
+    With a status store configured the next version goes into the store;
+    otherwise into a new folder under the shared checkpoint folder. Rejected
+    commands are written beside it. Returns the snapshot read back from its
+    folder.
     """
+    store = status_store(spark)
     root = work_root(spark, "apply_vat_status")
-    requests = _t(spark, tables_dir, "vat_requests")
-    commands = ST.explode_requests(requests)
-    VersionedFolder(spark, f"{root}/rejects").write(ST.command_rejects(commands), 1)
-    snapshot = ST.apply_vat_status(_t(spark, tables_dir, "vat_status"), ST.latest_commands(commands))
-    store = VersionedFolder(spark, f"{root}/status")
-    store.write(snapshot, 1)
-    return store.read(VAT_STATUS)
+    if store is None:
+        store = VersionedFolder(spark, f"{root}/status")
+    version = next_version(spark)
+    base = newest_status(spark, tables_dir)
+    commands = ST.explode_requests(_t(spark, tables_dir, "vat_requests"))
+    VersionedFolder(spark, f"{root}/rejects").write(ST.command_rejects(commands), version)
+    path = store.write(ST.apply_vat_status(base, ST.latest_commands(commands)), version)
+    return spark.read.schema(VAT_STATUS).parquet(path)
 
 
 def vat_build_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return ST.build_requests(_t(spark, tables_dir, "tax_lines"), _t(spark, tables_dir, "vat_status"), VAT_FROM, VAT_TO)
+    return ST.build_requests(_t(spark, tables_dir, "tax_lines"), newest_status(spark, tables_dir), VAT_FROM, VAT_TO)
 
 
 def vat_requests_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -270,7 +275,7 @@ def vat_requests_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def clerk_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return ST.clerk_activity(_t(spark, tables_dir, "vat_status"))
+    return ST.clerk_activity(newest_status(spark, tables_dir))
 
 
 # --- stock -------------------------------------------------------------------
@@ -324,11 +329,11 @@ def customer_tax_id_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame
 
 
 def vat_status_duplicate_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return Q.vat_status_duplicate_keys(_t(spark, tables_dir, "vat_status"))
+    return Q.vat_status_duplicate_keys(newest_status(spark, tables_dir))
 
 
 def vat_status_orphans(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return Q.vat_status_orphans(_t(spark, tables_dir, "tax_lines"), _t(spark, tables_dir, "vat_status"))
+    return Q.vat_status_orphans(_t(spark, tables_dir, "tax_lines"), newest_status(spark, tables_dir))
 
 
 def sales_vat_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -368,7 +373,7 @@ def daily_net_sales_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
 def vat_status_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stream the save requests through the status upkeep and return the final snapshot."""
     root = work_root(spark, "vat_status_stream")
-    base = _t(spark, tables_dir, "vat_status")
+    base = newest_status(spark, tables_dir)
     query = maintain_vat_status(
         spark,
         tables_dir,
