@@ -1,5 +1,5 @@
 """VAT status upkeep: save requests become commands, the latest command per
-(customer, doc_no) wins, and the status table is upserted as one join.
+(customer, doc_no) wins, and the status table is rewritten as a new snapshot.
 
 A save request lists the documents shown to the clerk, each with its tick. A
 ticked document becomes ``đã xuất`` (issued); an unticked one, or one whose
@@ -9,7 +9,8 @@ request never overrides a newer one and replaying requests changes nothing.
 
 The upsert keeps every existing status row: a row whose key has a winner takes
 the new status and ``updated_at = requested_at`` but keeps its clerk; keys no
-row has are inserted with the default clerk. Commands with a NULL customer or
+row has are inserted with the default clerk. It is a left join plus an
+anti-join, written whole as a new snapshot. Commands with a NULL customer or
 document number can never apply and are returned as rejects.
 """
 
@@ -80,7 +81,8 @@ def status_updates(status: DataFrame, winners: DataFrame) -> DataFrame:
 
 def status_inserts(status: DataFrame, winners: DataFrame, codes: LedgerCodes = CODES) -> DataFrame:
     """Winning commands whose key no status row has, as new status rows."""
-    return winners.join(status.select(*STATUS_KEYS), STATUS_KEYS, "left_anti").select(
+    keys = status.select(*STATUS_KEYS).distinct()
+    return winners.join(keys, STATUS_KEYS, "left_anti").select(
         F.lit(codes.default_clerk).alias("clerk"),
         "customer",
         "doc_no",
@@ -90,29 +92,30 @@ def status_inserts(status: DataFrame, winners: DataFrame, codes: LedgerCodes = C
 
 
 def apply_vat_status(status: DataFrame, winners: DataFrame, codes: LedgerCodes = CODES) -> DataFrame:
-    """The next status snapshot: updates and inserts in one full outer join.
+    """The next status snapshot: every status row (updated where its key has a
+    winner) plus one inserted row per winning key no status row has.
 
-    Both sides are shuffled once on (customer, doc_no); a NULL key never matches
+    The update is a left join, which adaptive execution can split when one key
+    repeats across many status rows; the inserts anti-join the distinct status
+    keys, so repeats are collapsed before the shuffle. A NULL key never matches
     and its rows pass through unchanged.
     """
-    s = status.select(*[F.col(c).alias(f"s_{c}") for c in STATUS_COLUMNS], F.lit(True).alias("s_row"))
     w = winners.select(
-        F.col("customer").alias("w_customer"),
-        F.col("doc_no").alias("w_doc_no"),
-        F.col("requested_at").alias("w_at"),
-        F.col("status").alias("w_status"),
+        F.col("customer").alias("_wc"),
+        F.col("doc_no").alias("_wd"),
+        F.col("requested_at").alias("_at"),
+        F.col("status").alias("_new"),
     )
-    cond = (F.col("s_customer") == F.col("w_customer")) & (F.col("s_doc_no") == F.col("w_doc_no"))
-    joined = s.join(w, cond, "full_outer")
-    has_row = F.col("s_row").isNotNull()
-    matched = F.col("w_customer").isNotNull()
-    return joined.select(
-        F.when(has_row, F.col("s_clerk")).otherwise(F.lit(codes.default_clerk)).alias("clerk"),
-        F.when(has_row, F.col("s_customer")).otherwise(F.col("w_customer")).alias("customer"),
-        F.when(has_row, F.col("s_doc_no")).otherwise(F.col("w_doc_no")).alias("doc_no"),
-        F.when(matched, F.col("w_at")).otherwise(F.col("s_updated_at")).alias("updated_at"),
-        F.when(matched, F.col("w_status")).otherwise(F.col("s_status")).alias("status"),
+    cond = (status["customer"] == w["_wc"]) & (status["doc_no"] == w["_wd"])
+    matched = F.col("_wc").isNotNull()
+    updated = status.join(w, cond, "left").select(
+        "clerk",
+        "customer",
+        "doc_no",
+        F.when(matched, F.col("_at")).otherwise(F.col("updated_at")).alias("updated_at"),
+        F.when(matched, F.col("_new")).otherwise(F.col("status")).alias("status"),
     )
+    return updated.unionByName(status_inserts(status, winners, codes))
 
 
 def build_requests(tax: DataFrame, status: DataFrame, date_from, date_to, codes: LedgerCodes = CODES) -> DataFrame:
