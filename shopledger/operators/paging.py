@@ -3,8 +3,9 @@
 * One page of a report (:func:`page_rows`) is ``orderBy().offset().limit()``,
   which Spark runs as a top-k (``TakeOrderedAndProject``) with no global sort;
   numbers are added to the page afterwards.
-* Numbering within parents (:func:`rank_within`) is a window partitioned by the
-  parent keys over already aggregated rows.
+* Numbering within parents (:func:`rank_within`) numbers rows globally in
+  (parents, order) order and subtracts each parent's first number, so a hot
+  parent is not ranked inside one task.
 * Numbering a whole report (:func:`number_rows`) avoids a window with no
   partition key, which would pull every row into one task: rows are range
   partitioned and sorted by the report order, each task numbers its own rows,
@@ -54,9 +55,23 @@ def page_rows(
 
 
 def rank_within(df: DataFrame, parents: Sequence[str], order: Sequence[Column], number_as: str = "row_num") -> DataFrame:
-    """Number rows from 1 within each parent group, in ``order``."""
-    w = Window.partitionBy(*parents).orderBy(*order)
-    return df.withColumn(number_as, F.row_number().over(w).cast("bigint"))
+    """Number rows from 1 within each parent group (NULL is a group), in ``order``.
+
+    Rows are numbered globally in (parents, order) order by :func:`number_rows`,
+    which range-partitions them, so a parent holding a large share of the rows
+    is spread over many tasks; each parent's first number, a small aggregate,
+    is then subtracted.
+    """
+    full_order = [F.col(p).asc_nulls_first() for p in parents] + list(order)
+    numbered = number_rows(df, full_order, "_g")
+    first = numbered.groupBy(*parents).agg(F.min("_g").alias("_first"))
+    first = first.select(*[F.col(p).alias(f"_p_{p}") for p in parents], "_first")
+    cond = None
+    for p in parents:
+        c = numbered[p].eqNullSafe(first[f"_p_{p}"])
+        cond = c if cond is None else cond & c
+    out = numbered.join(first, cond).withColumn(number_as, (F.col("_g") - F.col("_first") + 1).cast("bigint"))
+    return out.drop("_g", "_first", *[f"_p_{p}" for p in parents])
 
 
 def number_rows(

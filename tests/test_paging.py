@@ -48,3 +48,15 @@ def test_number_within_matches_window_with_a_hot_parent(spark):
         for r in df.withColumn("n", F.row_number().over(Window.partitionBy("doc").orderBy("line_id"))).collect()
     }
     assert ours == ref
+
+
+def test_rank_within_matches_window_with_a_hot_parent(spark):
+    from shopledger.operators.paging import rank_within
+
+    rnd = random.Random(5)
+    data = [(None if i % 13 == 0 else ("hot" if i % 3 else f"e{i % 5}"), rnd.choice([None, 1, 2, 3, 4]), i) for i in range(2500)]
+    df = spark.createDataFrame(data, "emp string, v int, id int").repartition(7)
+    order = [F.col("v").desc_nulls_last(), F.col("id").asc()]
+    ours = {r.id: r.rn for r in rank_within(df, ["emp"], order, "rn").collect()}
+    ref = {r.id: r.rn for r in df.withColumn("rn", F.row_number().over(Window.partitionBy("emp").orderBy(*order))).collect()}
+    assert ours == ref
