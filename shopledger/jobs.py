@@ -54,30 +54,42 @@ def sales_by_employee_day(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def sales_by_employee_3days(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per employee: sale and return documents and net sales from two days before the report date on."""
     return S.sales_by_employee(_t(spark, tables_dir, "sales_lines"), "3days", REPORT_DATE)
 
 
 def sales_by_employee_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per employee: sale and return documents and net sales in the calendar month of the report date."""
     return S.sales_by_employee(_t(spark, tables_dir, "sales_lines"), "month", REPORT_DATE)
 
 
+def sales_monthly_by_canonical_employee(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The monthly employee report with spellings of one employee (spacing, case, accents) merged."""
+    return S.sales_monthly_by_canonical_employee(_t(spark, tables_dir, "sales_lines"))
+
+
 def sales_grand_total(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The monthly employee report with one appended grand-total row (NULL net amounts count as 0)."""
     return S.sales_grand_total(_t(spark, tables_dir, "sales_lines"), REPORT_DATE)
 
 
 def sales_daily_by_employee(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The employee report for every calendar day of the ledger in one job."""
     return S.sales_by_period_and_employee(_t(spark, tables_dir, "sales_lines"), "day")
 
 
 def sales_monthly_by_employee(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The employee report for every calendar month of the ledger in one job."""
     return S.sales_by_period_and_employee(_t(spark, tables_dir, "sales_lines"), "month")
 
 
 def sales_by_customer(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Page 1 (15 rows) of the report employee's customers in the report month, ranked by net sales."""
     return S.sales_by_customer(_t(spark, tables_dir, "sales_lines"), EMPLOYEE, "month", REPORT_DATE, 1, 15)
 
 
 def sales_by_product(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Page 1 (15 rows) of the products the report employee sold the walk-in customer in the report month."""
     return S.sales_by_product(
         _t(spark, tables_dir, "sales_lines"), EMPLOYEE, WALK_IN, "month", REPORT_DATE, 1, 15
     )
@@ -89,46 +101,57 @@ def sales_customer_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def sales_ranked_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every employee's customers in the report month, ranked within the employee and labelled with their page of 15."""
     return S.sales_ranked_customers(_t(spark, tables_dir, "sales_lines"), "month", REPORT_DATE)
 
 
 def sales_ranked_products(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every (employee, customer) pair's products in the report month, ranked within the pair and paged by 15."""
     return S.sales_ranked_products(_t(spark, tables_dir, "sales_lines"), "month", REPORT_DATE)
 
 
 def sales_customer_page_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Footer totals (rows, net amount) of every page of the customer report, per employee."""
     return S.sales_customer_page_totals(sales_ranked_customers(spark, tables_dir))
 
 
 def sales_product_page_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Footer totals of every page of the product report, per (employee, customer)."""
     return S.sales_product_page_totals(sales_ranked_products(spark, tables_dir))
 
 
 def sales_hierarchy(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The employee, customer and product drill-down of the report month as one table with every subtotal level."""
     return S.sales_hierarchy(_t(spark, tables_dir, "sales_lines"), "month", REPORT_DATE)
 
 
 def sales_month_over_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each employee's monthly net sales beside the previous calendar month's, with the change."""
     return S.sales_month_over_month(_t(spark, tables_dir, "sales_lines"))
 
 
 def top_products_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten products with the highest net sales in each calendar month."""
     return S.top_products_by_month(_t(spark, tables_dir, "sales_lines"))
 
 
 def customer_first_last_purchase(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per customer: first and last purchase time, purchase documents and active days."""
     return S.customer_first_last_purchase(_t(spark, tables_dir, "sales_lines"))
 
 
 def product_return_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per product over the whole ledger: quantities sold and returned and the share returned."""
     return S.product_return_rates(_t(spark, tables_dir, "sales_lines"))
 
 
 def document_type_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per stored document type code: lines, documents, money, and whether reports treat it as sale, return or other."""
     return S.document_type_mix(_t(spark, tables_dir, "sales_lines"))
 
 
 def sales_employees_presented(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The monthly employee report with display text: hidden zero return counts and Vietnamese-formatted money."""
     return S.sales_employees_presented(sales_by_employee_month(spark, tables_dir))
 
 
@@ -136,6 +159,7 @@ def sales_employees_presented(spark: SparkSession, tables_dir: str) -> DataFrame
 
 
 def vat_customer_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per (customer, tax code, invoice name) in the VAT range: wholesale and return documents and net amount."""
     return V.vat_customer_summary(_t(spark, tables_dir, "tax_lines"), VAT_FROM, VAT_TO)
 
 
@@ -164,6 +188,7 @@ def vat_documents_default_range(spark: SparkSession, tables_dir: str) -> DataFra
 
 
 def vat_documents_all_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every customer's VAT document totals in the VAT range with current status, in one job."""
     return V.vat_documents_all_customers(
         _t(spark, tables_dir, "tax_lines"), newest_status(spark, tables_dir), VAT_FROM, VAT_TO
     )
@@ -177,38 +202,47 @@ def vat_document_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def vat_document_lines_all(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every VAT line numbered within its document, with the document total, as the detail pages show them."""
     return V.vat_document_lines_all(_t(spark, tables_dir, "tax_lines"))
 
 
 def vat_document_summaries(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per VAT document: customer and time from its first line, line count and total."""
     return V.vat_document_summaries(_t(spark, tables_dir, "tax_lines"))
 
 
 def vat_customer_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The whole VAT customer summary numbered in report order and cut into pages of ten with flags."""
     return V.vat_customer_pages(vat_customer_summary(spark, tables_dir), 10)
 
 
 def vat_page_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Footer total of net amount on each page of the VAT customer summary."""
     return V.vat_page_totals(vat_customer_pages(spark, tables_dir))
 
 
 def vat_customers_presented(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The VAT customer summary with display name, blank zero counts and formatted money."""
     return V.vat_customers_presented(vat_customer_summary(spark, tables_dir))
 
 
 def vat_documents_presented(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every customer's VAT documents in the range with issued flag, formatted dates and amount."""
     return V.vat_documents_presented(vat_documents_all_customers(spark, tables_dir))
 
 
 def vat_lines_presented(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every VAT line with display text and its document total in đồng."""
     return V.vat_lines_presented(_t(spark, tables_dir, "tax_lines"))
 
 
 def vat_pending_invoices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Wholesale documents that still need a VAT invoice: no status, cancelled, or any status other than issued."""
     return V.vat_pending_invoices(_t(spark, tables_dir, "tax_lines"), newest_status(spark, tables_dir))
 
 
 def vat_issue_progress_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per month: wholesale documents with an issued, cancelled or no VAT invoice, and the amount pending."""
     return V.vat_issue_progress_by_month(_t(spark, tables_dir, "tax_lines"), newest_status(spark, tables_dir))
 
 
@@ -223,26 +257,32 @@ def report_json_export(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def vat_commands_flatten(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Save requests flattened into one command per listed document, repeated deliveries once."""
     return ST.flatten_commands(_t(spark, tables_dir, "vat_requests"))
 
 
 def vat_command_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Save commands that can never apply because their customer or document number is missing."""
     return ST.command_rejects(ST.explode_requests(_t(spark, tables_dir, "vat_requests")))
 
 
 def vat_latest_commands(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The winning save command per (customer, document), which decides its VAT status."""
     return ST.latest_commands(ST.explode_requests(_t(spark, tables_dir, "vat_requests"), dedupe=False))
 
 
 def vat_status_current(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One current status row per (customer, document), resolving repeated keys."""
     return V.current_status(newest_status(spark, tables_dir))
 
 
 def vat_status_updates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Existing status rows that the save requests change, with their new values."""
     return ST.status_updates(newest_status(spark, tables_dir), vat_latest_commands(spark, tables_dir))
 
 
 def vat_status_inserts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """New status rows for documents that had none, created by the save requests."""
     return ST.status_inserts(newest_status(spark, tables_dir), vat_latest_commands(spark, tables_dir))
 
 
@@ -267,14 +307,17 @@ def apply_vat_status(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def vat_build_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One save request per customer listing every shown document, ticked when its status is issued."""
     return ST.build_requests(_t(spark, tables_dir, "tax_lines"), newest_status(spark, tables_dir), VAT_FROM, VAT_TO)
 
 
 def vat_requests_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per save request: deliveries, items ticked, cancelled or unusable, and documents listed twice."""
     return ST.requests_audit(_t(spark, tables_dir, "vat_requests"))
 
 
 def clerk_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per clerk: status rows, documents held as issued, cancelled or other, and the last update."""
     return ST.clerk_activity(newest_status(spark, tables_dir))
 
 
@@ -282,26 +325,37 @@ def clerk_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def stock_search(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One page of stocked products whose name contains the keyword 'bút', alphabetically."""
     return K.stock_search(_t(spark, tables_dir, "stock"), "bút", 1, 10)
 
 
+def stock_search_normalized(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One page of products whose name contains 'bút' in any accent encoding, alphabetically."""
+    return K.stock_search_normalized(_t(spark, tables_dir, "stock"), "bút", 1, 10)
+
+
 def stock_search_ranked(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every stocked product matching 'giấy', numbered alphabetically in pages of ten with flags."""
     return K.stock_search_ranked(_t(spark, tables_dir, "stock"), "giấy", 10)
 
 
 def stock_presented(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The whole stock list with display text for price and quantity and a stock state."""
     return K.stock_presented(_t(spark, tables_dir, "stock"))
 
 
 def stock_state_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stock rows, products and quantity per stock state (in stock, none, negative)."""
     return K.stock_state_counts(_t(spark, tables_dir, "stock"))
 
 
 def stock_unsold_products(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stocked products that never appear on a sale line."""
     return K.stock_unsold_products(_t(spark, tables_dir, "stock"), _t(spark, tables_dir, "sales_lines"))
 
 
 def stock_with_recent_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each stock row with its product's quantity sold and returned in the 30 days to the report date."""
     return K.stock_with_recent_sales(_t(spark, tables_dir, "stock"), _t(spark, tables_dir, "sales_lines"), REPORT_DATE)
 
 
@@ -309,34 +363,42 @@ def stock_with_recent_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def sales_lines_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ledger lines that occur more than once with identical values, which inflate every sum."""
     return Q.sales_lines_duplicates(_t(spark, tables_dir, "sales_lines"))
 
 
 def ledger_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Counts of ledger rows failing each basic quality check that affects the reports."""
     return Q.ledger_quality_report(_t(spark, tables_dir, "sales_lines"))
 
 
 def sales_documents_split(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Document numbers whose lines disagree on time, customer, employee or type."""
     return Q.sales_documents_split(_t(spark, tables_dir, "sales_lines"))
 
 
 def sales_name_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Employee and customer names stored in several spellings of one canonical name."""
     return Q.sales_name_variants(_t(spark, tables_dir, "sales_lines"))
 
 
 def customer_tax_id_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Customers whose VAT lines carry more than one tax code, which splits them in the VAT summary."""
     return Q.customer_tax_id_conflicts(_t(spark, tables_dir, "tax_lines"))
 
 
 def vat_status_duplicate_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """(customer, document) keys holding more than one status row, and whether the copies disagree."""
     return Q.vat_status_duplicate_keys(newest_status(spark, tables_dir))
 
 
 def vat_status_orphans(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Status rows that point to no VAT document of that customer."""
     return Q.vat_status_orphans(_t(spark, tables_dir, "tax_lines"), newest_status(spark, tables_dir))
 
 
 def sales_vat_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per VAT document: line count and total beside the same document in the sales ledger."""
     return Q.sales_vat_reconciliation(_t(spark, tables_dir, "tax_lines"), _t(spark, tables_dir, "sales_lines"))
 
 
@@ -344,26 +406,32 @@ def sales_vat_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def sales_by_employee_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly employee sales with approximate distinct document counts and exact net amounts, for dashboards."""
     return A.sales_by_employee_approx(_t(spark, tables_dir, "sales_lines"))
 
 
 def customer_count_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate number of distinct customers served per month and employee."""
     return A.customer_count_approx(_t(spark, tables_dir, "sales_lines"))
 
 
 def document_amount_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate median, 90th and 99th percentile of VAT document totals per month."""
     return A.document_amount_quantiles(_t(spark, tables_dir, "tax_lines"))
 
 
 def top_products_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Products that each make up at least one percent of ledger lines, with line counts."""
     return A.top_products_approx(_t(spark, tables_dir, "sales_lines"))
 
 
 def customer_entity_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Customer names linked through shared tax codes, grouped into one entity each."""
     return E.customer_entity_groups(_t(spark, tables_dir, "tax_lines"))
 
 
 def daily_net_sales_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each employee's forecast daily net sales for the four weeks after the ledger's history."""
     return FC.daily_net_sales_forecast(_t(spark, tables_dir, "sales_lines"))
 
 

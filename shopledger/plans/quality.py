@@ -109,6 +109,21 @@ def sales_documents_split(sales: DataFrame) -> DataFrame:
     return per_doc.where(split).select("doc_no", "lines", "timestamps", "customers", "employees", "doc_types")
 
 
+def canonical_name(col) -> F.Column:
+    """NFC form, edge white space removed, lower-cased: spellings that differ only
+    in spacing, case or accent encoding share it."""
+    return F.lower(F.regexp_replace(nfc(col), r"^\s+|\s+$", ""))
+
+
+def canonical_names(sales: DataFrame, column: str) -> DataFrame:
+    """Map of each distinct stored value of a name column to its canonical form.
+
+    Python runs once per distinct name; the map is joined back to the lines.
+    """
+    names = sales.select(F.col(column).alias("_stored")).distinct()
+    return names.select("_stored", canonical_name(F.col("_stored")).alias("_canonical"))
+
+
 def sales_name_variants(sales: DataFrame) -> DataFrame:
     """Employee and customer names stored in several spellings of one canonical name.
 
@@ -119,7 +134,7 @@ def sales_name_variants(sales: DataFrame) -> DataFrame:
         values = sales.where(F.col(column).isNotNull()).groupBy(F.col(column).alias("value")).agg(
             F.count(F.lit(1)).alias("_rows")
         )
-        canon = F.lower(F.regexp_replace(nfc(F.col("value")), r"^\s+|\s+$", ""))
+        canon = canonical_name(F.col("value"))
         parts.append(values.select(F.lit(column).alias("column_name"), "value", "_rows", canon.alias("canonical")))
     allv = parts[0].unionByName(parts[1])
     grouped = allv.groupBy("column_name", "canonical").agg(

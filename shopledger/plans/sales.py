@@ -67,6 +67,39 @@ def sales_by_period_and_employee(sales: DataFrame, grain: str = "day", codes: Le
     return report.select(key, "employee", *REPORT_COLUMNS)
 
 
+def sales_monthly_by_canonical_employee(sales: DataFrame, codes: LedgerCodes = CODES) -> DataFrame:
+    """The monthly employee report with spellings of one employee merged.
+
+    Names that differ only in spacing, case or accent encoding share one
+    canonical form (NFC, trimmed, lower-cased); a document whose lines spell
+    its employee differently counts once. ``spellings`` is how many stored
+    spellings the row merges.
+    """
+    from shopledger.plans.quality import canonical_names
+
+    names = canonical_names(sales, "employee")
+    lines = sales.join(names, sales["employee"].eqNullSafe(names["_stored"]), "left").withColumn(
+        "month", month_start("doc_ts")
+    )
+    report = sales_measures(lines.withColumnRenamed("_canonical", "employee_key"), ["month", "employee_key"], codes.sale, codes.ret)
+    spellings = (
+        lines.where(F.col("employee").isNotNull())
+        .groupBy("month", F.col("_canonical").alias("employee_key"))
+        .agg(F.count_distinct("employee").alias("spellings"))
+    )
+    out = report.join(
+        spellings,
+        report["month"].eqNullSafe(spellings["month"]) & report["employee_key"].eqNullSafe(spellings["employee_key"]),
+        "left",
+    )
+    return out.select(
+        report["month"],
+        report["employee_key"].alias("employee"),
+        F.coalesce(spellings["spellings"], F.lit(0)).cast("bigint").alias("spellings"),
+        *REPORT_COLUMNS,
+    )
+
+
 def sales_grand_total(sales: DataFrame, as_of=None, period: str = "month", codes: LedgerCodes = CODES) -> DataFrame:
     """The employee report with one appended total row (always last)."""
     report = sales_by_employee(sales, period, as_of, codes)

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from shopledger.functions.codes import is_return, is_sale
 from shopledger.functions.display import format_number_vi, stock_state, text_or_blank
 from shopledger.functions.periods import _as_date, _midnight
-from shopledger.functions.text import contains_keyword
+from shopledger.functions.text import contains_keyword, nfc
 from shopledger.operators.paging import assign_pages, number_rows, page_rows, with_page_flags
 from shopledger.schemas import CODES, LedgerCodes, MONEY_SUM
 
@@ -36,6 +36,20 @@ def stock_search(stock: DataFrame, keyword: str = "", page: int | None = 1, page
     return page_rows(matches, stock_order(), page, page_size, number_as=None)
 
 
+def stock_search_normalized(stock: DataFrame, keyword: str = "", page: int | None = 1, page_size: int = 10) -> DataFrame:
+    """:func:`stock_search`, but composed and decomposed accents match.
+
+    Names and keyword are compared in Unicode NFC, so a product stored with
+    decomposed accents is found by a keyword typed with composed ones. The
+    Python normaliser runs over the stock list (a catalogue), not the ledger.
+    """
+    import unicodedata
+
+    key = unicodedata.normalize("NFC", keyword)
+    matches = stock.where(contains_keyword(nfc(F.col("product")), key)).select(*STOCK_COLUMNS)
+    return page_rows(matches, stock_order(), page, page_size, number_as=None)
+
+
 def stock_search_ranked(stock: DataFrame, keyword: str = "", page_size: int = 10) -> DataFrame:
     """Every match numbered alphabetically, with its page and previous/next flags."""
     matches = stock.where(contains_keyword("product", keyword)).select(*STOCK_COLUMNS)
