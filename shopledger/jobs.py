@@ -435,6 +435,11 @@ def daily_net_sales_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
     return FC.daily_net_sales_forecast(_t(spark, tables_dir, "sales_lines"))
 
 
+def daily_net_sales_forecast_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Held-out accuracy of the daily forecast over the last four weeks of history, per employee."""
+    return FC.forecast_backtest(_t(spark, tables_dir, "sales_lines"))
+
+
 # --- streams -----------------------------------------------------------------
 
 

@@ -78,3 +78,46 @@ def daily_net_sales_forecast(
         F.col("history_days").cast("bigint"),
         F.lit(end).alias("history_end"),
     )
+
+
+def forecast_backtest(
+    sales: DataFrame, as_of=None, horizon_days: int = 28, weeks: int = 8, codes: LedgerCodes = CODES
+) -> DataFrame:
+    """Held-out accuracy of the forecast: forecast the last ``horizon_days`` days of
+    history from the days before them and compare with what was sold.
+
+    Per employee: mean absolute error of the seasonal-mean forecast and of a
+    naive forecast (the same weekday one week earlier), over the held-out days
+    (days without lines count as 0).
+    """
+    end = as_of if as_of is not None else history_end(sales)
+    if end is None:
+        end = dt.date.today()
+    if isinstance(end, str):
+        end = dt.date.fromisoformat(end[:10])
+    cut = end - dt.timedelta(days=horizon_days)
+    predicted = daily_net_sales_forecast(sales, cut, horizon_days, weeks, codes).select(
+        "employee", F.col("forecast_date").alias("day"), "forecast_net_amount"
+    )
+    first = cut - dt.timedelta(days=6)
+    window = sales.where(
+        (F.col("doc_ts") >= F.lit(dt.datetime(first.year, first.month, first.day)))
+        & (F.col("doc_ts") < F.lit(dt.datetime(end.year, end.month, end.day)) + F.expr("INTERVAL 1 DAY"))
+    )
+    actual = window.groupBy("employee", F.to_date("doc_ts").alias("day")).agg(
+        F.coalesce(F.sum(signed_amount("amount", codes.sale, codes.ret)), F.lit(0)).cast("double").alias("actual")
+    )
+    naive = actual.select("employee", F.date_add("day", 7).alias("day"), F.col("actual").alias("naive"))
+    joined = (
+        predicted.join(actual, predicted["employee"].eqNullSafe(actual["employee"]) & (predicted["day"] == actual["day"]), "left")
+        .select(predicted["employee"], predicted["day"], "forecast_net_amount", F.coalesce("actual", F.lit(0.0)).alias("actual"))
+    )
+    joined = joined.join(
+        naive, joined["employee"].eqNullSafe(naive["employee"]) & (joined["day"] == naive["day"]), "left"
+    ).select(joined["employee"], joined["day"], "forecast_net_amount", "actual", F.coalesce("naive", F.lit(0.0)).alias("naive"))
+    return joined.groupBy("employee").agg(
+        F.count(F.lit(1)).alias("held_out_days"),
+        F.round(F.avg(F.abs(F.col("forecast_net_amount") - F.col("actual"))), 2).alias("forecast_mae"),
+        F.round(F.avg(F.abs(F.col("naive") - F.col("actual"))), 2).alias("naive_mae"),
+        F.round(F.avg("actual"), 2).alias("mean_actual"),
+    )
