@@ -54,7 +54,9 @@ def page_rows(
     return top.withColumn(number_as, (F.row_number().over(Window.orderBy(*order)) + F.lit(offset)).cast("bigint"))
 
 
-def rank_within(df: DataFrame, parents: Sequence[str], order: Sequence[Column], number_as: str = "row_num") -> DataFrame:
+def rank_within(
+    df: DataFrame, parents: Sequence[str], order: Sequence[Column], number_as: str = "row_num"
+) -> DataFrame:
     """Number rows from 1 within each parent group (NULL is a group), in ``order``.
 
     Rows are numbered globally in (parents, order) order by :func:`number_rows`,
@@ -130,7 +132,9 @@ def number_within(
     sizes = tagged.groupBy(parent, "_b").agg(F.count(F.lit(1)).alias("_n"))
     earlier = Window.partitionBy(parent).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select(
-        F.col(parent).alias("_p"), F.col("_b").alias("_pb"), F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_off")
+        F.col(parent).alias("_p"),
+        F.col("_b").alias("_pb"),
+        F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_off"),
     )
     joined = local.join(offsets, local[parent].eqNullSafe(offsets["_p"]) & (local["_b"] == offsets["_pb"]))
     return joined.withColumn(number_as, (F.col("_local") + F.col("_off")).cast("bigint")).drop(
@@ -164,7 +168,9 @@ def with_page_flags(
     return out.withColumn("has_prev", F.col("page") > 1).withColumn("has_next", F.col("page") < F.col("page_count"))
 
 
-def page_totals(df: DataFrame, parents: Sequence[str], measure: str = "net_amount", page_col: str = "page") -> DataFrame:
+def page_totals(
+    df: DataFrame, parents: Sequence[str], measure: str = "net_amount", page_col: str = "page"
+) -> DataFrame:
     """Per (parents, page): number of rows and the measure's sum with NULL as 0."""
     return df.groupBy(*parents, page_col).agg(
         F.count(F.lit(1)).alias("rows"),

@@ -108,13 +108,21 @@ def forecast_backtest(
         F.coalesce(F.sum(signed_amount("amount", codes.sale, codes.ret)), F.lit(0)).cast("double").alias("actual")
     )
     naive = actual.select("employee", F.date_add("day", 7).alias("day"), F.col("actual").alias("naive"))
-    joined = (
-        predicted.join(actual, predicted["employee"].eqNullSafe(actual["employee"]) & (predicted["day"] == actual["day"]), "left")
-        .select(predicted["employee"], predicted["day"], "forecast_net_amount", F.coalesce("actual", F.lit(0.0)).alias("actual"))
+    same_actual = predicted["employee"].eqNullSafe(actual["employee"]) & (predicted["day"] == actual["day"])
+    joined = predicted.join(actual, same_actual, "left").select(
+        predicted["employee"],
+        predicted["day"],
+        "forecast_net_amount",
+        F.coalesce("actual", F.lit(0.0)).alias("actual"),
+    )
+    same_naive = joined["employee"].eqNullSafe(naive["employee"]) & (joined["day"] == naive["day"])
+    joined = joined.join(naive, same_naive, "left").select(
+        joined["employee"],
+        joined["day"],
+        "forecast_net_amount",
+        "actual",
+        F.coalesce("naive", F.lit(0.0)).alias("naive"),
     )
-    joined = joined.join(
-        naive, joined["employee"].eqNullSafe(naive["employee"]) & (joined["day"] == naive["day"]), "left"
-    ).select(joined["employee"], joined["day"], "forecast_net_amount", "actual", F.coalesce("naive", F.lit(0.0)).alias("naive"))
     return joined.groupBy("employee").agg(
         F.count(F.lit(1)).alias("held_out_days"),
         F.round(F.avg(F.abs(F.col("forecast_net_amount") - F.col("actual"))), 2).alias("forecast_mae"),

@@ -81,7 +81,8 @@ def ledger_quality_report(sales: DataFrame, codes: LedgerCodes = CODES) -> DataF
     aggs.append(F.coalesce(F.sum(F.col("_n") - 1), F.lit(0)).cast("bigint").alias("repeated_row"))
     wide = groups.agg(*aggs)
     names = list(checks) + ["repeated_row"]
-    stacked = F.explode(F.array(*[F.struct(F.lit(n).alias("check_name"), F.col(n).alias("failing_rows")) for n in names]))
+    pairs = [F.struct(F.lit(n).alias("check_name"), F.col(n).alias("failing_rows")) for n in names]
+    stacked = F.explode(F.array(*pairs))
     return wide.select(stacked.alias("c")).select("c.check_name", "c.failing_rows")
 
 

@@ -81,7 +81,8 @@ def sales_monthly_by_canonical_employee(sales: DataFrame, codes: LedgerCodes = C
     lines = sales.join(names, sales["employee"].eqNullSafe(names["_stored"]), "left").withColumn(
         "month", month_start("doc_ts")
     )
-    report = sales_measures(lines.withColumnRenamed("_canonical", "employee_key"), ["month", "employee_key"], codes.sale, codes.ret)
+    keyed = lines.withColumnRenamed("_canonical", "employee_key")
+    report = sales_measures(keyed, ["month", "employee_key"], codes.sale, codes.ret)
     spellings = (
         lines.where(F.col("employee").isNotNull())
         .groupBy("month", F.col("_canonical").alias("employee_key"))

@@ -148,7 +148,10 @@ def requests_audit(requests: DataFrame) -> DataFrame:
     """
     data = F.col("data")
     n_items = F.when(data.isNull(), F.lit(0)).otherwise(F.size(data))
-    ticked = F.when(data.isNull(), F.lit(0)).otherwise(F.size(F.filter(data, lambda x: F.coalesce(x["checked"], F.lit(False)))))
+    def is_ticked(x):
+        return F.coalesce(x["checked"], F.lit(False))
+
+    ticked = F.when(data.isNull(), F.lit(0)).otherwise(F.size(F.filter(data, is_ticked)))
     null_docs = F.when(data.isNull(), F.lit(0)).otherwise(F.size(F.filter(data, lambda x: x["chung_tu"].isNull())))
     docs = F.array_sort(F.filter(F.transform(data, lambda x: x["chung_tu"]), lambda d: d.isNotNull()))
     # In a sorted list a value is repeated when it equals its predecessor.

@@ -36,7 +36,9 @@ def stock_search(stock: DataFrame, keyword: str = "", page: int | None = 1, page
     return page_rows(matches, stock_order(), page, page_size, number_as=None)
 
 
-def stock_search_normalized(stock: DataFrame, keyword: str = "", page: int | None = 1, page_size: int = 10) -> DataFrame:
+def stock_search_normalized(
+    stock: DataFrame, keyword: str = "", page: int | None = 1, page_size: int = 10
+) -> DataFrame:
     """:func:`stock_search`, but composed and decomposed accents match.
 
     Names and keyword are compared in Unicode NFC, so a product stored with

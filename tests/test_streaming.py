@@ -9,6 +9,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from shopledger.functions.periods import month_start
+from shopledger.jobs import DAILY_REPORT as DAILY_SCHEMA
+from shopledger.jobs import MONTHLY_VAT_REPORT
 from shopledger.plans import sales as S
 from shopledger.plans import status as ST
 from shopledger.plans.sql import reference_sql
@@ -51,9 +53,6 @@ def run_sales_stream(spark, src, state, ckpt):
     q.awaitTermination()
 
 
-from shopledger.jobs import DAILY_REPORT as DAILY_SCHEMA, MONTHLY_VAT_REPORT  # noqa: E402
-
-
 def test_daily_report_stream_equals_batch_in_many_batches(spark, scratch):
     src_table = os.path.join(data_root(), "sf0.001", "sales_lines.parquet")
     src = os.path.join(scratch, "in")
