@@ -15,25 +15,40 @@ from pyspark.sql import functions as F
 from shopledger.functions.codes import is_return, is_sale
 from shopledger.functions.display import format_number_vi, stock_state, text_or_blank
 from shopledger.functions.periods import _as_date, _midnight
-from shopledger.functions.text import contains_keyword, nfc
+from shopledger.functions.text import contains_keyword, contains_keyword_classes, nfc
 from shopledger.operators.paging import assign_pages, number_rows, page_rows, with_page_flags
 from shopledger.schemas import CODES, LedgerCodes, MONEY_SUM
 
 STOCK_COLUMNS = ["product", "unit", "wholesale_price", "qty_on_hand"]
 
 
-def stock_order():
-    """Alphabetical order by product, then the other columns, NULL first."""
-    return [F.col(c).asc_nulls_first() for c in STOCK_COLUMNS]
+def stock_order(collation: str | None = None):
+    """Alphabetical order by product, then the other columns, NULL first.
+
+    ``collation`` (for example ``"UNICODE_CI"``) sorts product names under that
+    collation instead of by code points.
+    """
+    product = F.collate(F.col("product"), collation) if collation else F.col("product")
+    return [product.asc_nulls_first()] + [F.col(c).asc_nulls_first() for c in STOCK_COLUMNS[1:]]
 
 
-def stock_search(stock: DataFrame, keyword: str = "", page: int | None = 1, page_size: int = 10) -> DataFrame:
+def stock_search(
+    stock: DataFrame,
+    keyword: str = "",
+    page: int | None = 1,
+    page_size: int = 10,
+    bracket_classes: bool = False,
+    collation: str | None = None,
+) -> DataFrame:
     """One page of products whose name contains ``keyword`` (case ignored, accents not).
 
-    The page is a top-k over the matches, never a sort of the whole list.
+    ``%`` and ``_`` are wildcards; with ``bracket_classes`` a ``[a-c]`` in the
+    keyword is a character class too. The page is a top-k over the matches,
+    never a sort of the whole list.
     """
-    matches = stock.where(contains_keyword("product", keyword)).select(*STOCK_COLUMNS)
-    return page_rows(matches, stock_order(), page, page_size, number_as=None)
+    match = contains_keyword_classes if bracket_classes else contains_keyword
+    matches = stock.where(match("product", keyword)).select(*STOCK_COLUMNS)
+    return page_rows(matches, stock_order(collation), page, page_size, number_as=None)
 
 
 def stock_search_normalized(

@@ -205,3 +205,20 @@ def test_requests_audit_counts(t):
     assert (out[1].items, out[1].issued_items, out[1].cancelled_items, out[1].repeated_docs) == (4, 2, 2, 1)
     assert (out[2].items, out[2].issued_items, out[2].cancelled_items) == (2, 1, 1)
     assert (out[3].items, out[3].rejected_items, out[3].deliveries) == (0, 0, 1)
+
+
+def test_stock_search_bracket_classes(t):
+    out = [r[0] for r in rows(K.stock_search(t["stock"], "giấy [a]4", bracket_classes=True))]
+    assert out == ["Giấy A4"]
+    out = [r[0] for r in rows(K.stock_search(t["stock"], "giấy [^a]4", bracket_classes=True))]
+    assert out == ["Giấy B4"]
+    # Without the option a bracket is an ordinary character.
+    assert rows(K.stock_search(t["stock"], "[a]4")) == []
+
+
+def test_stock_search_collated_sort(t):
+    # Under a case-insensitive collation accents only break ties of the letters.
+    out = [r[0] for r in rows(K.stock_search(t["stock"], "b", collation="UNICODE_CI"))]
+    assert out == ["Bút bi", "bút chì", "But xoa", "Giấy B4"]
+    # By code points upper case comes first and accented letters last.
+    assert [r[0] for r in rows(K.stock_search(t["stock"], "b"))] == ["But xoa", "Bút bi", "Giấy B4", "bút chì"]
