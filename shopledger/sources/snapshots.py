@@ -71,14 +71,14 @@ class VersionedFolder:
         writer.parquet(path)
         return path
 
-    def read_upto(self, version: int) -> DataFrame | None:
-        """All complete versions up to ``version`` as one table (one attempt per version).
+    def read_upto(self, version: int, after: int = -1) -> DataFrame | None:
+        """All complete versions in (``after``, ``version``] as one table (one attempt per version).
 
         The version folders are read as partitions of the store (column ``v``),
         so sub-folders inside each version are discovered as partitions too.
         """
         complete = self._complete()
-        names = [complete[v].rsplit("/", 1)[-1][2:] for v in sorted(complete) if v <= version]
+        names = [complete[v].rsplit("/", 1)[-1][2:] for v in sorted(complete) if after < v <= version]
         if not names:
             return None
         df = self.spark.read.option("basePath", self.root).parquet(f"{self.root}/v=*")

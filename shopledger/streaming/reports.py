@@ -13,6 +13,11 @@ batch. Each micro-batch instead:
 3. writes a new complete report version: the previous version's other periods
    plus the recomputed ones.
 
+Every ``compact_every`` batches the partials of all batches so far are
+re-combined per (period, keys, doc_no) into one ``compacted`` version; later
+reads take the newest compaction plus the batch folders after it, so the state
+read per batch stays bounded by the number of documents, not of batches.
+
 Back-dated lines, however late, update their own period; nothing is dropped
 for lateness, so no watermark is used. A replayed batch reuses the versions it
 already completed, so no line is lost or counted twice after a restart.
@@ -40,11 +45,22 @@ def _batch_function(
     sale_codes: tuple[str, ...],
     return_codes: tuple[str, ...],
     report_schema: T.StructType,
+    compact_every: int = 50,
 ):
     partials_store = VersionedFolder(spark, f"{state_root}/partials")
+    compacted_store = VersionedFolder(spark, f"{state_root}/compacted")
     report_store = VersionedFolder(spark, f"{state_root}/report")
     group = [period, *keys]
 
+    def history_upto(batch_id: int) -> DataFrame:
+        base = compacted_store.latest(before=batch_id + 1)
+        after = base[0] if base is not None else -1
+        recent = partials_store.read_upto(batch_id, after=after)
+        if base is None:
+            return recent
+        old = spark.read.parquet(base[1])
+        return old if recent is None else old.unionByName(recent)
+
     def run(batch: DataFrame, batch_id: int) -> None:
         if report_store.path_of(batch_id) is not None:
             return
@@ -55,7 +71,7 @@ def _batch_function(
         touched = this_batch.select(period, "_part").distinct()
         # Distinct periods of one batch: bounded by the calendar, so the
         # broadcast is small; it also prunes the month folders read.
-        history = partials_store.read_upto(batch_id)
+        history = history_upto(batch_id)
         hot = F.broadcast(touched.select(F.col(period).alias("_t"), F.col("_part").alias("_tp")))
         # Null-safe: lines without a time form a NULL period of their own.
         relevant = history.join(
@@ -69,6 +85,9 @@ def _batch_function(
             kept = old.join(hot, old[period].eqNullSafe(hot["_t"]), "left_anti")
             recomputed = kept.unionByName(recomputed)
         report_store.write(recomputed, batch_id)
+        if compact_every and batch_id > 0 and batch_id % compact_every == 0:
+            merged = roll_up_docs(history_upto(batch_id), ["_part", *group])
+            compacted_store.write(merged.repartition("_part"), batch_id, partition_by=["_part"])
 
     return run
 
@@ -88,6 +107,7 @@ def maintain_grouped_report(
     max_files_per_trigger: int | None = None,
     file_glob: str | None = None,
     available_now: bool = True,
+    compact_every: int = 50,
 ) -> StreamingQuery:
     """Start the stream over the Parquet files at ``source_path``."""
     reader = spark.readStream.schema(source_schema)
@@ -96,7 +116,9 @@ def maintain_grouped_report(
     if file_glob:
         reader = reader.option("pathGlobFilter", file_glob)
     stream = reader.parquet(source_path)
-    fn = _batch_function(spark, state_root, period, period_expr, keys, sale_codes, return_codes, report_schema)
+    fn = _batch_function(
+        spark, state_root, period, period_expr, keys, sale_codes, return_codes, report_schema, compact_every
+    )
     writer = stream.writeStream.foreachBatch(fn).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
     return writer.start()

@@ -45,10 +45,10 @@ def scratch():
     return tempfile.mkdtemp(prefix="shopledger-stream-")
 
 
-def run_sales_stream(spark, src, state, ckpt):
+def run_sales_stream(spark, src, state, ckpt, compact_every=50):
     q = maintain_grouped_report(
         spark, src, SALES_LINES, state, ckpt, "day", lambda: F.to_date("doc_ts"), ["employee"],
-        CODES.sale, CODES.ret, DAILY_SCHEMA, max_files_per_trigger=1,
+        CODES.sale, CODES.ret, DAILY_SCHEMA, max_files_per_trigger=1, compact_every=compact_every,
     )
     q.awaitTermination()
 
@@ -64,6 +64,18 @@ def test_daily_report_stream_equals_batch_in_many_batches(spark, scratch):
     assert_same_rows(spark_rows(got), spark_rows(want))
 
 
+def test_daily_report_stream_with_compaction_equals_batch(spark, scratch):
+    src_table = os.path.join(data_root(), "sf0.001", "sales_lines.parquet")
+    src = os.path.join(scratch, "in")
+    os.makedirs(src)
+    split_table(src_table, 7, src)
+    run_sales_stream(spark, src, f"{scratch}/state", f"{scratch}/ckpt", compact_every=2)
+    assert len([n for n in os.listdir(f"{scratch}/state/compacted") if n.startswith("v=")]) == 3
+    got = current_report(spark, f"{scratch}/state", DAILY_SCHEMA)
+    want = DAILY(spark.read.schema(SALES_LINES).parquet(src_table), "day")
+    assert_same_rows(spark_rows(got), spark_rows(want))
+
+
 def test_daily_report_stream_restarts_without_loss_or_double_count(spark, scratch):
     src_table = os.path.join(data_root(), "sf0.001", "sales_lines.parquet")
     src = os.path.join(scratch, "in")
