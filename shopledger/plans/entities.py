@@ -4,8 +4,11 @@ Customers and tax codes form a bipartite graph (a VAT line links its customer
 to its tax code); an entity is a connected component. Components are found by
 min-label propagation as DataFrame joins and aggregates: every customer starts
 with its own name as label, a tax code takes the least label of its customers,
-a customer the least label of its codes, until no label changes. Each round is
-two shuffles over the distinct (customer, tax code) edges, and the labels are
+a customer the least label of its codes, until no label changes. After each
+round a customer also takes its label's own label (labels are customer names),
+which shortcuts long chains so the number of rounds grows with the logarithm of
+a chain's length rather than the length. Each round is a few shuffles over the
+distinct (customer, tax code) edges and the labels, and the labels are
 checkpointed to the shared checkpoint folder every round to keep the plan short.
 """
 
@@ -17,6 +20,23 @@ from pyspark.sql import functions as F
 MAX_ROUNDS = 200
 
 
+def _propagate(edges: DataFrame, labels: DataFrame) -> DataFrame:
+    """One round: labels offered through shared codes, then one pointer jump."""
+    code_label = edges.join(labels, "customer").groupBy("tax_id").agg(F.min("label").alias("_code_label"))
+    offered = edges.join(code_label, "tax_id").groupBy("customer").agg(F.min("_code_label").alias("_offer"))
+    stepped = labels.join(offered, "customer", "left").select(
+        "customer", F.least(F.col("label"), F.coalesce(F.col("_offer"), F.col("label"))).alias("label")
+    )
+    jump = stepped.select(F.col("customer").alias("_of"), F.col("label").alias("_jump"))
+    jumped = stepped.join(jump, stepped["label"] == jump["_of"], "left").select(
+        "customer", F.least(F.col("label"), F.coalesce(F.col("_jump"), F.col("label"))).alias("label")
+    )
+    before = labels.select(F.col("customer").alias("_c"), F.col("label").alias("_old"))
+    return jumped.join(before, jumped["customer"] == before["_c"]).select(
+        "customer", "label", (F.col("label") < F.col("_old")).alias("_changed")
+    )
+
+
 def customer_entity_groups(tax: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
     edges = (
         tax.where(F.col("customer").isNotNull() & F.col("tax_id").isNotNull())
@@ -27,17 +47,7 @@ def customer_entity_groups(tax: DataFrame, max_rounds: int = MAX_ROUNDS) -> Data
     customers = tax.where(F.col("customer").isNotNull()).select("customer").distinct()
     labels = customers.select("customer", F.col("customer").alias("label")).checkpoint()
     for _ in range(max_rounds):
-        code_label = edges.join(labels, "customer").groupBy("tax_id").agg(F.min("label").alias("_code_label"))
-        offered = edges.join(code_label, "tax_id").groupBy("customer").agg(F.min("_code_label").alias("_offer"))
-        updated = (
-            labels.join(offered, "customer", "left")
-            .select(
-                "customer",
-                F.least(F.col("label"), F.coalesce(F.col("_offer"), F.col("label"))).alias("label"),
-                (F.coalesce(F.col("_offer"), F.col("label")) < F.col("label")).alias("_changed"),
-            )
-            .checkpoint()
-        )
+        updated = _propagate(edges, labels).checkpoint()
         changed = updated.where("_changed").limit(1).count()
         labels = updated.drop("_changed")
         if changed == 0:
