@@ -304,10 +304,6 @@ def customer_first_last_purchase(sales: DataFrame, codes: LedgerCodes = CODES) -
 def product_return_rates(sales: DataFrame, codes: LedgerCodes = CODES) -> DataFrame:
     """Per product over the whole ledger: quantities sold and returned and the share returned."""
     report = sales_measures(sales, ["product"], codes.sale, codes.ret, quantities=True)
-    zero = F.lit(0).cast(MONEY_SUM)
-    report = report.withColumn("qty_sold", F.coalesce("qty_sold", zero)).withColumn(
-        "qty_returned", F.coalesce("qty_returned", zero)
-    )
     rate = F.when(F.col("qty_sold") != 0, F.col("qty_returned").cast("double") / F.col("qty_sold").cast("double"))
     return report.select(
         "product", "qty_sold", "qty_returned", rate.alias("return_rate"), "sale_docs", "return_docs"
