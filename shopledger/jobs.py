@@ -168,6 +168,11 @@ def vat_customer_summary_whole_day(spark: SparkSession, tables_dir: str) -> Data
     return V.vat_customer_summary(_t(spark, tables_dir, "tax_lines"), VAT_FROM, VAT_TO, whole_last_day=True)
 
 
+def vat_customer_summary_monthly(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The VAT customer summary per calendar month over the whole ledger, in one batch job."""
+    return V.vat_customer_summary_monthly(_t(spark, tables_dir, "tax_lines"))
+
+
 def vat_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The walk-in customer's documents over the whole ledger period."""
     return V.vat_documents(
@@ -359,6 +364,11 @@ def stock_with_recent_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
     return K.stock_with_recent_sales(_t(spark, tables_dir, "stock"), _t(spark, tables_dir, "sales_lines"), REPORT_DATE)
 
 
+def stock_reorder_candidates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stock rows whose quantity on hand is below the last 30 days' net sold quantity."""
+    return K.stock_reorder_candidates(_t(spark, tables_dir, "stock"), _t(spark, tables_dir, "sales_lines"), REPORT_DATE)
+
+
 # --- ledger quality ----------------------------------------------------------
 
 

@@ -99,6 +99,27 @@ def stock_unsold_products(stock: DataFrame, sales: DataFrame, codes: LedgerCodes
     return stock.join(sold, "product", "left_anti").select(*STOCK_COLUMNS)
 
 
+def stock_reorder_candidates(
+    stock: DataFrame, sales: DataFrame, as_of, days: int = 30, codes: LedgerCodes = CODES
+) -> DataFrame:
+    """Stock rows whose quantity on hand is below the quantity sold, net of
+    returns, in the ``days`` days ending on ``as_of``; largest shortfall first.
+
+    A NULL quantity on hand counts as 0; products without recent net sales are
+    left out.
+    """
+    recent = stock_with_recent_sales(stock, sales, as_of, days, codes)
+    net_sold = (F.col("sold_30d") - F.col("returned_30d")).alias("net_sold")
+    on_hand = F.coalesce(F.col("qty_on_hand"), F.lit(0)).cast("decimal(19,4)")
+    out = recent.select("product", "unit", "qty_on_hand", net_sold, on_hand.alias("_on_hand"))
+    out = out.where(F.col("net_sold") > F.col("_on_hand")).withColumn(
+        "shortfall", F.col("net_sold") - F.col("_on_hand")
+    )
+    return out.select("product", "unit", "qty_on_hand", "net_sold", "shortfall").orderBy(
+        F.col("shortfall").desc(), F.col("product").asc_nulls_first(), F.col("unit").asc_nulls_first()
+    )
+
+
 def stock_with_recent_sales(
     stock: DataFrame, sales: DataFrame, as_of, days: int = 30, codes: LedgerCodes = CODES
 ) -> DataFrame:

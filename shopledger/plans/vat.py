@@ -61,6 +61,13 @@ def vat_customer_summary(
     return report.select(*SUMMARY_KEYS, "sale_docs", "return_docs", "net_amount").orderBy(*net_order(SUMMARY_KEYS))
 
 
+def vat_customer_summary_monthly(tax: DataFrame, codes: LedgerCodes = CODES) -> DataFrame:
+    """The VAT customer summary per calendar month over the whole ledger."""
+    lines = tax.withColumn("month", month_start("doc_ts"))
+    report = sales_measures(lines, ["month", *SUMMARY_KEYS], codes.vat_sale, codes.ret)
+    return report.select("month", *SUMMARY_KEYS, "sale_docs", "return_docs", "net_amount")
+
+
 def _document_totals(lines: DataFrame) -> DataFrame:
     return lines.groupBy("customer", "doc_no", "doc_ts").agg(F.sum("amount").cast(MONEY_SUM).alias("amount"))
 
