@@ -1,62 +1,78 @@
 """Keep the VAT status snapshot current while save requests arrive as a stream.
 
-State lives in versioned folders under ``state_root`` (see
-:class:`shopledger.sources.snapshots.VersionedFolder`), one complete version per
-micro-batch, named by the batch id:
-
-* ``winners``: the winning command per (customer, doc_no) over every request
-  seen so far, with its (requested_at, request_id, pos) — so a late-arriving
-  older request never overrides a newer one, whichever batch brought it;
-* ``status``: the complete snapshot, the starting status table upserted with
-  the current winners;
-* ``rejects``: the batch's commands with a NULL customer or document number.
-
-A replayed batch (after a restart) finds its complete versions and writes
-nothing again, and the checkpoint makes the source resume after the last
-committed batch, so no batch is lost or applied twice. No watermark is needed:
-the winners table is the state.
+Two streaming queries read the request files with the fixed nested schema:
+
+* **status**: commands are reduced per (customer, doc_no) to the winning
+  command — ``max(struct(requested_at, request_id, pos, checked))`` — by a
+  streaming aggregation whose state (the winner of every key seen so far) lives
+  in Spark's checkpointed state store. In update mode each micro-batch hands
+  over only the keys it touched, with their current winner, whichever batch
+  brought it, so a late-arriving older request never overrides a newer one.
+  The batch applies them to the previous snapshot (the starting status table
+  before the first batch) and writes the result as a complete new snapshot
+  version named by the batch id.
+* **rejects**: commands with a NULL customer or document number are appended
+  to a Parquet sink, which is exactly-once through its own checkpoint.
+
+Applying a winner is idempotent (status and time are set, the clerk kept), so a
+batch replayed after a restart gives the same snapshot; it finds its complete
+version and writes nothing again. No watermark is used: no request is dropped
+for lateness.
 """
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from shopledger.operators.latest import latest_by
-from shopledger.plans.status import apply_vat_status, command_rejects, explode_requests, latest_commands
+from shopledger.functions.codes import status_label
+from shopledger.plans.status import apply_vat_status, command_rejects, explode_requests
 from shopledger.schemas import VAT_REQUESTS, VAT_STATUS
 from shopledger.sources.snapshots import VersionedFolder
 
-WINNER_COLUMNS = ["customer", "doc_no", "request_id", "requested_at", "pos", "checked", "status"]
+
+@dataclass
+class VatStatusStreams:
+    """The two running queries of the status upkeep."""
+
+    status: StreamingQuery
+    rejects: StreamingQuery
+
+    def awaitTermination(self) -> None:
+        self.status.awaitTermination()
+        self.rejects.awaitTermination()
+
+    def stop(self) -> None:
+        self.status.stop()
+        self.rejects.stop()
 
 
-def _batch_function(spark: SparkSession, base_status: DataFrame, state_root: str):
-    winners_store = VersionedFolder(spark, f"{state_root}/winners")
+def winners_of(commands: DataFrame) -> DataFrame:
+    """Per (customer, doc_no) the greatest (requested_at, request_id, pos) command."""
+    valid = commands.where(F.col("customer").isNotNull() & F.col("doc_no").isNotNull())
+    best = F.max(F.struct("requested_at", "request_id", "pos", "checked")).alias("_w")
+    return valid.groupBy("customer", "doc_no").agg(best)
+
+
+def apply_batch(spark: SparkSession, base_status: DataFrame, state_root: str):
+    """The function run on every micro-batch of touched winners."""
     status_store = VersionedFolder(spark, f"{state_root}/status")
-    rejects_store = VersionedFolder(spark, f"{state_root}/rejects")
-
-    def run(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        try:
-            commands = explode_requests(batch, dedupe=False)
-            rejects_store.write(command_rejects(commands.dropDuplicates(["request_id", "pos"])), batch_id)
-            winners_path = winners_store.path_of(batch_id)
-            if winners_path is None:
-                fresh = latest_commands(commands)
-                previous = winners_store.latest(before=batch_id)
-                if previous is not None:
-                    old = spark.read.parquet(previous[1]).select(*WINNER_COLUMNS)
-                    fresh = latest_by(
-                        old.unionByName(fresh.select(*WINNER_COLUMNS)),
-                        ["customer", "doc_no"],
-                        ["requested_at", "request_id", "pos"],
-                        ["checked", "status"],
-                    )
-                winners_path = winners_store.write(fresh.select(*WINNER_COLUMNS), batch_id)
-            winners = spark.read.parquet(winners_path)
-            status_store.write(apply_vat_status(base_status, winners), batch_id)
-        finally:
-            batch.unpersist()
+
+    def run(touched: DataFrame, batch_id: int) -> None:
+        if status_store.path_of(batch_id) is not None:
+            return
+        previous = status_store.latest(before=batch_id)
+        current = base_status if previous is None else spark.read.schema(VAT_STATUS).parquet(previous[1])
+        winners = touched.select(
+            "customer",
+            "doc_no",
+            F.col("_w.requested_at").alias("requested_at"),
+            status_label(F.col("_w.checked")).alias("status"),
+        )
+        status_store.write(apply_vat_status(current, winners), batch_id)
 
     return run
 
@@ -71,24 +87,39 @@ def maintain_vat_status(
     file_glob: str | None = None,
     fmt: str = "parquet",
     available_now: bool = True,
-) -> StreamingQuery:
-    """Start the stream over the request files at ``requests_path``.
+) -> VatStatusStreams:
+    """Start the status and rejects queries over the request files at ``requests_path``.
 
-    Requests are read with the fixed nested schema. ``available_now`` processes
-    what is there (in batches of ``max_files_per_trigger`` files) and stops;
-    otherwise the query keeps running.
+    ``available_now`` processes what is there (in batches of
+    ``max_files_per_trigger`` files) and stops; otherwise the queries keep
+    running.
     """
-    reader = spark.readStream.schema(VAT_REQUESTS)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    if file_glob:
-        reader = reader.option("pathGlobFilter", file_glob)
-    stream = reader.format(fmt).load(requests_path)
-    writer = stream.writeStream.foreachBatch(_batch_function(spark, base_status, state_root)).option(
-        "checkpointLocation", checkpoint
+
+    def source() -> DataFrame:
+        reader = spark.readStream.schema(VAT_REQUESTS)
+        if max_files_per_trigger:
+            reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+        if file_glob:
+            reader = reader.option("pathGlobFilter", file_glob)
+        return reader.format(fmt).load(requests_path)
+
+    def trigger(writer):
+        return writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
+
+    winners = winners_of(explode_requests(source(), dedupe=False))
+    status_writer = (
+        winners.writeStream.outputMode("update")
+        .foreachBatch(apply_batch(spark, base_status, state_root))
+        .option("checkpointLocation", f"{checkpoint}/status")
+    )
+    rejects = command_rejects(explode_requests(source(), dedupe=False)).dropDuplicates(["request_id", "pos"])
+    rejects_writer = (
+        rejects.writeStream.outputMode("append")
+        .format("parquet")
+        .option("path", f"{state_root}/rejects")
+        .option("checkpointLocation", f"{checkpoint}/rejects")
     )
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
-    return writer.start()
+    return VatStatusStreams(status=trigger(status_writer).start(), rejects=trigger(rejects_writer).start())
 
 
 def current_snapshot(spark: SparkSession, state_root: str) -> DataFrame | None:
@@ -96,7 +127,6 @@ def current_snapshot(spark: SparkSession, state_root: str) -> DataFrame | None:
     return VersionedFolder(spark, f"{state_root}/status").read(VAT_STATUS)
 
 
-def rejected_commands(spark: SparkSession, state_root: str) -> DataFrame | None:
-    store = VersionedFolder(spark, f"{state_root}/rejects")
-    paths = [store.path_of(v) for v in store.versions()]
-    return spark.read.parquet(*paths) if paths else None
+def rejected_commands(spark: SparkSession, state_root: str) -> DataFrame:
+    """Every rejected command written so far (the sink's committed files)."""
+    return spark.read.parquet(f"{state_root}/rejects")

@@ -4,6 +4,7 @@ import os
 import tempfile
 import time
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
@@ -17,7 +18,7 @@ from shopledger.plans.sql import reference_sql
 from shopledger.schemas import CODES, SALES_LINES, TAX_LINES
 from shopledger.sources.tables import read_table
 from shopledger.streaming.reports import current_report, maintain_grouped_report
-from shopledger.streaming.vat_status import _batch_function, current_snapshot, maintain_vat_status
+from shopledger.streaming.vat_status import apply_batch, current_snapshot, maintain_vat_status, rejected_commands
 
 from .compare import assert_same_rows, duck_rows, spark_rows
 from .conftest import data_root, duck_for
@@ -120,19 +121,78 @@ def test_vat_status_stream_equals_batch_whatever_the_split(spark, scratch):
 
 
 def test_vat_status_late_older_request_does_not_override(spark, scratch):
+    from shopledger.schemas import VAT_STATUS
+
     from .ledger_rows import REQUEST_ROWS, STATUS_ROWS, ts
-    from shopledger.schemas import VAT_REQUESTS, VAT_STATUS
 
     base = spark.createDataFrame(STATUS_ROWS, VAT_STATUS)
-    newer = spark.createDataFrame([REQUEST_ROWS[1]], VAT_REQUESTS)  # 10:00, ticks T3
-    older = spark.createDataFrame(
-        [(0, ts("2024-03-16 08:00:00"), "Minh Long", [{"chung_tu": "T3", "checked": False}])], VAT_REQUESTS
+    arrow_schema = pa.schema(
+        [
+            ("request_id", pa.int64()),
+            ("requested_at", pa.timestamp("us")),
+            ("khachhang", pa.string()),
+            ("data", pa.list_(pa.struct([("chung_tu", pa.string()), ("checked", pa.bool_())]))),
+        ]
     )
-    run = _batch_function(spark, base, f"{scratch}/state")
-    run(newer, 0)
-    run(older, 1)
-    run(older, 1)  # a replayed batch finds its complete versions and writes nothing
+    rid, at, who, items = REQUEST_ROWS[1]  # 10:00, ticks T3
+    newer = [{"request_id": rid, "requested_at": at, "khachhang": who, "data": items}]
+    older = [
+        {
+            "request_id": 0,
+            "requested_at": ts("2024-03-16 08:00:00"),
+            "khachhang": "Minh Long",
+            "data": [{"chung_tu": "T3", "checked": False}, {"chung_tu": None, "checked": None}],
+        }
+    ]
+    os.makedirs(f"{scratch}/in")
+    for i, batch in enumerate((newer, older)):
+        pq.write_table(pa.Table.from_pylist(batch, schema=arrow_schema), f"{scratch}/in/part-{i}.parquet")
+        stamp = time.time() - 100 + i
+        os.utime(f"{scratch}/in/part-{i}.parquet", (stamp, stamp))
+    q = maintain_vat_status(spark, f"{scratch}/in", base, f"{scratch}/state", f"{scratch}/ckpt", max_files_per_trigger=1)
+    q.awaitTermination()
     snap = {(r.customer, r.doc_no): r.status for r in current_snapshot(spark, f"{scratch}/state").collect()}
     assert snap[("Minh Long", "T3")] == "đã xuất"
-    versions = os.listdir(f"{scratch}/state/status")
-    assert len([v for v in versions if v.startswith("v=")]) == 2
+    assert len([v for v in os.listdir(f"{scratch}/state/status") if v.startswith("v=")]) == 2
+    assert [(r.request_id, r.reason) for r in rejected_commands(spark, f"{scratch}/state").collect()] == [
+        (0, "null_doc_no")
+    ]
+
+
+def test_replayed_batch_writes_nothing_again(spark, scratch):
+    from shopledger.schemas import VAT_STATUS
+
+    from .ledger_rows import STATUS_ROWS, ts
+
+    base = spark.createDataFrame(STATUS_ROWS, VAT_STATUS)
+    touched = spark.createDataFrame(
+        [("Minh Long", "B1", (ts("2024-03-16 09:00:00"), 1, 0, False))],
+        "customer string, doc_no string, _w struct<requested_at: timestamp_ntz, request_id: bigint, pos: int, checked: boolean>",
+    )
+    run = apply_batch(spark, base, f"{scratch}/state")
+    run(touched, 0)
+    run(touched, 0)
+    versions = [v for v in os.listdir(f"{scratch}/state/status") if v.startswith("v=")]
+    assert len(versions) == 1
+    snap = {(r.customer, r.doc_no): (r.clerk, r.status) for r in current_snapshot(spark, f"{scratch}/state").collect()}
+    assert snap[("Minh Long", "B1")] == ("nv01", "đã hủy VAT")
+
+
+def test_vat_status_stream_restarts_without_loss_or_double_apply(spark, scratch):
+    base_dir = os.path.join(data_root(), "sf0.01")
+    src_table = os.path.join(base_dir, "vat_requests.parquet")
+    base = read_table(spark, base_dir, "vat_status")
+    requests = read_table(spark, base_dir, "vat_requests")
+    want = ST.apply_vat_status(base, ST.latest_commands(ST.explode_requests(requests)))
+    os.makedirs(f"{scratch}/in")
+    split_table(src_table, 6, f"{scratch}/in", 0, 2)
+    maintain_vat_status(spark, f"{scratch}/in", base, f"{scratch}/state", f"{scratch}/ckpt").awaitTermination()
+    split_table(src_table, 6, f"{scratch}/in", 2, 6)
+    maintain_vat_status(
+        spark, f"{scratch}/in", base, f"{scratch}/state", f"{scratch}/ckpt", max_files_per_trigger=2
+    ).awaitTermination()
+    assert_same_rows(spark_rows(current_snapshot(spark, f"{scratch}/state")), spark_rows(want))
+    rejects = rejected_commands(spark, f"{scratch}/state")
+    assert_same_rows(spark_rows(rejects.select("request_id", "pos", "reason")), spark_rows(
+        ST.command_rejects(ST.explode_requests(requests)).select("request_id", "pos", "reason")
+    ))
