@@ -71,7 +71,7 @@ class VersionedFolder:
         writer.parquet(path)
         return path
 
-    def read_upto(self, version: int, after: int = -1) -> DataFrame | None:
+    def read_upto(self, version: int, after: int = -1, schema: T.StructType | None = None) -> DataFrame | None:
         """All complete versions in (``after``, ``version``] as one table (one attempt per version).
 
         The version folders are read as partitions of the store (column ``v``),
@@ -81,7 +81,10 @@ class VersionedFolder:
         names = [complete[v].rsplit("/", 1)[-1][2:] for v in sorted(complete) if after < v <= version]
         if not names:
             return None
-        df = self.spark.read.option("basePath", self.root).parquet(f"{self.root}/v=*")
+        reader = self.spark.read.option("basePath", self.root)
+        if schema is not None:
+            reader = reader.schema(T.StructType([*schema.fields, T.StructField("v", T.StringType())]))
+        df = reader.parquet(f"{self.root}/v=*")
         return df.where(F.col("v").isin(names)).drop("v")
 
     def read(self, schema: T.StructType, version: int | None = None) -> DataFrame | None:

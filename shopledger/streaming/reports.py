@@ -52,13 +52,13 @@ def _batch_function(
     report_store = VersionedFolder(spark, f"{state_root}/report")
     group = [period, *keys]
 
-    def history_upto(batch_id: int) -> DataFrame:
+    def history_upto(batch_id: int, schema: T.StructType) -> DataFrame:
         base = compacted_store.latest(before=batch_id + 1)
         after = base[0] if base is not None else -1
-        recent = partials_store.read_upto(batch_id, after=after)
+        recent = partials_store.read_upto(batch_id, after=after, schema=schema)
         if base is None:
             return recent
-        old = spark.read.parquet(base[1])
+        old = spark.read.schema(schema).parquet(base[1])
         return old if recent is None else old.unionByName(recent)
 
     def run(batch: DataFrame, batch_id: int) -> None:
@@ -67,11 +67,11 @@ def _batch_function(
         fresh = doc_partials(batch.withColumn(period, period_expr()), group, sale_codes, return_codes)
         fresh = fresh.withColumn("_part", F.trunc(F.col(period), "MM"))
         partials_store.write(fresh.repartition("_part"), batch_id, partition_by=["_part"])
-        this_batch = spark.read.parquet(partials_store.path_of(batch_id))
+        this_batch = spark.read.schema(fresh.schema).parquet(partials_store.path_of(batch_id))
         touched = this_batch.select(period, "_part").distinct()
         # Distinct periods of one batch: bounded by the calendar, so the
         # broadcast is small; it also prunes the month folders read.
-        history = history_upto(batch_id)
+        history = history_upto(batch_id, fresh.schema)
         hot = F.broadcast(touched.select(F.col(period).alias("_t"), F.col("_part").alias("_tp")))
         # Null-safe: lines without a time form a NULL period of their own.
         relevant = history.join(
@@ -86,7 +86,9 @@ def _batch_function(
             recomputed = kept.unionByName(recomputed)
         report_store.write(recomputed, batch_id)
         if compact_every and batch_id > 0 and batch_id % compact_every == 0:
-            merged = roll_up_docs(history_upto(batch_id), ["_part", *group])
+            merged = roll_up_docs(history_upto(batch_id, fresh.schema), ["_part", *group])
+            # Sums widen decimal types; keep the partials' own types.
+            merged = merged.select(*[F.col(f.name).cast(f.dataType) for f in fresh.schema.fields])
             compacted_store.write(merged.repartition("_part"), batch_id, partition_by=["_part"])
 
     return run

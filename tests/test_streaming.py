@@ -196,3 +196,18 @@ def test_vat_status_stream_restarts_without_loss_or_double_apply(spark, scratch)
     assert_same_rows(spark_rows(rejects.select("request_id", "pos", "reason")), spark_rows(
         ST.command_rejects(ST.explode_requests(requests)).select("request_id", "pos", "reason")
     ))
+
+
+def test_daily_report_stream_tolerates_empty_files(spark, scratch):
+    src_table = os.path.join(data_root(), "sf0.001", "sales_lines.parquet")
+    src = os.path.join(scratch, "in")
+    os.makedirs(src)
+    empty = pq.read_table(src_table).slice(0, 0)
+    pq.write_table(empty, os.path.join(src, "part-0000-empty.parquet"))
+    stamp = time.time() - 2000
+    os.utime(os.path.join(src, "part-0000-empty.parquet"), (stamp, stamp))
+    split_table(src_table, 3, src)
+    run_sales_stream(spark, src, f"{scratch}/state", f"{scratch}/ckpt")
+    got = current_report(spark, f"{scratch}/state", DAILY_SCHEMA)
+    want = DAILY(spark.read.schema(SALES_LINES).parquet(src_table), "day")
+    assert_same_rows(spark_rows(got), spark_rows(want))
