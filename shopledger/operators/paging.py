@@ -22,6 +22,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from shopledger.sources.tables import ensure_checkpoint_dir
+
 _LOCAL_BITS = 33  # monotonically_increasing_id keeps the row index in the low 33 bits
 
 
@@ -87,6 +89,7 @@ def number_rows(
     different bounds). Rows that tie on every order column may take their
     numbers in either order. ``total_as`` also adds n, the number of rows.
     """
+    ensure_checkpoint_dir(df.sparkSession)
     ranged = (
         df.repartitionByRange(*order)
         .sortWithinPartitions(*order)

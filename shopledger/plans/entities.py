@@ -17,6 +17,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shopledger.sources.tables import ensure_checkpoint_dir
+
 MAX_ROUNDS = 200
 
 
@@ -38,6 +40,7 @@ def _propagate(edges: DataFrame, labels: DataFrame) -> DataFrame:
 
 
 def customer_entity_groups(tax: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
+    ensure_checkpoint_dir(tax.sparkSession)
     edges = (
         tax.where(F.col("customer").isNotNull() & F.col("tax_id").isNotNull())
         .select("customer", "tax_id")

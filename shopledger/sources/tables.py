@@ -48,6 +48,23 @@ def work_root(spark: SparkSession, name: str) -> str:
     return f"{base.rstrip('/')}/shopledger/{name}/{uuid.uuid4().hex}"
 
 
+def ensure_checkpoint_dir(spark: SparkSession) -> str:
+    """The folder ``checkpoint()`` writes to: the session's ``spark.checkpoint.dir``.
+
+    Raises when none is configured; a job never picks a machine-local folder.
+    """
+    current = spark.sparkContext.getCheckpointDir()
+    if current:
+        return current
+    base = spark.conf.get("spark.checkpoint.dir", None)
+    if not base:
+        raise RuntimeError(
+            "set spark.checkpoint.dir to a shared folder (HDFS, S3, ...) before running this job"
+        )
+    spark.sparkContext.setCheckpointDir(base)
+    return base
+
+
 def local_path(path: str) -> str:
     """Strip a ``file:`` scheme for code that must touch the local file system."""
     return path[5:] if path.startswith("file:") else path
