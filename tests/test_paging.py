@@ -60,3 +60,25 @@ def test_rank_within_matches_window_with_a_hot_parent(spark):
     ours = {r.id: r.rn for r in rank_within(df, ["emp"], order, "rn").collect()}
     ref = {r.id: r.rn for r in df.withColumn("rn", F.row_number().over(Window.partitionBy("emp").orderBy(*order))).collect()}
     assert ours == ref
+
+
+def test_page_flags_for_report_sizes_around_page_edges(spark):
+    from shopledger.operators.paging import assign_pages, with_page_flags
+
+    for n in (0, 10, 11, 15, 16, 30):
+        # Ties on the measure straddle the page edges; the key breaks them.
+        df = spark.createDataFrame([(i // 3, f"k{i:02d}") for i in range(n)], "m int, k string")
+        order = [F.col("m").desc(), F.col("k").asc()]
+        numbered = number_rows(df, order, "row_num", total_as="_n")
+        paged = with_page_flags(assign_pages(numbered, 15), 15, total_col="_n").collect()
+        pages = -(-n // 15)
+        assert len(paged) == n
+        for r in paged:
+            assert r.page == (r.row_num - 1) // 15 + 1 and r.page_count == pages
+            assert r.has_prev == (r.page > 1) and r.has_next == (r.page < pages)
+        for p in (None, 0, -1, 1, 2, pages + 1):
+            got = [r.k for r in page_rows(df, order, p, 15).orderBy("row_num").collect()]
+            start = 0 if p is None else (p - 1) * 15
+            want = sorted((r for r in df.collect()), key=lambda r: (-r.m, r.k))
+            expected = [] if p is not None and p < 1 else [r.k for r in want[start : start + 15]]
+            assert got == expected, f"n={n} page={p}"

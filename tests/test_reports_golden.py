@@ -222,3 +222,30 @@ def test_stock_search_collated_sort(t):
     assert out == ["Bút bi", "bút chì", "But xoa", "Giấy B4"]
     # By code points upper case comes first and accented letters last.
     assert [r[0] for r in rows(K.stock_search(t["stock"], "b"))] == ["But xoa", "Bút bi", "Giấy B4", "bút chì"]
+
+
+def test_shared_document_number_and_two_timestamps(spark):
+    from shopledger.schemas import TAX_LINES, VAT_STATUS
+
+    # Made-up lines: D1 is used by two customers; D2 has lines at two times.
+    lines = [
+        (1, "D1", ts("2024-03-10 00:00:00"), "HDBB", "Minh Long", "01", "A", "x", d(1), "c", d(10), d(10)),
+        (2, "D1", ts("2024-03-11 00:00:00"), "HDBB", "Sao Mai", "02", "B", "y", d(1), "c", d(20), d(20)),
+        (3, "D2", ts("2024-03-12 00:00:00"), "HDBB", "Minh Long", "01", "A", "x", d(1), "c", d(30), d(30)),
+        (4, "D2", ts("2024-03-12 08:00:00"), "HDBB", "Minh Long", "01", "A", "y", d(2), "c", d(40), d(80)),
+    ]
+    tax = spark.createDataFrame(lines, TAX_LINES)
+    status = spark.createDataFrame([], VAT_STATUS)
+    # The detail page filters by number only, so both customers' lines show.
+    detail = V.vat_document_lines(tax, "D1").collect()
+    assert [(r.line_no, r.customer) for r in detail] == [(1, "Minh Long"), (2, "Sao Mai")]
+    # A document with two times gives two rows.
+    docs = rows(V.vat_documents(tax, status, "Minh Long", "2024-03-01", "2024-03-31"))
+    assert [(r[1], r[2], r[3]) for r in docs] == [
+        ("D2", ts("2024-03-12 08:00:00"), d(80)),
+        ("D2", ts("2024-03-12 00:00:00"), d(30)),
+        ("D1", ts("2024-03-10 00:00:00"), d(10)),
+    ]
+    summaries = {r.doc_no: (r.customer, r.doc_ts, r.lines, r.total_amount) for r in V.vat_document_summaries(tax).collect()}
+    assert summaries["D1"] == ("Minh Long", ts("2024-03-10 00:00:00"), 2, d(30))
+    assert summaries["D2"] == ("Minh Long", ts("2024-03-12 00:00:00"), 2, d(110))
