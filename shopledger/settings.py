@@ -23,6 +23,8 @@ def recommended_settings(input_bytes: int, cores: int, target_partition_bytes: i
     return {
         "spark.sql.adaptive.enabled": "true",
         "spark.sql.adaptive.coalescePartitions.enabled": "true",
+        # Coalesce small shuffles by size, not to one partition per core.
+        "spark.sql.adaptive.coalescePartitions.parallelismFirst": "false",
         "spark.sql.adaptive.skewJoin.enabled": "true",
         "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "5",
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(128 << 20),
