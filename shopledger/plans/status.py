@@ -126,8 +126,12 @@ def build_requests(tax: DataFrame, status: DataFrame, date_from, date_to, codes:
     first, then document number), as the document screen lists them.
     """
     docs = vat_documents_all_customers(tax, status, date_from, date_to).where(F.col("customer").isNotNull())
+    # Microseconds since 1970-01-01 of the zone-less time, negated so that an
+    # ascending sort lists the newest document first; no session time zone
+    # takes part.
+    micros = F.expr("timestampdiff(MICROSECOND, TIMESTAMP_NTZ'1970-01-01 00:00:00', doc_ts)")
     item = F.struct(
-        (-F.unix_micros(F.col("doc_ts").cast("timestamp"))).alias("_k"),
+        (-micros).alias("_k"),
         F.col("doc_no").alias("chung_tu"),
         is_issued("status").alias("checked"),
     )

@@ -249,3 +249,14 @@ def test_shared_document_number_and_two_timestamps(spark):
     summaries = {r.doc_no: (r.customer, r.doc_ts, r.lines, r.total_amount) for r in V.vat_document_summaries(tax).collect()}
     assert summaries["D1"] == ("Minh Long", ts("2024-03-10 00:00:00"), 2, d(30))
     assert summaries["D2"] == ("Minh Long", ts("2024-03-12 00:00:00"), 2, d(110))
+
+
+def test_build_requests_order_does_not_depend_on_the_session_time_zone(spark, t):
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+        out = ST.build_requests(t["tax_lines"], t["vat_status"], "2024-03-01", "2024-03-15").collect()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    by = {r.khachhang: [i.chung_tu for i in r.data] for r in out}
+    assert by["Minh Long"] == ["B1", "L2", "T3"]
