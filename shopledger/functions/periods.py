@@ -23,7 +23,13 @@ def _as_date(value: str | dt.date | dt.datetime) -> dt.date:
 
 
 def _midnight(day: dt.date) -> Column:
-    return F.lit(dt.datetime(day.year, day.month, day.day))
+    """Midnight of ``day`` as a zone-less timestamp literal.
+
+    Built from text so that no session or machine time zone takes part: a
+    Python ``datetime`` literal would be an instant, and comparing it with the
+    zone-less ``doc_ts`` would shift the bound by the session's offset.
+    """
+    return F.lit(f"{day.isoformat()} 00:00:00").cast("timestamp_ntz")
 
 
 def add_months(day: dt.date, months: int) -> dt.date:

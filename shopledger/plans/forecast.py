@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shopledger.functions.codes import signed_amount
+from shopledger.functions.periods import _midnight
 from shopledger.schemas import CODES, LedgerCodes
 
 
@@ -49,8 +50,7 @@ def daily_net_sales_forecast(
     start = end - dt.timedelta(days=7 * weeks - 1)
     spark = sales.sparkSession
     window = sales.where(
-        (F.col("doc_ts") >= F.lit(dt.datetime(start.year, start.month, start.day)))
-        & (F.col("doc_ts") < F.lit(dt.datetime(end.year, end.month, end.day)) + F.expr("INTERVAL 1 DAY"))
+        (F.col("doc_ts") >= _midnight(start)) & (F.col("doc_ts") < _midnight(end + dt.timedelta(days=1)))
     )
     daily = window.groupBy("employee", F.to_date("doc_ts").alias("day")).agg(
         F.coalesce(F.sum(signed_amount("amount", codes.sale, codes.ret)), F.lit(0)).cast("double").alias("net")
@@ -101,8 +101,7 @@ def forecast_backtest(
     )
     first = cut - dt.timedelta(days=6)
     window = sales.where(
-        (F.col("doc_ts") >= F.lit(dt.datetime(first.year, first.month, first.day)))
-        & (F.col("doc_ts") < F.lit(dt.datetime(end.year, end.month, end.day)) + F.expr("INTERVAL 1 DAY"))
+        (F.col("doc_ts") >= _midnight(first)) & (F.col("doc_ts") < _midnight(end + dt.timedelta(days=1)))
     )
     actual = window.groupBy("employee", F.to_date("doc_ts").alias("day")).agg(
         F.coalesce(F.sum(signed_amount("amount", codes.sale, codes.ret)), F.lit(0)).cast("double").alias("actual")

@@ -260,3 +260,15 @@ def test_build_requests_order_does_not_depend_on_the_session_time_zone(spark, t)
         spark.conf.set("spark.sql.session.timeZone", before)
     by = {r.khachhang: [i.chung_tu for i in r.data] for r in out}
     assert by["Minh Long"] == ["B1", "L2", "T3"]
+
+
+def test_periods_do_not_depend_on_the_session_time_zone(spark, t):
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "Asia/Ho_Chi_Minh")
+        day = rows(S.sales_by_employee(t["sales_lines"], "day", AS_OF))
+        vat = rows(V.vat_customer_summary(t["tax_lines"], "2024-03-01", "2024-03-15"))
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert day[0] == ("An", 2, 1, d(88000)) and len(day) == 4
+    assert vat[0] == ("Minh Long", "0000000001", "Cty Minh Long", 1, 1, d(78000)) and len(vat) == 4
