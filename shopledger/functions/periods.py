@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -95,3 +95,45 @@ def month_start(col: str | Column) -> Column:
     """First day of the calendar month of a timestamp, as a date."""
     c = F.col(col) if isinstance(col, str) else col
     return F.trunc(F.to_date(c), "MM")
+
+
+def _month_bounds(df: DataFrame, start: dt.date | None, end_exclusive: dt.date | None) -> Column | None:
+    """A filter on the ``doc_month`` partition column matching a time range, if the table has it."""
+    if "doc_month" not in df.columns:
+        return None
+    month = F.col("doc_month")
+    cond = None
+    if start is not None:
+        cond = month >= F.lit(start.replace(day=1))
+    if end_exclusive is not None:
+        last = end_exclusive - dt.timedelta(days=1)
+        upper = month <= F.lit(last.replace(day=1))
+        cond = upper if cond is None else cond & upper
+    return cond
+
+
+def restrict_to_period(df: DataFrame, period: str, as_of, col: str = "doc_ts") -> DataFrame:
+    """Rows of ``df`` whose ``col`` lies in the named period.
+
+    On a month-partitioned table (:mod:`shopledger.sources.layout`) the matching
+    ``doc_month`` folders are selected too, so the others are never listed or read.
+    """
+    start, end = period_bounds(period, as_of)
+    out = df.where(in_period(col, period, as_of))
+    month_cond = _month_bounds(df, start, end)
+    return out if month_cond is None else out.where(month_cond)
+
+
+def restrict_to_range(df: DataFrame, date_from, date_to, whole_last_day: bool = False, col: str = "doc_ts") -> DataFrame:
+    """Rows of ``df`` whose ``col`` lies in the inclusive date range, pruning month folders when present."""
+    lo, hi = _as_date(date_from), _as_date(date_to)
+    out = df.where(in_date_range(col, lo, hi, whole_last_day))
+    month_cond = _month_bounds(df, lo, hi + dt.timedelta(days=1))
+    return out if month_cond is None else out.where(month_cond)
+
+
+def restrict_to_days(df: DataFrame, first: dt.date, last: dt.date, col: str = "doc_ts") -> DataFrame:
+    """Rows of ``df`` whose ``col`` falls on the days ``first`` to ``last``."""
+    out = df.where((F.col(col) >= _midnight(first)) & (F.col(col) < _midnight(last + dt.timedelta(days=1))))
+    month_cond = _month_bounds(df, first, last + dt.timedelta(days=1))
+    return out if month_cond is None else out.where(month_cond)

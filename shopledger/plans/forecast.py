@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shopledger.functions.codes import signed_amount
-from shopledger.functions.periods import _midnight
+from shopledger.functions.periods import restrict_to_days
 from shopledger.schemas import CODES, LedgerCodes
 
 
@@ -49,9 +49,7 @@ def daily_net_sales_forecast(
         end = dt.date.fromisoformat(end[:10])
     start = end - dt.timedelta(days=7 * weeks - 1)
     spark = sales.sparkSession
-    window = sales.where(
-        (F.col("doc_ts") >= _midnight(start)) & (F.col("doc_ts") < _midnight(end + dt.timedelta(days=1)))
-    )
+    window = restrict_to_days(sales, start, end)
     daily = window.groupBy("employee", F.to_date("doc_ts").alias("day")).agg(
         F.coalesce(F.sum(signed_amount("amount", codes.sale, codes.ret)), F.lit(0)).cast("double").alias("net")
     )
@@ -100,9 +98,7 @@ def forecast_backtest(
         "employee", F.col("forecast_date").alias("day"), "forecast_net_amount"
     )
     first = cut - dt.timedelta(days=6)
-    window = sales.where(
-        (F.col("doc_ts") >= _midnight(first)) & (F.col("doc_ts") < _midnight(end + dt.timedelta(days=1)))
-    )
+    window = restrict_to_days(sales, first, end)
     actual = window.groupBy("employee", F.to_date("doc_ts").alias("day")).agg(
         F.coalesce(F.sum(signed_amount("amount", codes.sale, codes.ret)), F.lit(0)).cast("double").alias("actual")
     )

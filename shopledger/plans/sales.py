@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from shopledger.functions.codes import is_return, is_sale, signed_amount
 from shopledger.functions.display import blank_if_zero, format_number_vi
-from shopledger.functions.periods import in_period, month_start
+from shopledger.functions.periods import month_start, restrict_to_period
 from shopledger.operators.measures import doc_partials, finish_measures, sales_measures
 from shopledger.operators.paging import (
     assign_pages,
@@ -52,7 +52,7 @@ def sales_by_employee(
     lines included) or ``month`` (the calendar month of ``as_of``). Ordered by
     net amount descending (NULL last), then employee.
     """
-    lines = sales.where(in_period("doc_ts", period, _today(as_of)))
+    lines = restrict_to_period(sales, period, _today(as_of))
     report = sales_measures(lines, ["employee"], codes.sale, codes.ret)
     return report.select("employee", *REPORT_COLUMNS).orderBy(*net_order(["employee"]))
 
@@ -121,7 +121,7 @@ def sales_by_customer(
 
     The employee name is compared as a bound value, never pasted into SQL text.
     """
-    lines = sales.where((F.col("employee") == F.lit(employee)) & in_period("doc_ts", period, _today(as_of)))
+    lines = restrict_to_period(sales, period, _today(as_of)).where(F.col("employee") == F.lit(employee))
     report = sales_measures(lines, ["customer"], codes.sale, codes.ret).select("customer", *REPORT_COLUMNS)
     return page_rows(report, net_order(["customer"]), page, page_size)
 
@@ -141,10 +141,8 @@ def sales_by_product(
     Quantities sold and returned are not negated; the mean price is unweighted
     over every line of the product, returns and other types included.
     """
-    lines = sales.where(
-        (F.col("employee") == F.lit(employee))
-        & (F.col("customer") == F.lit(customer))
-        & in_period("doc_ts", period, _today(as_of))
+    lines = restrict_to_period(sales, period, _today(as_of)).where(
+        (F.col("employee") == F.lit(employee)) & (F.col("customer") == F.lit(customer))
     )
     report = sales_measures(lines, ["product"], codes.sale, codes.ret, quantities=True, prices=True)
     report = report.select("product", "qty_sold", "qty_returned", "avg_unit_price", "net_amount")
@@ -160,7 +158,7 @@ def sales_customer_pages(
     codes: LedgerCodes = CODES,
 ) -> DataFrame:
     """Every page of one employee's customer report, numbered, with page count and flags."""
-    lines = sales.where((F.col("employee") == F.lit(employee)) & in_period("doc_ts", period, _today(as_of)))
+    lines = restrict_to_period(sales, period, _today(as_of)).where(F.col("employee") == F.lit(employee))
     report = sales_measures(lines, ["customer"], codes.sale, codes.ret).select("customer", *REPORT_COLUMNS)
     numbered = number_rows(report, net_order(["customer"]), "row_num", total_as="_n")
     paged = with_page_flags(assign_pages(numbered, page_size), page_size, total_col="_n")
@@ -173,7 +171,7 @@ def sales_ranked_customers(
     sales: DataFrame, period: str = "month", as_of=None, page_size: int = 15, codes: LedgerCodes = CODES
 ) -> DataFrame:
     """The customer report of every employee at once, ranked within each employee and paged."""
-    lines = sales.where(in_period("doc_ts", period, _today(as_of)))
+    lines = restrict_to_period(sales, period, _today(as_of))
     report = sales_measures(lines, ["employee", "customer"], codes.sale, codes.ret)
     ranked = rank_within(report, ["employee"], net_order(["customer"]))
     return assign_pages(ranked, page_size).select(
@@ -185,7 +183,7 @@ def sales_ranked_products(
     sales: DataFrame, period: str = "month", as_of=None, page_size: int = 15, codes: LedgerCodes = CODES
 ) -> DataFrame:
     """The product report of every (employee, customer) pair at once, ranked and paged."""
-    lines = sales.where(in_period("doc_ts", period, _today(as_of)))
+    lines = restrict_to_period(sales, period, _today(as_of))
     report = sales_measures(
         lines, ["employee", "customer", "product"], codes.sale, codes.ret, quantities=True, prices=True
     )
@@ -225,7 +223,7 @@ def sales_hierarchy(sales: DataFrame, period: str = "month", as_of=None, codes:
     level (the document stays in every set, so counts stay distinct), and a
     final aggregate turns them into the measures of each level.
     """
-    lines = sales.where(in_period("doc_ts", period, _today(as_of)))
+    lines = restrict_to_period(sales, period, _today(as_of))
     keys = ["employee", "customer", "product"]
     p3 = doc_partials(lines, keys, codes.sale, codes.ret, quantities=True, prices=True)
     sets = [keys + ["doc_no"], keys[:2] + ["doc_no"], keys[:1] + ["doc_no"], ["doc_no"]]

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from shopledger.functions.codes import is_return, is_sale
 from shopledger.functions.display import format_number_vi, stock_state, text_or_blank
-from shopledger.functions.periods import _as_date, _midnight
+from shopledger.functions.periods import _as_date, restrict_to_days
 from shopledger.functions.text import contains_keyword, contains_keyword_classes, nfc
 from shopledger.operators.paging import assign_pages, number_rows, page_rows, with_page_flags
 from shopledger.schemas import CODES, LedgerCodes, MONEY_SUM
@@ -124,11 +124,9 @@ def stock_with_recent_sales(
     stock: DataFrame, sales: DataFrame, as_of, days: int = 30, codes: LedgerCodes = CODES
 ) -> DataFrame:
     """Each stock row with its product's quantity sold and returned in the ``days`` days ending on ``as_of``."""
-    end = _as_date(as_of) + dt.timedelta(days=1)
-    start = end - dt.timedelta(days=days)
-    recent = sales.where(
-        (F.col("doc_ts") >= _midnight(start)) & (F.col("doc_ts") < _midnight(end)) & F.col("product").isNotNull()
-    )
+    last = _as_date(as_of)
+    first = last - dt.timedelta(days=days - 1)
+    recent = restrict_to_days(sales, first, last).where(F.col("product").isNotNull())
     per_product = recent.groupBy("product").agg(
         F.sum(F.when(is_sale(codes.sale), F.col("quantity"))).alias("_sold"),
         F.sum(F.when(is_return(codes.ret), F.col("quantity"))).alias("_ret"),

@@ -26,7 +26,7 @@ from shopledger.functions.display import (
     is_issued,
     text_or_blank,
 )
-from shopledger.functions.periods import default_date_range, in_date_range, month_start
+from shopledger.functions.periods import default_date_range, month_start, restrict_to_range
 from shopledger.operators.latest import latest_by
 from shopledger.operators.measures import sales_measures
 from shopledger.operators.paging import (
@@ -56,7 +56,7 @@ def vat_customer_summary(
 ) -> DataFrame:
     """Per (customer, tax_id, invoice_name): wholesale and return documents and
     net amount in the range, largest first."""
-    lines = tax.where(in_date_range("doc_ts", date_from, date_to, whole_last_day))
+    lines = restrict_to_range(tax, date_from, date_to, whole_last_day)
     report = sales_measures(lines, SUMMARY_KEYS, codes.vat_sale, codes.ret)
     return report.select(*SUMMARY_KEYS, "sale_docs", "return_docs", "net_amount").orderBy(*net_order(SUMMARY_KEYS))
 
@@ -87,7 +87,7 @@ def vat_documents(tax: DataFrame, status: DataFrame, customer: str, date_from, d
     A document whose lines carry two times gives two rows; the amount is the
     plain sum of its lines, returns and retail added as stored.
     """
-    lines = tax.where((F.col("customer") == F.lit(customer)) & in_date_range("doc_ts", date_from, date_to))
+    lines = restrict_to_range(tax, date_from, date_to).where(F.col("customer") == F.lit(customer))
     docs = with_vat_status(_document_totals(lines), status.where(F.col("customer") == F.lit(customer)))
     return docs.select("customer", "doc_no", "doc_ts", "amount", "status", "updated_at").orderBy(
         F.col("doc_ts").desc(), F.col("doc_no").asc_nulls_first()
@@ -104,7 +104,7 @@ def vat_documents_default_range(
 
 def vat_documents_all_customers(tax: DataFrame, status: DataFrame, date_from, date_to) -> DataFrame:
     """Every customer's document totals with current status (NULL customers included)."""
-    lines = tax.where(in_date_range("doc_ts", date_from, date_to))
+    lines = restrict_to_range(tax, date_from, date_to)
     return with_vat_status(_document_totals(lines), status).select(
         "customer", "doc_no", "doc_ts", "amount", "status", "updated_at"
     )
