@@ -1,7 +1,8 @@
 """Run one report job and write its result.
 
-    spark-submit -m shopledger <job> <tables_dir> <output_dir> [--format parquet|json]
+    python -m shopledger <job> <tables_dir> <output_dir> [--format parquet|json]
     python -m shopledger --list
+    spark-submit --py-files shopledger.zip shopledger/__main__.py <job> <tables_dir> <output_dir>
 
 The output folder must not exist yet; it is complete once Spark's ``_SUCCESS``
 marker is written.
