@@ -65,11 +65,6 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     return base
 
 
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme for code that must touch the local file system."""
-    return path[5:] if path.startswith("file:") else path
-
-
 def path_exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
