@@ -23,11 +23,15 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.schema(TABLES[name]).parquet(table_path(tables_dir, name))
 
 
+# Request times in JSON lines: ISO date and time, fraction digits optional.
+REQUEST_TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]"
+
+
 def read_vat_requests(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
     """Read VAT save requests with the fixed nested schema, from Parquet or JSON lines."""
     reader = spark.read.schema(VAT_REQUESTS)
     if fmt == "json":
-        return reader.option("timestampNTZFormat", "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]").json(path)
+        return reader.option("timestampNTZFormat", REQUEST_TIME_FORMAT).json(path)
     return reader.parquet(path)
 
 

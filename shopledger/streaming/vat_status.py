@@ -32,6 +32,7 @@ from shopledger.functions.codes import status_label
 from shopledger.plans.status import apply_vat_status, command_rejects, explode_requests
 from shopledger.schemas import VAT_REQUESTS, VAT_STATUS
 from shopledger.sources.snapshots import VersionedFolder
+from shopledger.sources.tables import REQUEST_TIME_FORMAT
 
 
 @dataclass
@@ -101,6 +102,8 @@ def maintain_vat_status(
             reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
         if file_glob:
             reader = reader.option("pathGlobFilter", file_glob)
+        if fmt == "json":
+            reader = reader.option("timestampNTZFormat", REQUEST_TIME_FORMAT)
         return reader.format(fmt).load(requests_path)
 
     def trigger(writer):

@@ -211,3 +211,24 @@ def test_daily_report_stream_tolerates_empty_files(spark, scratch):
     got = current_report(spark, f"{scratch}/state", DAILY_SCHEMA)
     want = DAILY(spark.read.schema(SALES_LINES).parquet(src_table), "day")
     assert_same_rows(spark_rows(got), spark_rows(want))
+
+
+def test_vat_status_stream_reads_json_lines(spark, scratch):
+    import json
+
+    from shopledger.schemas import VAT_STATUS
+
+    from .ledger_rows import REQUEST_ROWS, STATUS_ROWS
+
+    base = spark.createDataFrame(STATUS_ROWS, VAT_STATUS)
+    os.makedirs(f"{scratch}/in")
+    with open(f"{scratch}/in/requests.jsonl", "w", encoding="utf-8") as out:
+        for rid, at, who, items in REQUEST_ROWS:
+            row = {"request_id": rid, "requested_at": at.isoformat(), "khachhang": who, "data": items}
+            out.write(json.dumps(row, ensure_ascii=False) + "\n")
+    q = maintain_vat_status(spark, f"{scratch}/in", base, f"{scratch}/state", f"{scratch}/ckpt", fmt="json")
+    q.awaitTermination()
+    requests = spark.createDataFrame(REQUEST_ROWS, "request_id bigint, requested_at timestamp_ntz, khachhang string, "
+                                     "data array<struct<chung_tu: string, checked: boolean>>")
+    want = ST.apply_vat_status(base, ST.latest_commands(ST.explode_requests(requests)))
+    assert_same_rows(spark_rows(current_snapshot(spark, f"{scratch}/state")), spark_rows(want))
