@@ -20,12 +20,16 @@ from shopledger.functions.periods import (
     in_date_range,
     in_period,
     month_start,
+    restrict_to_days,
+    restrict_to_period,
+    restrict_to_range,
 )
-from shopledger.functions.text import contains_keyword, like_escape, nfc
+from shopledger.functions.text import contains_keyword, contains_keyword_classes, like_escape, like_to_regex, nfc
 
 __all__ = [
     "blank_if_zero",
     "contains_keyword",
+    "contains_keyword_classes",
     "default_date_range",
     "display_name",
     "format_date",
@@ -36,8 +40,12 @@ __all__ = [
     "is_return",
     "is_sale",
     "like_escape",
+    "like_to_regex",
     "month_start",
     "nfc",
+    "restrict_to_days",
+    "restrict_to_period",
+    "restrict_to_range",
     "signed_amount",
     "status_label",
     "stock_state",

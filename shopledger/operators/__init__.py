@@ -1,5 +1,5 @@
-"""Reusable DataFrame operators: measures, paging and ranking, latest row per key,
-connected components."""
+"""Reusable DataFrame operators: document-grain measures, numbering, ranking and
+paging, and the latest row per key."""
 
 from shopledger.operators.latest import latest_by
 from shopledger.operators.measures import doc_partials, finish_measures, roll_up_docs, sales_measures
