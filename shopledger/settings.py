@@ -31,6 +31,9 @@ def recommended_settings(input_bytes: int, cores: int, target_partition_bytes: i
         "spark.sql.autoBroadcastJoinThreshold": str(64 << 20),
         "spark.sql.shuffle.partitions": str(int(partitions)),
         "spark.sql.files.maxPartitionBytes": str(256 << 20),
+        # Checkpoints cut lineage in numbering and entity rounds; let Spark
+        # remove the files once nothing refers to them.
+        "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
         "spark.sql.session.timeZone": "UTC",
         "spark.sql.execution.arrow.pyspark.enabled": "true",
     }
