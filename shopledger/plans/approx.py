@@ -65,12 +65,18 @@ def document_amount_quantiles(tax: DataFrame) -> DataFrame:
 def top_products_approx(sales: DataFrame, share: float = 0.01) -> DataFrame:
     """Products making up at least ``share`` of the non-NULL-product lines, with line counts.
 
-    Counting per product is a hash aggregate whose map-side step leaves at
-    most one row per product per task, so exact counts cost no more than a
-    sketch here and the reported counts carry no error. The line total is one
-    scalar computed first; the threshold is then a plain filter.
+    A frequent-items sketch (``DataFrame.stat.freqItems``, the Karp-Schenker-
+    Papadimitriou algorithm, merged in a tree without a shuffle) returns a
+    superset of the products above 90 % of ``share`` — at most
+    ``1 / (0.9 * share)`` candidates, a proven bound. Only those candidates are
+    then counted exactly, so the reported counts carry no error and no pass
+    shuffles one row per product.
     """
-    lines = sales.where(F.col("product").isNotNull())
+    lines = sales.where(F.col("product").isNotNull()).select("product")
+    support = share * 0.9
+    candidates = lines.stat.freqItems(["product"], support).first()[0] or []
     total = lines.agg(F.count(F.lit(1)).alias("n")).first()["n"]
-    counts = lines.groupBy("product").agg(F.count(F.lit(1)).alias("est_lines"))
+    counts = lines.where(F.col("product").isin(candidates)).groupBy("product").agg(
+        F.count(F.lit(1)).alias("est_lines")
+    )
     return counts.where(F.col("est_lines") >= F.lit(total * share))
