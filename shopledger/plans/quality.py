@@ -46,11 +46,16 @@ def ledger_quality_report(sales: DataFrame, codes: LedgerCodes = CODES) -> DataF
     padded = F.lit(False)
     for c in NAME_COLUMNS:
         padded = padded | F.coalesce(F.col(c).rlike(_EDGE_SPACE), F.lit(False))
+    # Compared in units of 1e-4 as whole numbers: decimal(19,4) times
+    # decimal(19,4) would otherwise be rounded to fit 38 digits.
+    def units(c):
+        return (F.col(c) * F.lit(10000)).cast("decimal(38,0)")
+
     mismatch = (
         F.col("quantity").isNotNull()
         & F.col("unit_price").isNotNull()
         & F.col("amount").isNotNull()
-        & (F.col("amount") != F.col("quantity") * F.col("unit_price"))
+        & ((units("amount") * F.lit(10000)).cast("decimal(38,0)") != (units("quantity") * units("unit_price")))
     )
     # Rows collapse to distinct (row, count) groups first: that single shuffle
     # answers both the repeated-row check and, joined with the per-name NFC

@@ -272,3 +272,16 @@ def test_periods_do_not_depend_on_the_session_time_zone(spark, t):
         spark.conf.set("spark.sql.session.timeZone", before)
     assert day[0] == ("An", 2, 1, d(88000)) and len(day) == 4
     assert vat[0] == ("Minh Long", "0000000001", "Cty Minh Long", 1, 1, d(78000)) and len(vat) == 4
+
+
+def test_amount_mismatch_is_exact_to_the_last_decimal(spark):
+    from shopledger.plans.quality import ledger_quality_report
+    from shopledger.schemas import SALES_LINES
+
+    # Made-up lines: 0.0002 x 0.0002 = 0.00000004 is not the stored 0.
+    lines = [
+        ("D1", ts("2024-01-01 00:00:00"), "HDBB", "An", "K", "P", d("2.5"), d(4000), d(10000)),
+        ("D2", ts("2024-01-01 00:00:00"), "HDBB", "An", "K", "P", d("0.0002"), d("0.0002"), d(0)),
+    ]
+    report = {r.check_name: r.failing_rows for r in ledger_quality_report(spark.createDataFrame(lines, SALES_LINES)).collect()}
+    assert report["amount_mismatch"] == 1
