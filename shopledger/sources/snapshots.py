@@ -15,7 +15,6 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shopledger.sources.tables import list_dirs, path_exists
@@ -25,9 +24,11 @@ class VersionedFolder:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        # A complete version stays complete, so its marker is checked once.
+        self._known: dict[int, str] = {}
 
     def _complete(self) -> dict[int, str]:
-        found: dict[int, str] = {}
+        found: dict[int, str] = dict(self._known)
         for name in list_dirs(self.spark, self.root):
             if not name.startswith("v="):
                 continue
@@ -38,7 +39,8 @@ class VersionedFolder:
             version = int(version_text)
             if version not in found and path_exists(self.spark, f"{path}/_SUCCESS"):
                 found[version] = path
-        return found
+        self._known = found
+        return dict(found)
 
     def versions(self) -> list[int]:
         return sorted(self._complete())
@@ -78,14 +80,14 @@ class VersionedFolder:
         so sub-folders inside each version are discovered as partitions too.
         """
         complete = self._complete()
-        names = [complete[v].rsplit("/", 1)[-1][2:] for v in sorted(complete) if after < v <= version]
-        if not names:
+        paths = [complete[v] for v in sorted(complete) if after < v <= version]
+        if not paths:
             return None
+        # Only the selected version folders are listed and read.
         reader = self.spark.read.option("basePath", self.root)
         if schema is not None:
             reader = reader.schema(T.StructType([*schema.fields, T.StructField("v", T.StringType())]))
-        df = reader.parquet(f"{self.root}/v=*")
-        return df.where(F.col("v").isin(names)).drop("v")
+        return reader.parquet(*paths).drop("v")
 
     def read(self, schema: T.StructType, version: int | None = None) -> DataFrame | None:
         if version is None:
