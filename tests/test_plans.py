@@ -54,3 +54,11 @@ def test_whole_report_numbering_reads_one_materialized_range_partitioning(spark,
     # Counts and numbers both come from the checkpointed, range-partitioned rows.
     assert "ExistingRDD" in text
     assert "rangepartitioning" not in text
+
+
+def test_one_customer_documents_push_the_customer_into_both_scans(spark, sf01):
+    tax = read_table(spark, sf01, "tax_lines")
+    status = read_table(spark, sf01, "vat_status")
+    text = explain(V.vat_documents(tax, status, "Khách lẻ", "2023-01-01", "2024-12-31"))
+    pushed = [line for line in text.splitlines() if line.startswith("PushedFilters")]
+    assert len(pushed) == 2 and all("EqualTo(customer,Khách lẻ)" in line for line in pushed)
