@@ -73,30 +73,40 @@ def sales_monthly_by_canonical_employee(sales: DataFrame, codes: LedgerCodes = C
     Names that differ only in spacing, case or accent encoding share one
     canonical form (NFC, trimmed, lower-cased); a document whose lines spell
     its employee differently counts once. ``spellings`` is how many stored
-    spellings the row merges.
+    spellings the row merges. Both the measures and the spelling counts come
+    from one per-(month, canonical name, spelling, document) aggregate, so the
+    lines are read and shuffled once.
     """
     from shopledger.plans.quality import canonical_names
 
     names = canonical_names(sales, "employee")
-    lines = sales.join(names, sales["employee"].eqNullSafe(names["_stored"]), "left").withColumn(
-        "month", month_start("doc_ts")
+    lines = (
+        sales.join(names, sales["employee"].eqNullSafe(names["_stored"]), "left")
+        .withColumn("month", month_start("doc_ts"))
+        .withColumnRenamed("_canonical", "employee_key")
     )
-    keyed = lines.withColumnRenamed("_canonical", "employee_key")
-    report = sales_measures(keyed, ["month", "employee_key"], codes.sale, codes.ret)
-    spellings = (
-        lines.where(F.col("employee").isNotNull())
-        .groupBy("month", F.col("_canonical").alias("employee_key"))
-        .agg(F.count_distinct("employee").alias("spellings"))
+    partials = doc_partials(lines, ["month", "employee_key", "employee"], codes.sale, codes.ret)
+    # One pass, two grouping sets: per document (measures) and per stored
+    # spelling (spelling count), both within (month, canonical name).
+    sets = [["month", "employee_key", "doc_no"], ["month", "employee_key", "employee"]]
+    both = partials.groupingSets(sets, "month", "employee_key", "doc_no", "employee").agg(
+        F.grouping("employee").alias("_per_doc"),
+        F.max("_sale").alias("_sale"),
+        F.max("_ret").alias("_ret"),
+        F.sum("_net").alias("_net"),
     )
-    out = report.join(
-        spellings,
-        report["month"].eqNullSafe(spellings["month"]) & report["employee_key"].eqNullSafe(spellings["employee_key"]),
-        "left",
+    per_doc = F.col("_per_doc") == 1
+    has_doc = per_doc & F.col("doc_no").isNotNull()
+    out = both.groupBy("month", "employee_key").agg(
+        F.count(F.when(~per_doc & F.col("employee").isNotNull(), 1)).alias("spellings"),
+        F.count(F.when(has_doc & F.col("_sale"), 1)).alias("sale_docs"),
+        F.count(F.when(has_doc & F.col("_ret"), 1)).alias("return_docs"),
+        F.sum(F.when(per_doc, F.col("_net"))).cast(MONEY_SUM).alias("net_amount"),
     )
     return out.select(
-        report["month"],
-        report["employee_key"].alias("employee"),
-        F.coalesce(spellings["spellings"], F.lit(0)).cast("bigint").alias("spellings"),
+        "month",
+        F.col("employee_key").alias("employee"),
+        F.col("spellings").cast("bigint"),
         *REPORT_COLUMNS,
     )
 
