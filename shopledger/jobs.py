@@ -27,7 +27,7 @@ from shopledger.schemas import CODES, MONEY_SUM, SALES_LINES, TAX_LINES, VAT_STA
 from shopledger.sources.export import read_json_lines, write_json_lines
 from shopledger.sources.snapshots import VersionedFolder
 from shopledger.sources.status_store import newest_status, next_version, status_store
-from shopledger.sources.tables import read_table, work_root
+from shopledger.sources.tables import read_table, stream_source, work_root
 from shopledger.streaming.reports import current_report, empty_report, maintain_grouped_report
 from shopledger.streaming.vat_status import current_snapshot, maintain_vat_status
 
@@ -457,14 +457,8 @@ def vat_status_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stream the save requests through the status upkeep and return the final snapshot."""
     root = work_root(spark, "vat_status_stream")
     base = newest_status(spark, tables_dir)
-    query = maintain_vat_status(
-        spark,
-        tables_dir,
-        base,
-        f"{root}/state",
-        f"{root}/checkpoint",
-        file_glob="vat_requests.parquet",
-    )
+    source, glob = stream_source(spark, tables_dir, "vat_requests")
+    query = maintain_vat_status(spark, source, base, f"{root}/state", f"{root}/checkpoint", file_glob=glob)
     query.awaitTermination()
     snapshot = current_snapshot(spark, f"{root}/state")
     return snapshot if snapshot is not None else base
@@ -496,9 +490,10 @@ MONTHLY_VAT_REPORT = T.StructType(
 def sales_by_employee_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stream the ledger lines into the daily employee report and return its final version."""
     root = work_root(spark, "sales_by_employee_stream")
+    source, glob = stream_source(spark, tables_dir, "sales_lines")
     query = maintain_grouped_report(
         spark,
-        tables_dir,
+        source,
         SALES_LINES,
         f"{root}/state",
         f"{root}/checkpoint",
@@ -508,7 +503,7 @@ def sales_by_employee_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
         sale_codes=CODES.sale,
         return_codes=CODES.ret,
         report_schema=DAILY_REPORT,
-        file_glob="sales_lines.parquet",
+        file_glob=glob,
     )
     query.awaitTermination()
     report = current_report(spark, f"{root}/state", DAILY_REPORT)
@@ -518,9 +513,10 @@ def sales_by_employee_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
 def vat_customer_summary_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stream the VAT lines into the monthly customer summary and return its final version."""
     root = work_root(spark, "vat_customer_summary_stream")
+    source, glob = stream_source(spark, tables_dir, "tax_lines")
     query = maintain_grouped_report(
         spark,
-        tables_dir,
+        source,
         TAX_LINES,
         f"{root}/state",
         f"{root}/checkpoint",
@@ -530,7 +526,7 @@ def vat_customer_summary_stream(spark: SparkSession, tables_dir: str) -> DataFra
         sale_codes=CODES.vat_sale,
         return_codes=CODES.ret,
         report_schema=MONTHLY_VAT_REPORT,
-        file_glob="tax_lines.parquet",
+        file_glob=glob,
     )
     query.awaitTermination()
     report = current_report(spark, f"{root}/state", MONTHLY_VAT_REPORT)

@@ -76,6 +76,22 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def is_dir(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(p) and fs.getFileStatus(p).isDirectory())
+
+
+def stream_source(spark: SparkSession, tables_dir: str, name: str) -> tuple[str, str | None]:
+    """Where to stream a relation from: its folder of part files, or, for a
+    relation stored as one file, the tables folder filtered to that file name."""
+    path = table_path(tables_dir, name)
+    if is_dir(spark, path):
+        return path, None
+    return tables_dir, f"{name}.parquet"
+
+
 def list_dirs(spark: SparkSession, path: str) -> list[str]:
     """Names of the sub-folders of ``path`` on any Hadoop file system."""
     jvm = spark.sparkContext._jvm
