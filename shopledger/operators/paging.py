@@ -139,7 +139,8 @@ def number_within(
         F.col("_b").alias("_pb"),
         F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_off"),
     )
-    joined = local.join(offsets, local[parent].eqNullSafe(offsets["_p"]) & (local["_b"] == offsets["_pb"]))
+    same = local[parent].eqNullSafe(offsets["_p"]) & local["_b"].eqNullSafe(offsets["_pb"])
+    joined = local.join(offsets, same)
     return joined.withColumn(number_as, (F.col("_local") + F.col("_off")).cast("bigint")).drop(
         "_b", "_local", "_p", "_pb", "_off"
     )

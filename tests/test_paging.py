@@ -82,3 +82,17 @@ def test_page_flags_for_report_sizes_around_page_edges(spark):
             want = sorted((r for r in df.collect()), key=lambda r: (-r.m, r.k))
             expected = [] if p is not None and p < 1 else [r.k for r in want[start : start + 15]]
             assert got == expected, f"n={n} page={p}"
+
+
+def test_number_within_keeps_rows_without_an_id(spark):
+    from shopledger.operators.paging import number_within
+
+    df = spark.createDataFrame([("D", 5), ("D", None), ("D", 2), (None, None)], "doc string, line_id bigint")
+    out = number_within(df, "doc", "line_id", "n").collect()
+    assert len(out) == 4
+    assert sorted((r.doc or "", r.line_id if r.line_id is not None else -1, r.n) for r in out) == [
+        ("", -1, 1),
+        ("D", -1, 1),
+        ("D", 2, 2),
+        ("D", 5, 3),
+    ]
