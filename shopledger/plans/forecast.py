@@ -68,19 +68,20 @@ def daily_net_sales_forecast(
     filled = filled.select(grid["employee"], grid["day"], F.coalesce(daily["net"], F.lit(0.0)).alias("net"))
     centre = F.median("net") if statistic == "median" else F.avg("net")
     profile = filled.groupBy("employee", F.dayofweek("day").alias("weekday")).agg(
-        centre.alias("mean"), F.stddev_pop("net").alias("sd"), F.count(F.lit(1)).alias("history_days")
+        centre.alias("_centre"), F.stddev_pop("net").alias("sd"), F.count(F.lit(1)).alias("history_days")
     )
     future = spark.range(1, horizon_days + 1).select(
         F.date_add(F.lit(end), F.col("id").cast("int")).alias("forecast_date")
     ).withColumn("weekday", F.dayofweek("forecast_date"))
+    # One row per forecast day (horizon_days rows): a side of fixed size.
     out = profile.join(F.broadcast(future), "weekday")
     return out.select(
         "employee",
         "forecast_date",
         F.col("weekday").cast("int"),
-        F.round("mean", 2).alias("forecast_net_amount"),
-        F.round(F.col("mean") - 1.96 * F.col("sd"), 2).alias("lower"),
-        F.round(F.col("mean") + 1.96 * F.col("sd"), 2).alias("upper"),
+        F.round("_centre", 2).alias("forecast_net_amount"),
+        F.round(F.col("_centre") - 1.96 * F.col("sd"), 2).alias("lower"),
+        F.round(F.col("_centre") + 1.96 * F.col("sd"), 2).alias("upper"),
         F.col("history_days").cast("bigint"),
         F.lit(end).alias("history_end"),
     )
