@@ -112,10 +112,40 @@ def sales_monthly_by_canonical_employee(sales: DataFrame, codes: LedgerCodes = C
 
 
 def sales_grand_total(sales: DataFrame, as_of=None, period: str = "month", codes: LedgerCodes = CODES) -> DataFrame:
-    """The employee report with one appended total row (always last)."""
-    report = sales_by_employee(sales, period, as_of, codes)
-    with_total = with_grand_total(report, "net_amount")
-    return with_total.orderBy(F.col("is_total").asc(), *net_order(["employee"]))
+    """The employee report with one appended total row (always last).
+
+    Employee rows and the total come from one grouping-sets pass over the same
+    per-document partials, so the lines are read once. The total is the sum of
+    the employees' net amounts with NULL read as 0; its counts are NULL. A
+    marker row that adds nothing makes sure the total exists even for a period
+    without lines; groups holding only the marker are dropped.
+    """
+    lines = restrict_to_period(sales, period, _today(as_of))
+    partials = doc_partials(lines, ["employee"], codes.sale, codes.ret).withColumn("_real", F.lit(True))
+    marker = partials.sparkSession.range(1).select(
+        *[F.lit(None).cast(f.dataType).alias(f.name) for f in partials.schema.fields if f.name != "_real"],
+        F.lit(False).alias("_real"),
+    )
+    marker = marker.withColumn("_sale", F.lit(False)).withColumn("_ret", F.lit(False))
+    has_doc = F.col("doc_no").isNotNull()
+    grouped = partials.unionByName(marker).groupingSets([["employee"], []], "employee").agg(
+        (F.grouping("employee") == 1).alias("is_total"),
+        F.max("_real").alias("_has_lines"),
+        F.count(F.when(F.col("_sale") & has_doc, 1)).alias("sale_docs"),
+        F.count(F.when(F.col("_ret") & has_doc, 1)).alias("return_docs"),
+        F.sum("_net").cast(MONEY_SUM).alias("net_amount"),
+    )
+    total = F.col("is_total")
+    rows = grouped.where(total | F.col("_has_lines")).select(
+        "employee",
+        F.when(~total, F.col("sale_docs")).alias("sale_docs"),
+        F.when(~total, F.col("return_docs")).alias("return_docs"),
+        F.when(total, F.coalesce("net_amount", F.lit(0).cast(MONEY_SUM))).otherwise(F.col("net_amount")).alias(
+            "net_amount"
+        ),
+        "is_total",
+    )
+    return rows.orderBy(F.col("is_total").asc(), *net_order(["employee"]))
 
 
 def sales_by_customer(
