@@ -91,6 +91,11 @@ def default_date_range(date_from, date_to, as_of, months: int = 3) -> tuple[dt.d
     return _as_date(date_from), _as_date(date_to)
 
 
+def fill_blank_bounds(date_from, date_to, as_of) -> tuple[dt.date, dt.date]:
+    """A blank bound becomes ``as_of``; a range left blank is that day."""
+    return tuple(_as_date(as_of if bound in (None, "") else bound) for bound in (date_from, date_to))
+
+
 def month_start(col: str | Column) -> Column:
     """First day of the calendar month of a timestamp, as a date."""
     c = F.col(col) if isinstance(col, str) else col

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from shopledger.functions.periods import month_start
+from shopledger.functions.periods import fill_blank_bounds, month_start
 from shopledger.operators.paging import net_order
 from shopledger.plans import approx as A
 from shopledger.plans import entities as E
@@ -32,6 +32,7 @@ from shopledger.streaming.reports import current_report, empty_report, maintain_
 from shopledger.streaming.vat_status import current_snapshot, maintain_vat_status
 
 REPORT_DATE = "2024-06-28"
+VAT_REVIEW_DATE = "2024-04-14"
 VAT_FROM = "2024-04-01"
 VAT_TO = "2024-06-30"
 EMPLOYEE = "Trần Thị Khoa"
@@ -163,6 +164,12 @@ def vat_customer_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return V.vat_customer_summary(_t(spark, tables_dir, "tax_lines"), VAT_FROM, VAT_TO)
 
 
+def vat_customer_summary_default_range(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The VAT customer summary with its range left blank: the review date alone."""
+    date_from, date_to = fill_blank_bounds(None, None, VAT_REVIEW_DATE)
+    return V.vat_customer_summary(_t(spark, tables_dir, "tax_lines"), date_from, date_to)
+
+
 def vat_customer_summary_whole_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The VAT customer summary counting every line of the last day, not only those at midnight."""
     return V.vat_customer_summary(_t(spark, tables_dir, "tax_lines"), VAT_FROM, VAT_TO, whole_last_day=True)
@@ -307,7 +314,7 @@ def apply_vat_status(spark: SparkSession, tables_dir: str) -> DataFrame:
     base = newest_status(spark, tables_dir)
     commands = ST.explode_requests(_t(spark, tables_dir, "vat_requests"))
     VersionedFolder(spark, f"{root}/rejects").write(ST.command_rejects(commands), version)
-    path = store.write(ST.apply_vat_status(base, ST.latest_commands(commands)), version)
+    path = store.publish(ST.apply_vat_status(base, ST.latest_commands(commands)), version)
     return spark.read.schema(VAT_STATUS).parquet(path)
 
 
@@ -441,27 +448,49 @@ def customer_entity_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def daily_net_sales_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Each employee's forecast daily net sales for the four weeks after the ledger's history."""
-    return FC.daily_net_sales_forecast(_t(spark, tables_dir, "sales_lines"))
+    """Each employee's forecast daily net sales for the four weeks after the report date."""
+    return FC.daily_net_sales_forecast(_t(spark, tables_dir, "sales_lines"), REPORT_DATE)
 
 
 def daily_net_sales_forecast_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Held-out accuracy of the daily forecast over the last four weeks of history, per employee."""
-    return FC.forecast_backtest(_t(spark, tables_dir, "sales_lines"))
+    """Held-out accuracy of the daily forecast over the four weeks up to the report date, per employee."""
+    return FC.forecast_backtest(_t(spark, tables_dir, "sales_lines"), REPORT_DATE)
 
 
 # --- streams -----------------------------------------------------------------
 
 
+STREAM_STATE_SETTING = "spark.shopledger.stream_state"
+
+
+def stream_root(spark: SparkSession, name: str) -> str:
+    """Where a stream keeps its state and progress.
+
+    With ``spark.shopledger.stream_state`` naming a shared folder, a restarted job
+    goes on after the last file it has read; without it, each run starts anew.
+    """
+    lasting = spark.conf.get(STREAM_STATE_SETTING, None)
+    return f"{lasting.rstrip('/')}/{name}" if lasting else work_root(spark, name)
+
+
 def vat_status_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Stream the save requests through the status upkeep and return the final snapshot."""
-    root = work_root(spark, "vat_status_stream")
+    """Stream the save requests through the status upkeep and return the final snapshot.
+
+    With a status store configured the snapshot is also published there, where
+    the VAT reports read it.
+    """
+    root = stream_root(spark, "vat_status_stream")
     base = newest_status(spark, tables_dir)
     source, glob = stream_source(spark, tables_dir, "vat_requests")
     query = maintain_vat_status(spark, source, base, f"{root}/state", f"{root}/checkpoint", file_glob=glob)
     query.awaitTermination()
     snapshot = current_snapshot(spark, f"{root}/state")
-    return snapshot if snapshot is not None else base
+    if snapshot is None:
+        return base
+    store = status_store(spark)
+    if store is not None:
+        store.publish(snapshot, next_version(spark))
+    return snapshot
 
 
 DAILY_REPORT = T.StructType(
@@ -489,7 +518,7 @@ MONTHLY_VAT_REPORT = T.StructType(
 
 def sales_by_employee_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stream the ledger lines into the daily employee report and return its final version."""
-    root = work_root(spark, "sales_by_employee_stream")
+    root = stream_root(spark, "sales_by_employee_stream")
     source, glob = stream_source(spark, tables_dir, "sales_lines")
     query = maintain_grouped_report(
         spark,
@@ -512,7 +541,7 @@ def sales_by_employee_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def vat_customer_summary_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stream the VAT lines into the monthly customer summary and return its final version."""
-    root = work_root(spark, "vat_customer_summary_stream")
+    root = stream_root(spark, "vat_customer_summary_stream")
     source, glob = stream_source(spark, tables_dir, "tax_lines")
     query = maintain_grouped_report(
         spark,

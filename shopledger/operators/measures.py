@@ -13,8 +13,9 @@ without going back to the lines.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from decimal import Decimal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shopledger.functions.codes import is_return, is_sale, signed_amount
@@ -62,6 +63,21 @@ def roll_up_docs(partials: DataFrame, keys: Sequence[str]) -> DataFrame:
     return partials.groupBy(*keys, "doc_no").agg(*aggs)
 
 
+def rounded_mean(total: Column, count: Column) -> Column:
+    """``total / count`` rounded half up to 8 places, once; NULL when ``count`` is 0.
+
+    A decimal division is itself rounded, and rounding its result again can turn
+    a value just below a half upwards. Here the remainder in units of the eighth
+    place decides, and the division that is left is exact.
+    """
+    units = (total * F.lit(Decimal(10**8))).cast("decimal(38,0)")
+    count = F.when(count > 0, count.cast("decimal(19,0)"))
+    rest = units % count
+    whole = ((units - rest) / count).cast("decimal(23,0)")
+    up = F.when(F.abs(rest) * 2 >= count, F.signum(rest).cast("decimal(1,0)")).otherwise(F.lit(Decimal(0)))
+    return ((whole + up).cast("decimal(23,0)") * F.lit(Decimal("0.00000001"))).cast(PRICE_AVG)
+
+
 def finish_measures(partials: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Combine per-document partials into report measures per group.
 
@@ -81,15 +97,7 @@ def finish_measures(partials: DataFrame, keys: Sequence[str]) -> DataFrame:
             F.sum("_qr").cast(MONEY_SUM).alias("qty_returned"),
         ]
     if "_ps" in cols:
-        # Same arithmetic as Spark's avg over decimal(19,4): the decimal(29,4)
-        # sum divided by the count, rounded half up to decimal(23,8).
-        price_sum = F.sum("_ps").cast(MONEY_SUM)
-        price_cnt = F.sum("_pc")
-        aggs += [
-            F.when(price_cnt > 0, (price_sum / price_cnt.cast("decimal(20,0)")).cast(PRICE_AVG)).alias(
-                "avg_unit_price"
-            )
-        ]
+        aggs += [rounded_mean(F.sum("_ps").cast(MONEY_SUM), F.sum("_pc")).alias("avg_unit_price")]
     return partials.groupBy(*keys).agg(*aggs)
 
 

@@ -1,15 +1,9 @@
 """Customer entities: customer names linked through shared tax codes.
 
-Customers and tax codes form a bipartite graph (a VAT line links its customer
-to its tax code); an entity is a connected component. Components are found by
-min-label propagation as DataFrame joins and aggregates: every customer starts
-with its own name as label, a tax code takes the least label of its customers,
-a customer the least label of its codes, until no label changes. After each
-round a customer also takes its label's own label (labels are customer names),
-which shortcuts long chains so the number of rounds grows with the logarithm of
-a chain's length rather than the length. Each round is a few shuffles over the
-distinct (customer, tax code) edges and the labels, and the labels are
-checkpointed to the shared checkpoint folder every round to keep the plan short.
+A VAT line links its customer to its tax code; an entity is all customers that
+can be reached from each other through such links. Every customer of a code is
+linked to the code's first customer in name order, so a code shared by many adds
+one link for each of them, not one for each pair.
 """
 
 from __future__ import annotations
@@ -17,57 +11,24 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shopledger.operators.components import connected_components
 from shopledger.sources.tables import ensure_checkpoint_dir
 
-MAX_ROUNDS = 200
 
-
-def _propagate(edges: DataFrame, labels: DataFrame) -> DataFrame:
-    """One round: labels offered through shared codes, then one pointer jump."""
-    code_label = edges.join(labels, "customer").groupBy("tax_id").agg(F.min("label").alias("_code_label"))
-    offered = edges.join(code_label, "tax_id").groupBy("customer").agg(F.min("_code_label").alias("_offer"))
-    stepped = labels.join(offered, "customer", "left").select(
-        "customer", F.least(F.col("label"), F.coalesce(F.col("_offer"), F.col("label"))).alias("label")
-    )
-    jump = stepped.select(F.col("customer").alias("_of"), F.col("label").alias("_jump"))
-    jumped = stepped.join(jump, stepped["label"] == jump["_of"], "left").select(
-        "customer", F.least(F.col("label"), F.coalesce(F.col("_jump"), F.col("label"))).alias("label")
-    )
-    before = labels.select(F.col("customer").alias("_c"), F.col("label").alias("_old"))
-    return jumped.join(before, jumped["customer"] == before["_c"]).select(
-        "customer", "label", (F.col("label") < F.col("_old")).alias("_changed")
-    )
-
-
-def customer_entity_groups(tax: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
+def customer_entity_groups(tax: DataFrame) -> DataFrame:
+    """Every named customer with its entity, named by the entity's first customer, and the entity's size."""
     ensure_checkpoint_dir(tax.sparkSession)
-    edges = (
-        tax.where(F.col("customer").isNotNull() & F.col("tax_id").isNotNull())
-        .select("customer", "tax_id")
-        .distinct()
-        .checkpoint()
-    )
-    customers = tax.where(F.col("customer").isNotNull()).select("customer").distinct()
-    labels = customers.select("customer", F.col("customer").alias("label")).checkpoint()
-    for _ in range(max_rounds):
-        updated = _propagate(edges, labels).checkpoint()
-        changed = updated.where("_changed").limit(1).count()
-        labels = updated.drop("_changed")
-        if changed == 0:
-            break
-    else:
-        raise RuntimeError(f"entities did not converge in {max_rounds} rounds")
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("entity_customers"))
-    code_counts = edges.join(labels, "customer").groupBy("label").agg(
-        F.count_distinct("tax_id").alias("entity_tax_ids")
+    named = tax.where("customer IS NOT NULL").select("customer", "tax_id").distinct().checkpoint()
+    codes = named.where("tax_id IS NOT NULL")
+    firsts = codes.groupBy("tax_id").agg(F.min("customer").alias("first"))
+    entities = connected_components(codes.join(firsts, "tax_id").select("customer", "first")).toDF("customer", "entity")
+    members = named.join(entities, "customer", "left").withColumn("entity", F.coalesce("entity", "customer"))
+    sizes = members.groupBy("entity").agg(
+        F.count_distinct("customer").alias("entity_customers"), F.count_distinct("tax_id").alias("entity_tax_ids")
     )
     return (
-        labels.join(sizes, "label")
-        .join(code_counts, "label", "left")
-        .select(
-            "customer",
-            F.col("label").alias("entity"),
-            "entity_customers",
-            F.coalesce("entity_tax_ids", F.lit(0)).cast("bigint").alias("entity_tax_ids"),
-        )
+        members.select("customer", "entity")
+        .distinct()
+        .join(sizes, "entity")
+        .select("customer", "entity", "entity_customers", "entity_tax_ids")
     )

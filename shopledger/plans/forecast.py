@@ -9,9 +9,9 @@ both the weekday mean and last week's value. It is built from the daily
 employee report joined to a calendar, so the work is one aggregation of the
 ledger plus small per-employee tables.
 
-History ends at ``as_of``. Without one, it ends at the last day of regular
-activity: the latest day whose line count reaches a tenth of the median daily
-count, so a few future-dated lines do not shorten the history.
+History ends at the report date ``as_of``, whatever later lines the ledger holds.
+Every employee of the ledger gets a forecast; one without lines in the history
+window is forecast at 0.
 """
 
 from __future__ import annotations
@@ -26,20 +26,9 @@ from shopledger.functions.periods import restrict_to_days
 from shopledger.schemas import CODES, LedgerCodes
 
 
-def history_end(sales: DataFrame) -> dt.date | None:
-    """The last day of regular activity in the ledger (see module notes)."""
-    daily = sales.where(F.col("doc_ts").isNotNull()).groupBy(F.to_date("doc_ts").alias("day")).agg(
-        F.count(F.lit(1)).alias("n")
-    )
-    median = daily.agg(F.percentile_approx("n", 0.5).alias("m")).first()["m"]
-    if median is None:
-        return None
-    return daily.where(F.col("n") * 10 >= F.lit(median)).agg(F.max("day").alias("d")).first()["d"]
-
-
 def daily_net_sales_forecast(
     sales: DataFrame,
-    as_of=None,
+    as_of: dt.date | str,
     horizon_days: int = 28,
     weeks: int = 12,
     codes: LedgerCodes = CODES,
@@ -49,21 +38,17 @@ def daily_net_sales_forecast(
 
     ``statistic`` is ``mean`` or ``median`` of the same weekday over the history.
     """
-    end = as_of if as_of is not None else history_end(sales)
-    if end is None:
-        end = dt.date.today()
-    if isinstance(end, str):
-        end = dt.date.fromisoformat(end[:10])
+    end = dt.date.fromisoformat(as_of[:10]) if isinstance(as_of, str) else as_of
     start = end - dt.timedelta(days=7 * weeks - 1)
     spark = sales.sparkSession
     window = restrict_to_days(sales, start, end)
     daily = window.groupBy("employee", F.to_date("doc_ts").alias("day")).agg(
         F.coalesce(F.sum(signed_amount("amount", codes.sale, codes.ret)), F.lit(0)).cast("double").alias("net")
     )
-    # Every employee seen in the window gets every calendar day of it (missing
+    # Every employee of the ledger gets every calendar day of the window (missing
     # days count 0), generated per employee row without a join.
     days = F.sequence(F.lit(start), F.lit(end), F.expr("INTERVAL 1 DAY"))
-    grid = window.select("employee").distinct().select("employee", F.explode(days).alias("day"))
+    grid = sales.select("employee").distinct().select("employee", F.explode(days).alias("day"))
     filled = grid.join(daily, (grid["employee"].eqNullSafe(daily["employee"])) & (grid["day"] == daily["day"]), "left")
     filled = filled.select(grid["employee"], grid["day"], F.coalesce(daily["net"], F.lit(0.0)).alias("net"))
     centre = F.median("net") if statistic == "median" else F.avg("net")
@@ -89,7 +74,7 @@ def daily_net_sales_forecast(
 
 def forecast_backtest(
     sales: DataFrame,
-    as_of=None,
+    as_of: dt.date | str,
     horizon_days: int = 28,
     weeks: int = 12,
     codes: LedgerCodes = CODES,
@@ -102,11 +87,7 @@ def forecast_backtest(
     naive forecast (the same weekday one week earlier), over the held-out days
     (days without lines count as 0).
     """
-    end = as_of if as_of is not None else history_end(sales)
-    if end is None:
-        end = dt.date.today()
-    if isinstance(end, str):
-        end = dt.date.fromisoformat(end[:10])
+    end = dt.date.fromisoformat(as_of[:10]) if isinstance(as_of, str) else as_of
     cut = end - dt.timedelta(days=horizon_days)
     predicted = daily_net_sales_forecast(sales, cut, horizon_days, weeks, codes, statistic).select(
         "employee", F.col("forecast_date").alias("day"), "forecast_net_amount"

@@ -70,6 +70,11 @@ def to_relation(raw: DataFrame, name: str) -> DataFrame:
     return raw.select(*cols)
 
 
+def scan_options(url: str, name: str) -> dict[str, str]:
+    """Options of a relation's scan. Times are read without a zone, as the database states them."""
+    return {"url": url, "dbtable": SHOP_VIEWS[name], "preferTimestampNTZ": "true"}
+
+
 def read_shop_view(
     spark: SparkSession,
     url: str,
@@ -81,7 +86,7 @@ def read_shop_view(
     num_partitions: int = 1,
 ) -> DataFrame:
     """Scan one relation from the shop database, split on ``partition_column`` when given."""
-    reader = spark.read.format("jdbc").option("url", url).option("dbtable", SHOP_VIEWS[name])
+    reader = spark.read.format("jdbc").options(**scan_options(url, name))
     for k, v in properties.items():
         reader = reader.option(k, v)
     if partition_column:

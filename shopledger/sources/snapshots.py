@@ -73,6 +73,32 @@ class VersionedFolder:
         writer.parquet(path)
         return path
 
+    def publish(self, df: DataFrame, version: int) -> str:
+        """Write ``df`` as a new ``version``, which only one run can do.
+
+        The run first creates the version's claim file, which fails if another
+        run has done so. A failed run takes its claim back; one that was killed
+        leaves it, and the error names the file to remove.
+        """
+        claim = f"{self.root}/_claims/{version:012d}"
+        jvm = self.spark.sparkContext._jvm
+        path = jvm.org.apache.hadoop.fs.Path(claim)
+        fs = path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        try:
+            fs.create(path, False).close()
+        except Exception as error:
+            if not path_exists(self.spark, claim):
+                raise
+            raise RuntimeError(
+                f"another run saves or has saved version {version}; run again on its result, "
+                f"or remove {claim} if that run was killed"
+            ) from error
+        try:
+            return self.write(df, version)
+        except BaseException:
+            fs.delete(path, False)
+            raise
+
     def read_upto(self, version: int, after: int = -1, schema: T.StructType | None = None) -> DataFrame | None:
         """All complete versions in (``after``, ``version``] as one table (one attempt per version).
 

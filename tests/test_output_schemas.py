@@ -191,6 +191,10 @@ SCHEMAS = {
         "struct<customer:string,tax_id:string,invoice_name:string,sale_docs:bigint,return_docs:bigint,"
         "net_amount:decimal(29,4)>"
     ),
+    "vat_customer_summary_default_range": (
+        "struct<customer:string,tax_id:string,invoice_name:string,sale_docs:bigint,return_docs:bigint,"
+        "net_amount:decimal(29,4)>"
+    ),
     "vat_customer_summary_monthly": (
         "struct<month:date,customer:string,tax_id:string,invoice_name:string,sale_docs:bigint,"
         "return_docs:bigint,net_amount:decimal(29,4)>"
