@@ -11,7 +11,6 @@ from shopledger.operators.paging import (
     page_rows,
     page_totals,
     rank_within,
-    with_grand_total,
     with_page_flags,
 )
 
@@ -28,6 +27,5 @@ __all__ = [
     "rank_within",
     "roll_up_docs",
     "sales_measures",
-    "with_grand_total",
     "with_page_flags",
 ]

@@ -180,22 +180,3 @@ def page_totals(
         F.count(F.lit(1)).alias("rows"),
         F.sum(F.coalesce(F.col(measure), F.lit(0))).cast(T.DecimalType(38, 4)).alias(f"page_{measure}"),
     )
-
-
-def with_grand_total(report: DataFrame, measure: str = "net_amount", blank: Sequence[str] = ()) -> DataFrame:
-    """Append one total row (``is_total`` true): the measure summed with NULL as 0.
-
-    The total is a global aggregate, so it returns one row (0) even when the
-    report is empty, unlike ``rollup``. Columns in ``blank`` and all other
-    non-measure columns are NULL on the total row.
-    """
-    total = report.agg(F.coalesce(F.sum(F.coalesce(F.col(measure), F.lit(0))), F.lit(0)).alias(measure))
-    measure_type = report.schema[measure].dataType
-    cols = []
-    for f in report.schema.fields:
-        if f.name == measure:
-            cols.append(F.col(measure).cast(measure_type).alias(measure))
-        else:
-            cols.append(F.lit(None).cast(f.dataType).alias(f.name))
-    total_row = total.select(*cols).withColumn("is_total", F.lit(True))
-    return report.withColumn("is_total", F.lit(False)).unionByName(total_row)

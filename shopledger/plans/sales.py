@@ -31,7 +31,6 @@ from shopledger.operators.paging import (
     page_rows,
     page_totals,
     rank_within,
-    with_grand_total,
     with_page_flags,
 )
 from shopledger.schemas import CODES, LedgerCodes, MONEY_SUM

@@ -81,17 +81,6 @@ VAT_REQUESTS = T.StructType(
     ]
 )
 
-VAT_COMMANDS = T.StructType(
-    [
-        T.StructField("request_id", T.LongType()),
-        T.StructField("requested_at", T.TimestampNTZType()),
-        T.StructField("customer", T.StringType()),
-        T.StructField("pos", T.IntegerType()),
-        T.StructField("doc_no", T.StringType()),
-        T.StructField("checked", T.BooleanType()),
-    ]
-)
-
 TABLES = {
     "stock": STOCK,
     "sales_lines": SALES_LINES,
