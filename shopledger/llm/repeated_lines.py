@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopledger.llm.text_columns import WHITE_SPACE, lower_ascii
-from shopledger.sources.tables import table_path
+from shopledger.sources.tables import ensure_checkpoint_dir, table_path
 
 
 def drop_repeated_lines(docs: DataFrame, min_length: int = 20, min_documents: int = 3) -> DataFrame:
@@ -27,6 +27,7 @@ def drop_repeated_lines(docs: DataFrame, min_length: int = 20, min_documents: in
     found everywhere is counted by many tasks. The texts move once, to meet the
     positions they lose.
     """
+    ensure_checkpoint_dir(docs.sparkSession)
     text = F.coalesce("document.text", F.lit(""))
     rows = docs.select(F.struct("*").alias("document")).select(
         "document", F.col("document.doc_id").alias("id"), F.xxhash64(text).alias("version")
@@ -47,6 +48,7 @@ def drop_repeated_lines(docs: DataFrame, min_length: int = 20, min_documents: in
         .groupBy("hash", "more")
         .agg(F.count("one").alias("found"), F.max("id").alias("keeper"))
         .where(F.col("found") >= min_documents)
+        .checkpoint()  # read back as a table, so that the join can split the documents of one very common line
     )
     dropped = (
         places.join(repeated, ["hash", "more"])
