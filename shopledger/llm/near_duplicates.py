@@ -35,8 +35,8 @@ from shopledger.operators.components import connected_components
 from shopledger.sources.tables import ensure_checkpoint_dir, table_path
 
 TREES = 16
-BRANCHINGS = 7
-SKETCH = TREES * (BRANCHINGS + 1)
+BRANCHINGS = 4
+SKETCH = 128
 SMALL_NODE = 256
 #: A sketch of 128 values is within 0.12 of the true similarity for 0.8 and more but for about one pair in 3,000.
 SKETCH_MARGIN = 0.12
