@@ -318,6 +318,13 @@ def apply_vat_status(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.schema(VAT_STATUS).parquet(path)
 
 
+def vat_status_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every VAT status change per document; saves that name no document go to a rejects folder."""
+    changes = _t(spark, tables_dir, "vat_status_changes")
+    ST.nameless_saves(changes).write.parquet(f"{work_root(spark, 'vat_status_history')}/rejects")
+    return ST.status_history(changes)
+
+
 def vat_build_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One save request per customer listing every shown document, ticked when its status is issued."""
     return ST.build_requests(_t(spark, tables_dir, "tax_lines"), newest_status(spark, tables_dir), VAT_FROM, VAT_TO)

@@ -16,7 +16,7 @@ document number can never apply and are returned as rejects.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shopledger.functions.codes import status_label
@@ -203,3 +203,35 @@ def clerk_activity(status: DataFrame, codes: LedgerCodes = CODES) -> DataFrame:
         F.count(F.when(~F.coalesce(st.isin(codes.issued, codes.cancelled), F.lit(False)), 1)).alias("other"),
         F.max("updated_at").alias("last_update"),
     )
+
+
+def nameless_saves(changes: DataFrame) -> DataFrame:
+    """Saves that name no document, because their customer or document number is NULL."""
+    return changes.where("customer IS NULL OR doc_no IS NULL").dropDuplicates(["save_id"])
+
+
+def status_history(changes: DataFrame, codes: LedgerCodes = CODES) -> DataFrame:
+    """One row per change of a document's VAT status, with the status before it.
+
+    Saves of one document are ordered by time, then ``save_id``; repeated
+    deliveries count once, and saving the same status again is no change.
+    ``issued_at`` tells, for a cancelled invoice, when it was last issued.
+    """
+    saves = changes.where("customer IS NOT NULL AND doc_no IS NOT NULL").dropDuplicates(["save_id"])
+    document = Window.partitionBy("customer", "doc_no").orderBy("saved_at", "save_id")
+    earlier = document.rowsBetween(Window.unboundedPreceding, -1)
+    changed = saves.select(
+        "*", F.lag("status").over(document).alias("previous_status"), F.row_number().over(document).alias("_n")
+    ).withColumn("_changed", (F.col("_n") == 1) | ~F.col("status").eqNullSafe(F.col("previous_status")))
+    issued = F.when(F.col("_changed") & (F.col("status") == codes.issued), F.col("saved_at"))
+    dated = changed.withColumn("_issued", F.last(issued, ignorenulls=True).over(earlier)).where("_changed")
+    return dated.select(
+        "save_id",
+        "customer",
+        "doc_no",
+        F.col("saved_at").alias("changed_at"),
+        "clerk",
+        "previous_status",
+        "status",
+        F.when(F.col("status") == codes.cancelled, F.col("_issued")).alias("issued_at"),
+    )

@@ -81,12 +81,24 @@ VAT_REQUESTS = T.StructType(
     ]
 )
 
+VAT_STATUS_CHANGES = T.StructType(
+    [
+        T.StructField("save_id", T.LongType()),
+        T.StructField("saved_at", T.TimestampNTZType()),
+        T.StructField("clerk", T.StringType()),
+        T.StructField("customer", T.StringType()),
+        T.StructField("doc_no", T.StringType()),
+        T.StructField("status", T.StringType()),
+    ]
+)
+
 TABLES = {
     "stock": STOCK,
     "sales_lines": SALES_LINES,
     "tax_lines": TAX_LINES,
     "vat_status": VAT_STATUS,
     "vat_requests": VAT_REQUESTS,
+    "vat_status_changes": VAT_STATUS_CHANGES,
 }
 
 

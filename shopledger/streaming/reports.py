@@ -36,6 +36,14 @@ from shopledger.operators.measures import doc_partials, finish_measures, roll_up
 from shopledger.sources.snapshots import VersionedFolder
 
 
+MONTH_FILES = 16
+
+
+def _spread(partials: DataFrame) -> DataFrame:
+    """Deal each month's documents to several tasks, since a batch mostly holds a single month."""
+    return partials.repartition("_part", F.pmod(F.xxhash64("doc_no"), F.lit(MONTH_FILES)))
+
+
 def _batch_function(
     spark: SparkSession,
     state_root: str,
@@ -66,7 +74,7 @@ def _batch_function(
             return
         fresh = doc_partials(batch.withColumn(period, period_expr()), group, sale_codes, return_codes)
         fresh = fresh.withColumn("_part", F.trunc(F.col(period), "MM"))
-        partials_store.write(fresh.repartition("_part"), batch_id, partition_by=["_part"])
+        partials_store.write(_spread(fresh), batch_id, partition_by=["_part"])
         this_batch = spark.read.schema(fresh.schema).parquet(partials_store.path_of(batch_id))
         touched = this_batch.select(period, "_part").distinct()
         # Distinct periods of one batch: bounded by the calendar, so the
@@ -89,7 +97,7 @@ def _batch_function(
             merged = roll_up_docs(history_upto(batch_id, fresh.schema), ["_part", *group])
             # Sums widen decimal types; keep the partials' own types.
             merged = merged.select(*[F.col(f.name).cast(f.dataType) for f in fresh.schema.fields])
-            compacted_store.write(merged.repartition("_part"), batch_id, partition_by=["_part"])
+            compacted_store.write(_spread(merged), batch_id, partition_by=["_part"])
 
     return run
 

@@ -263,6 +263,10 @@ SCHEMAS = {
         "items:bigint,issued_items:bigint,cancelled_items:bigint,rejected_items:bigint,"
         "repeated_docs:bigint>"
     ),
+    "vat_status_history": (
+        "struct<save_id:bigint,customer:string,doc_no:string,changed_at:timestamp_ntz,clerk:string,"
+        "previous_status:string,status:string,issued_at:timestamp_ntz>"
+    ),
     "vat_status_current": (
         "struct<clerk:string,customer:string,doc_no:string,updated_at:timestamp_ntz,status:string>"
     ),
