@@ -35,11 +35,11 @@ from shopledger.operators.components import connected_components
 from shopledger.sources.tables import ensure_checkpoint_dir, table_path
 
 TREES = 16
-BRANCHINGS = 4
+BRANCHINGS = 2
 SKETCH = 128
 SMALL_NODE = 256
-#: A sketch of 128 values is within 0.12 of the true similarity for 0.8 and more but for about one pair in 3,000.
-SKETCH_MARGIN = 0.12
+#: Sketches of 128 values fall more than 0.2 short of a similarity of 0.8 for about one pair in 10**7.
+SKETCH_MARGIN = 0.2
 BLOCK_SHINGLES = 4_000_000
 
 _FACTORS = mix(np.arange(1, SKETCH + 1, dtype=np.uint64)) | np.uint64(1)
