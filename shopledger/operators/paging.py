@@ -16,7 +16,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -117,7 +117,12 @@ def number_rows(
 
 
 def number_within(
-    df: DataFrame, parent: str, id_col: str, number_as: str = "row_num", bucket_width: int = 1 << 20
+    df: DataFrame,
+    parent: str,
+    id_col: str,
+    number_as: str = "row_num",
+    bucket_width: int = 1 << 20,
+    sums: Mapping[str, Column] | None = None,
 ) -> DataFrame:
     """Number rows 1..k within each ``parent`` value (NULL is one value) by an integer ``id_col``.
 
@@ -126,24 +131,26 @@ def number_within(
     ``bucket_width`` consecutive ids — and each bucket's offset is the running
     count of the parent's earlier buckets, from a table of one row per
     (parent, bucket). Every step is a deterministic function of the data.
+
+    ``sums`` maps new columns to expressions that are summed over all rows of the
+    parent, by way of the same buckets.
     """
+    sums = sums or {}
+    # As a struct the key is never NULL itself and equals one with the same NULL
+    # parts, so the window and the join share one shuffle of the rows.
     bucket = F.floor(F.col(id_col) / F.lit(bucket_width)).cast("bigint")
-    tagged = df.withColumn("_b", bucket)
-    local = tagged.withColumn(
-        "_local", F.row_number().over(Window.partitionBy(parent, "_b").orderBy(F.col(id_col).asc()))
-    )
-    sizes = tagged.groupBy(parent, "_b").agg(F.count(F.lit(1)).alias("_n"))
-    earlier = Window.partitionBy(parent).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
+    tagged = df.withColumn("_key", F.struct(F.col(parent).alias("parent"), bucket.alias("bucket")))
+    local = tagged.withColumn("_local", F.row_number().over(Window.partitionBy("_key").orderBy(F.col(id_col).asc())))
+    sizes = tagged.groupBy("_key").agg(F.count(F.lit(1)).alias("_n"), *[F.sum(of).alias(name) for name, of in sums.items()])
+    whole = Window.partitionBy("_key.parent")
+    earlier = whole.orderBy("_key.bucket").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select(
-        F.col(parent).alias("_p"),
-        F.col("_b").alias("_pb"),
+        "_key",
         F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_off"),
+        *[F.sum(name).over(whole).alias(name) for name in sums],
     )
-    same = local[parent].eqNullSafe(offsets["_p"]) & local["_b"].eqNullSafe(offsets["_pb"])
-    joined = local.join(offsets, same)
-    return joined.withColumn(number_as, (F.col("_local") + F.col("_off")).cast("bigint")).drop(
-        "_b", "_local", "_p", "_pb", "_off"
-    )
+    joined = local.join(offsets, "_key")
+    return joined.withColumn(number_as, (F.col("_local") + F.col("_off")).cast("bigint")).drop("_key", "_local", "_off")
 
 
 def assign_pages(df: DataFrame, page_size: int, number_col: str = "row_num", page_as: str = "page") -> DataFrame:

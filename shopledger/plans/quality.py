@@ -17,6 +17,9 @@ from shopledger.schemas import CODES, LedgerCodes, MONEY_SUM, SALES_LINES
 SALES_COLUMNS = [f.name for f in SALES_LINES.fields]
 NAME_COLUMNS = ["employee", "customer", "product"]
 _EDGE_SPACE = r"^\s|\s$"
+# Text without any character outside these two ranges is always in NFC: they hold
+# no combining marks and nothing that normalisation replaces.
+_MAYBE_NOT_NFC = r"[^\x{0}-\x{2FF}\x{1E00}-\x{1EFF}]"
 
 
 def sales_lines_duplicates(sales: DataFrame) -> DataFrame:
@@ -29,15 +32,18 @@ def sales_lines_duplicates(sales: DataFrame) -> DataFrame:
     )
 
 
-def _non_nfc_names(sales: DataFrame, column: str) -> DataFrame:
-    """Distinct values of a name column that differ from their NFC form.
+def _rows_with_non_nfc_names(sales: DataFrame) -> DataFrame:
+    """``failing_rows``: how many rows hold a name that differs from its NFC form.
 
-    The Python check runs once per distinct name; the result is usually tiny,
-    and adaptive execution broadcasts it when its measured size allows.
+    A pattern settles most rows without Python; of the others, each distinct
+    combination of names is normalised once.
     """
-    names = sales.where(F.col(column).isNotNull()).select(F.col(column).alias("_name")).distinct()
-    bad = names.where(nfc(F.col("_name")) != F.col("_name"))
-    return bad.select(F.col("_name").alias(column), F.lit(True).alias(f"_bad_{column}"))
+    maybe, differs = F.lit(False), F.lit(False)
+    for c in NAME_COLUMNS:
+        maybe = maybe | F.coalesce(F.col(c).rlike(_MAYBE_NOT_NFC), F.lit(False))
+        differs = differs | F.coalesce(nfc(F.col(c)) != F.col(c), F.lit(False))
+    names = sales.where(maybe).groupBy(*NAME_COLUMNS).agg(F.count(F.lit(1)).alias("_n"))
+    return names.where(differs).agg(F.coalesce(F.sum("_n"), F.lit(0)).cast("bigint").alias("failing_rows"))
 
 
 def ledger_quality_report(sales: DataFrame, codes: LedgerCodes = CODES) -> DataFrame:
@@ -57,15 +63,9 @@ def ledger_quality_report(sales: DataFrame, codes: LedgerCodes = CODES) -> DataF
         & F.col("amount").isNotNull()
         & ((units("amount") * F.lit(10000)).cast("decimal(38,0)") != (units("quantity") * units("unit_price")))
     )
-    # Rows collapse to distinct (row, count) groups first: that single shuffle
-    # answers both the repeated-row check and, joined with the per-name NFC
-    # flags, the normalisation check.
+    # Rows collapse to distinct (row, count) groups first, the only shuffle of
+    # full rows; the repeated-row check needs it and the others use it.
     groups = sales.groupBy(*SALES_COLUMNS).agg(F.count(F.lit(1)).alias("_n"))
-    for c in NAME_COLUMNS:
-        groups = groups.join(_non_nfc_names(sales, c), c, "left")
-    non_nfc = F.lit(False)
-    for c in NAME_COLUMNS:
-        non_nfc = non_nfc | F.coalesce(F.col(f"_bad_{c}"), F.lit(False))
 
     def rows_where(cond):
         return F.coalesce(F.sum(F.when(cond, F.col("_n"))), F.lit(0)).cast("bigint")
@@ -79,7 +79,6 @@ def ledger_quality_report(sales: DataFrame, codes: LedgerCodes = CODES) -> DataF
         "null_amount": F.col("amount").isNull(),
         "unknown_doc_type": ~known,
         "padded_name": padded,
-        "non_nfc_name": non_nfc,
         "amount_mismatch": F.coalesce(mismatch, F.lit(False)),
     }
     aggs = [rows_where(cond).alias(name) for name, cond in checks.items()]
@@ -88,14 +87,15 @@ def ledger_quality_report(sales: DataFrame, codes: LedgerCodes = CODES) -> DataF
     names = list(checks) + ["repeated_row"]
     pairs = [F.struct(F.lit(n).alias("check_name"), F.col(n).alias("failing_rows")) for n in names]
     stacked = F.explode(F.array(*pairs))
-    return wide.select(stacked.alias("c")).select("c.check_name", "c.failing_rows")
+    report = wide.select(stacked.alias("c")).select("c.check_name", "c.failing_rows")
+    return report.unionByName(_rows_with_non_nfc_names(sales).select(F.lit("non_nfc_name").alias("check_name"), "failing_rows"))
 
 
 def sales_documents_split(sales: DataFrame) -> DataFrame:
     """Document numbers whose lines disagree on time, customer, employee or type.
 
-    Lines first collapse to their distinct headers per document (most documents
-    have one), and the distinct counts run over those few rows.
+    Lines first collapse to their distinct headers per document. Most documents
+    have one and cannot disagree; the distinct counts run over the others only.
     """
     heads = sales.groupBy("doc_no", "doc_ts", "customer", "employee", "doc_type").agg(
         F.count(F.lit(1)).alias("_n")
@@ -104,15 +104,15 @@ def sales_documents_split(sales: DataFrame) -> DataFrame:
     def distinct_with_null(c):
         return (F.count_distinct(c) + F.max(F.col(c).isNull().cast("int"))).cast("bigint")
 
-    per_doc = heads.groupBy("doc_no").agg(
+    several = heads.groupBy(F.col("doc_no").alias("_doc")).agg(F.count(F.lit(1)).alias("_heads")).where("_heads > 1")
+    per_doc = heads.join(several, F.col("doc_no").eqNullSafe(F.col("_doc")), "left_semi").groupBy("doc_no").agg(
         F.sum("_n").alias("lines"),
         distinct_with_null("doc_ts").alias("timestamps"),
         distinct_with_null("customer").alias("customers"),
         distinct_with_null("employee").alias("employees"),
         distinct_with_null("doc_type").alias("doc_types"),
     )
-    split = (F.col("timestamps") > 1) | (F.col("customers") > 1) | (F.col("employees") > 1) | (F.col("doc_types") > 1)
-    return per_doc.where(split).select("doc_no", "lines", "timestamps", "customers", "employees", "doc_types")
+    return per_doc.select("doc_no", "lines", "timestamps", "customers", "employees", "doc_types")
 
 
 def canonical_name(col) -> F.Column:

@@ -72,19 +72,17 @@ def sales_monthly_by_canonical_employee(sales: DataFrame, codes: LedgerCodes = C
     Names that differ only in spacing, case or accent encoding share one
     canonical form (NFC, trimmed, lower-cased); a document whose lines spell
     its employee differently counts once. ``spellings`` is how many stored
-    spellings the row merges. Both the measures and the spelling counts come
-    from one per-(month, canonical name, spelling, document) aggregate, so the
-    lines are read and shuffled once.
+    spellings the row merges. Lines are first combined per (month, spelling,
+    document), which spreads a busy employee over all tasks; the canonical names
+    are joined to those rows, and both the measures and the spelling counts come
+    from them.
     """
     from shopledger.plans.quality import canonical_names
 
     names = canonical_names(sales, "employee")
-    lines = (
-        sales.join(names, sales["employee"].eqNullSafe(names["_stored"]), "left")
-        .withColumn("month", month_start("doc_ts"))
-        .withColumnRenamed("_canonical", "employee_key")
-    )
-    partials = doc_partials(lines, ["month", "employee_key", "employee"], codes.sale, codes.ret)
+    lines = sales.withColumn("month", month_start("doc_ts"))
+    partials = doc_partials(lines, ["month", "employee"], codes.sale, codes.ret)
+    partials = partials.join(names, F.col("employee") == F.col("_stored"), "left").withColumnRenamed("_canonical", "employee_key")
     # One pass, two grouping sets: per document (measures) and per stored
     # spelling (spelling count), both within (month, canonical name).
     sets = [["month", "employee_key", "doc_no"], ["month", "employee_key", "employee"]]

@@ -124,13 +124,10 @@ def vat_document_lines_all(tax: DataFrame) -> DataFrame:
 
     A hot document number (NULL, say) could hold a large share of all lines, so
     lines are numbered per (document, line-id bucket) with bucket offsets, and
-    the total is an aggregate joined back, never a window over a whole document.
+    the total adds up the buckets' sums, never a window over a whole document.
     """
-    numbered = number_within(tax, "doc_no", "line_id", "line_no")
-    totals = tax.groupBy("doc_no").agg(F.sum(F.coalesce("amount", F.lit(0))).cast(MONEY_SUM).alias("doc_total"))
-    totals = totals.select(F.col("doc_no").alias("_doc"), "doc_total")
-    out = numbered.join(totals, numbered["doc_no"].eqNullSafe(totals["_doc"]))
-    return out.select(
+    amount = F.coalesce("amount", F.lit(0))
+    return number_within(tax, "doc_no", "line_id", "line_no", sums={"doc_total": amount}).select(
         "line_id",
         "line_no",
         "doc_no",
@@ -141,7 +138,7 @@ def vat_document_lines_all(tax: DataFrame) -> DataFrame:
         "unit",
         "unit_price",
         "amount",
-        "doc_total",
+        F.col("doc_total").cast(MONEY_SUM),
     )
 
 

@@ -1,5 +1,10 @@
 """Physical plans keep the properties the reports rely on at scale."""
 
+import re
+
+import pytest
+
+from shopledger.plans import quality as Q
 from shopledger.plans import sales as S
 from shopledger.plans import stock as K
 from shopledger.plans import vat as V
@@ -62,3 +67,22 @@ def test_one_customer_documents_push_the_customer_into_both_scans(spark, sf01):
     text = explain(V.vat_documents(tax, status, "Khách lẻ", "2023-01-01", "2024-12-31"))
     pushed = [line for line in text.splitlines() if line.startswith("PushedFilters")]
     assert len(pushed) == 2 and all("EqualTo(customer,Khách lẻ)" in line for line in pushed)
+
+
+@pytest.mark.parametrize(
+    "report, table, column, shuffles",
+    [
+        (V.vat_document_lines_all, "tax_lines", "unit_price", 1),
+        (Q.ledger_quality_report, "sales_lines", "unit_price", 1),
+        (S.sales_monthly_by_canonical_employee, "sales_lines", "doc_ts", 0),
+    ],
+)
+def test_full_lines_are_shuffled_once_at_most_without_broadcasts(spark, sf01, report, table, column, shuffles):
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        text = explain(report(read_table(spark, sf01, table)))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    shuffled = re.findall(r"\) Exchange\nInput \[\d+\]: \[(.*)\]", text)
+    assert shuffled and sum(f"{column}#" in columns for columns in shuffled) == shuffles
