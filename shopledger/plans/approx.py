@@ -1,9 +1,10 @@
 """Dashboard reports that trade exact distinct counts and quantiles for speed.
 
-Distinct counts use HyperLogLog++ (``approx_count_distinct``) and quantiles the
-Greenwald-Khanna sketch (``percentile_approx``). Both are ordinary aggregates
-with map-side partial steps, so a dashboard over the whole ledger is one pass
-with no per-group distinct shuffle.
+Distinct counts use HyperLogLog sketches (``hll_sketch_agg``), which stay small
+for groups with few values, and quantiles the Greenwald-Khanna sketch
+(``percentile_approx``). Both are ordinary aggregates with map-side partial
+steps, so a dashboard over the whole ledger is one pass with no per-group
+distinct shuffle.
 """
 
 from __future__ import annotations
@@ -15,24 +16,28 @@ from shopledger.functions.codes import is_return, is_sale, signed_amount
 from shopledger.functions.periods import month_start
 from shopledger.schemas import CODES, LedgerCodes, MONEY_SUM
 
-# Relative standard deviation of the HyperLogLog++ estimates. 1% keeps the
-# estimate within 5% of the exact count with a wide margin.
-DISTINCT_RSD = 0.01
+# Sketches of 2**14 registers have a relative standard error of 0.8%, which keeps
+# the estimate within 5% of the exact count with a wide margin.
+SKETCH_LOG_SIZE = 14
 # percentile_approx accuracy: rank error at most 1/accuracy of the group size.
 QUANTILE_ACCURACY = 10_000
 
 
-def _approx_distinct(col) -> F.Column:
-    return F.approx_count_distinct(col, DISTINCT_RSD)
+def _approx_distinct(column: str, where: F.Column | None = None) -> F.Column:
+    """Estimated number of distinct non-NULL values, over the rows of ``where`` if given.
+
+    Values enter as 64-bit hashes, since the sketch itself skips empty text.
+    """
+    counted = F.col(column).isNotNull() if where is None else F.col(column).isNotNull() & where
+    return F.hll_sketch_estimate(F.hll_sketch_agg(F.when(counted, F.xxhash64(column)), SKETCH_LOG_SIZE))
 
 
 def sales_by_employee_approx(sales: DataFrame, codes: LedgerCodes = CODES) -> DataFrame:
     """Per (month, employee): lines, approximate sale / return documents, exact net amount."""
-    doc = F.col("doc_no")
     return sales.groupBy(month_start("doc_ts").alias("month"), "employee").agg(
         F.count(F.lit(1)).alias("lines"),
-        _approx_distinct(F.when(is_sale(codes.sale), doc)).alias("sale_docs"),
-        _approx_distinct(F.when(is_return(codes.ret), doc)).alias("return_docs"),
+        _approx_distinct("doc_no", is_sale(codes.sale)).alias("sale_docs"),
+        _approx_distinct("doc_no", is_return(codes.ret)).alias("return_docs"),
         F.sum(signed_amount("amount", codes.sale, codes.ret)).cast(MONEY_SUM).alias("net_amount"),
     )
 
