@@ -16,8 +16,10 @@ from pyspark.sql import types as T
 from shopledger.functions.periods import fill_blank_bounds, month_start
 from shopledger.operators.paging import net_order
 from shopledger.plans import approx as A
+from shopledger.plans import cleaning as C
 from shopledger.plans import entities as E
 from shopledger.plans import forecast as FC
+from shopledger.plans import purchases as P
 from shopledger.plans import quality as Q
 from shopledger.plans import sales as S
 from shopledger.plans import status as ST
@@ -25,6 +27,7 @@ from shopledger.plans import stock as K
 from shopledger.plans import vat as V
 from shopledger.schemas import CODES, MONEY_SUM, SALES_LINES, TAX_LINES, VAT_STATUS
 from shopledger.sources.export import read_json_lines, write_json_lines
+from shopledger.sources.layout import PARTITION_COLUMN, write_partitioned
 from shopledger.sources.snapshots import VersionedFolder
 from shopledger.sources.status_store import newest_status, next_version, status_store
 from shopledger.sources.tables import read_table, stream_source, work_root
@@ -151,6 +154,21 @@ def document_type_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     return S.document_type_mix(_t(spark, tables_dir, "sales_lines"))
 
 
+def customer_retention_cohorts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per month of first purchase, how many customers bought again in each later month and for how much."""
+    return P.customer_retention_cohorts(_t(spark, tables_dir, "sales_lines"), WALK_IN)
+
+
+def products_bought_together(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every pair of products sold in one document, how often, and how much more often than by chance."""
+    return P.products_bought_together(_t(spark, tables_dir, "sales_lines"))
+
+
+def returns_with_original_sale(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every returned line beside the customer's latest earlier sale of the same product."""
+    return P.returns_with_original_sale(_t(spark, tables_dir, "sales_lines"))
+
+
 def sales_employees_presented(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The monthly employee report with display text: hidden zero return counts and Vietnamese-formatted money."""
     return S.sales_employees_presented(sales_by_employee_month(spark, tables_dir))
@@ -391,6 +409,25 @@ def sales_lines_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     return Q.sales_lines_duplicates(_t(spark, tables_dir, "sales_lines"))
 
 
+def sales_ledger_clean(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The sales ledger with one spelling per name and repeated lines once, stored by month.
+
+    Unusable lines go to a folder beside it. Fails unless both together hold
+    every line of the ledger.
+    """
+    sales = _t(spark, tables_dir, "sales_lines")
+    root = work_root(spark, "sales_ledger_clean")
+    schema = C.clean_ledger(sales).schema
+    write_partitioned(C.clean_ledger(sales), f"{root}/clean")
+    C.unusable_lines(sales).write.parquet(f"{root}/unusable")
+    clean = spark.read.schema(T.StructType([*schema.fields, T.StructField(PARTITION_COLUMN, T.DateType())])).parquet(f"{root}/clean")
+    kept = clean.agg(F.coalesce(F.sum("copies"), F.lit(0))).first()[0]
+    unusable = spark.read.schema(SALES_LINES).parquet(f"{root}/unusable").count()
+    if kept + unusable != (lines := sales.count()):
+        raise RuntimeError(f"{lines} ledger lines became {kept} clean and {unusable} unusable ones")
+    return clean.select(*schema.names)
+
+
 def ledger_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Counts of ledger rows failing each basic quality check that affects the reports."""
     return Q.ledger_quality_report(_t(spark, tables_dir, "sales_lines"))
@@ -500,6 +537,24 @@ def vat_status_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     return snapshot
 
 
+def vat_save_and_reload(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Save arriving requests, then list every VAT document with the status just saved.
+
+    Each batch of requests is published to the status store, on top of what other
+    jobs save there. Without a store configured, snapshots stay with the stream's
+    own state.
+    """
+    root = stream_root(spark, "vat_save_and_reload")
+    store = status_store(spark) or VersionedFolder(spark, f"{root}/status")
+    source, glob = stream_source(spark, tables_dir, "vat_requests")
+    base = _t(spark, tables_dir, "vat_status")
+    maintain_vat_status(
+        spark, source, base, f"{root}/state", f"{root}/checkpoint", file_glob=glob, store=store
+    ).awaitTermination()
+    saved = store.read(VAT_STATUS)
+    return V.vat_documents_with_status(_t(spark, tables_dir, "tax_lines"), base if saved is None else saved)
+
+
 DAILY_REPORT = T.StructType(
     [
         T.StructField("day", T.DateType()),

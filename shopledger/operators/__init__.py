@@ -1,6 +1,7 @@
 """Reusable DataFrame operators: document-grain measures, numbering, ranking and
-paging, and the latest row per key."""
+paging, the latest row per key, and the latest earlier row."""
 
+from shopledger.operators.as_of import match_latest
 from shopledger.operators.latest import latest_by
 from shopledger.operators.measures import doc_partials, finish_measures, roll_up_docs, sales_measures
 from shopledger.operators.paging import (
@@ -19,6 +20,7 @@ __all__ = [
     "doc_partials",
     "finish_measures",
     "latest_by",
+    "match_latest",
     "net_order",
     "number_rows",
     "number_within",

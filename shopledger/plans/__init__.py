@@ -6,6 +6,8 @@
 * :mod:`~shopledger.plans.vat` — VAT customer summaries, documents with current status, lines.
 * :mod:`~shopledger.plans.status` — save commands, latest command per key, the status upsert.
 * :mod:`~shopledger.plans.quality` — repeated rows, split documents, name variants, reconciliation.
+* :mod:`~shopledger.plans.purchases` — repeat purchases, products bought together, returns beside their sale.
+* :mod:`~shopledger.plans.cleaning` — the ledger with one spelling per name and repeated lines once.
 * :mod:`~shopledger.plans.approx` — dashboards with sketches.
 * :mod:`~shopledger.plans.entities` — customers linked through shared tax codes.
 * :mod:`~shopledger.plans.forecast` — daily net sales forecast and its backtest.

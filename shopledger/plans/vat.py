@@ -102,14 +102,18 @@ def vat_documents_default_range(
     return vat_documents(tax, status, customer, lo, hi)
 
 
-def vat_documents_all_customers(tax: DataFrame, status: DataFrame, date_from, date_to) -> DataFrame:
-    """Every customer's document totals with current status (NULL customers included)."""
-    lines = restrict_to_range(tax, date_from, date_to)
+def vat_documents_with_status(lines: DataFrame, status: DataFrame) -> DataFrame:
+    """Every document of ``lines`` with its total and current status (NULL customers included)."""
     return with_vat_status(_document_totals(lines), status).select(
         "customer", "doc_no", "doc_ts", "amount", "status", "updated_at"
     )
 
 
+def vat_documents_all_customers(tax: DataFrame, status: DataFrame, date_from, date_to) -> DataFrame:
+    """Every customer's document totals in the range with current status."""
+    return vat_documents_with_status(restrict_to_range(tax, date_from, date_to), status)
+
+
 def vat_document_lines(tax: DataFrame, doc_no: str) -> DataFrame:
     """The lines of one document number in ``line_id`` order, numbered from 1."""
     lines = tax.where(F.col("doc_no") == F.lit(doc_no))

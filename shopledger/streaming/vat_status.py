@@ -58,6 +58,31 @@ def winners_of(commands: DataFrame) -> DataFrame:
     return valid.groupBy("customer", "doc_no").agg(best)
 
 
+def _latest_saves(touched: DataFrame) -> DataFrame:
+    return touched.select(
+        "customer",
+        "doc_no",
+        F.col("_w.requested_at").alias("requested_at"),
+        status_label(F.col("_w.checked")).alias("status"),
+    )
+
+
+def publish_batch(spark: SparkSession, base_status: DataFrame, store: VersionedFolder, stream: str):
+    """A function that saves every micro-batch to a store which other runs may publish to as well.
+
+    ``stream`` names the stream for good, so that a repeated batch is saved once.
+    """
+
+    def run(touched: DataFrame, batch_id: int) -> None:
+        def saved(newest: str | None) -> DataFrame:
+            current = base_status if newest is None else spark.read.schema(VAT_STATUS).parquet(newest)
+            return apply_vat_status(current, _latest_saves(touched))
+
+        store.publish_change(saved, f"{stream}/{batch_id}")
+
+    return run
+
+
 def apply_batch(spark: SparkSession, base_status: DataFrame, state_root: str):
     """The function run on every micro-batch of touched winners."""
     status_store = VersionedFolder(spark, f"{state_root}/status")
@@ -67,13 +92,7 @@ def apply_batch(spark: SparkSession, base_status: DataFrame, state_root: str):
             return
         previous = status_store.latest(before=batch_id)
         current = base_status if previous is None else spark.read.schema(VAT_STATUS).parquet(previous[1])
-        winners = touched.select(
-            "customer",
-            "doc_no",
-            F.col("_w.requested_at").alias("requested_at"),
-            status_label(F.col("_w.checked")).alias("status"),
-        )
-        status_store.write(apply_vat_status(current, winners), batch_id)
+        status_store.write(apply_vat_status(current, _latest_saves(touched)), batch_id)
 
     return run
 
@@ -88,12 +107,14 @@ def maintain_vat_status(
     file_glob: str | None = None,
     fmt: str = "parquet",
     available_now: bool = True,
+    store: VersionedFolder | None = None,
 ) -> VatStatusStreams:
     """Start the status and rejects queries over the request files at ``requests_path``.
 
     ``available_now`` processes what is there (in batches of
     ``max_files_per_trigger`` files) and stops; otherwise the queries keep
-    running.
+    running. With a ``store`` every snapshot is published there, on top of what
+    other runs save, instead of under ``state_root``.
     """
 
     def source() -> DataFrame:
@@ -109,10 +130,11 @@ def maintain_vat_status(
     def trigger(writer):
         return writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
 
+    save = publish_batch(spark, base_status, store, checkpoint) if store else apply_batch(spark, base_status, state_root)
     winners = winners_of(explode_requests(source(), dedupe=False))
     status_writer = (
         winners.writeStream.outputMode("update")
-        .foreachBatch(apply_batch(spark, base_status, state_root))
+        .foreachBatch(save)
         .option("checkpointLocation", f"{checkpoint}/status")
     )
     rejects = command_rejects(explode_requests(source(), dedupe=False)).dropDuplicates(["request_id", "pos"])

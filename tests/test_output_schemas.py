@@ -23,6 +23,27 @@ SCHEMAS = {
         "struct<customer:string,first_ts:timestamp_ntz,last_ts:timestamp_ntz,sale_docs:bigint,"
         "active_days:bigint>"
     ),
+    "customer_retention_cohorts": (
+        "struct<cohort:date,month:date,months_since:int,cohort_size:bigint,customers:bigint,"
+        "retention:double,sale_amount:decimal(29,4)>"
+    ),
+    "products_bought_together": (
+        "struct<product_a:string,product_b:string,docs_together:bigint,docs_a:bigint,docs_b:bigint,lift:double>"
+    ),
+    "returns_with_original_sale": (
+        "struct<doc_no:string,doc_ts:timestamp_ntz,customer:string,product:string,quantity:decimal(19,4),"
+        "unit_price:decimal(19,4),sale_doc_no:string,sale_ts:timestamp_ntz,sale_unit_price:decimal(19,4),"
+        "price_difference:decimal(20,4)>"
+    ),
+    "sales_ledger_clean": (
+        "struct<doc_no:string,doc_ts:timestamp_ntz,doc_type:string,employee:string,customer:string,"
+        "product:string,quantity:decimal(19,4),unit_price:decimal(19,4),amount:decimal(19,4),"
+        "copies:bigint>"
+    ),
+    "vat_save_and_reload": (
+        "struct<customer:string,doc_no:string,doc_ts:timestamp_ntz,amount:decimal(29,4),status:string,"
+        "updated_at:timestamp_ntz>"
+    ),
     "customer_tax_id_conflicts": (
         "struct<customer:string,tax_id_count:bigint,tax_ids:array<string>,documents:bigint,"
         "untaxed_documents:bigint>"
