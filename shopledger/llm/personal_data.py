@@ -1,8 +1,8 @@
 """Personal data in texts: fixed patterns, and contexts learnt from what they find.
 
 Addresses, cards and phone numbers in their usual form are found by patterns.
-Their surroundings then teach where others stand: the words before an identifier
-are a context, and contexts that mostly precede known identifiers of one kind
+Their surroundings then teach where others stand: what comes before an identifier
+is a context, as is its last word alone, and contexts that mostly precede known identifiers of one kind
 label the unknown ones that follow them. Contexts and identifiers score each
 other in turns on a graph that holds every pair of them in the corpus once.
 """
@@ -10,6 +10,7 @@ other in turns on a graph that holds every pair of them in the corpus once.
 from __future__ import annotations
 
 import re
+from collections import deque
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -20,6 +21,8 @@ from shopledger.sources.tables import ensure_checkpoint_dir, table_path
 
 KINDS = ("email", "ip", "card", "phone")
 CONTEXT_WORDS = 2
+#: Stand in contexts for the start of the text and for an identifier; plain words have no digit or ``@``.
+TEXT_START, IDENTIFIER = "0", "@"
 #: Turns of scoring, and what a context needs before its identifiers are believed.
 TURNS, MIN_SCORE, MIN_KNOWN = 3, 0.8, 3
 
@@ -72,40 +75,52 @@ def known_spans(text: str) -> list[Span]:
 def identifiers(text: str, known: list[Span]) -> Iterator[tuple[str, str, str | None, int, int]]:
     """``(context, identifier, kind or None, start, end)`` of what may identify someone.
 
-    An identifier is a run of words with a digit or ``@`` in each, without the
-    punctuation around it. One that overlaps a known span has its kind.
+    An identifier is a known span, or a run of other words with a digit or ``@``
+    in each, without the punctuation around it. Its context is what stands before
+    it: words, and marks for an earlier identifier and for the start of the text.
     """
     if not _TELLING.search(text):
         return
-    before: list[str] = []
+    before = deque([TEXT_START], CONTEXT_WORDS)
     run: list[re.Match[str]] = []
-    at = 0
+    kind, until, at = None, 0, 0
 
     def closed() -> Iterator[tuple[str, str, str | None, int, int]]:
-        nonlocal at
         start, end = run[0].start(), run[-1].end()
         while start < end and not (text[start].isalnum() or text[start] in "+("):
             start += 1
         while end > start and not text[end - 1].isalnum():
             end -= 1
-        while at < len(known) and known[at][2] <= start:
-            at += 1
-        kind = known[at][0] if at < len(known) and known[at][1] < end else None
-        if len(before) == CONTEXT_WORDS and start < end:
+        if start < end:
             yield " ".join(before).lower(), text[start:end].lower(), kind, start, end
+            before.append(IDENTIFIER)
 
     for word in _WORD.finditer(text):
-        if _TELLING.search(word[0]):
+        if run and word.start() < until:  # inside the known span that the run began with
             run.append(word)
             continue
-        if run:
+        telling = _TELLING.search(word[0])
+        while at < len(known) and known[at][2] <= word.start():
+            at += 1
+        of_known = at < len(known) and known[at][1] < word.end()
+        if run and (not telling or of_known or kind):
             yield from closed()
-            before, run = [], []
-        before = [*before[1 - CONTEXT_WORDS :], word[0]] if len(before) >= CONTEXT_WORDS else [*before, word[0]]
+            run = []
+        if not telling:
+            before.append(word[0])
+            continue
+        if not run:
+            kind, until = (known[at][0], known[at][2]) if of_known else (None, 0)
+        run.append(word)
     if run:
         yield from closed()
 
 
+def patterns(context: str | Column) -> Column:
+    """The contexts that an identifier can be known by: all of ``context``, and the last part of it alone."""
+    return F.array_distinct(F.array(context, F.substring_index(context, " ", -1)))
+
+
 _SPAN = "struct<kind:string,start:int,end:int>"
 _IDENTIFIER = "struct<context:string,identifier:string,kind:string,start:int,end:int>"
 
@@ -128,7 +143,7 @@ def _scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def trusted_contexts(found: DataFrame) -> DataFrame:
-    """``(context, label)``: contexts that tell the kind of the identifiers after them.
+    """``(context, label, score)``: contexts that tell the kind of the identifiers after them.
 
     ``found`` has one row per ``context``, ``identifier`` and ``kind`` (NULL if
     unknown). A known identifier scores 1 for its kind; an unknown one scores as
@@ -149,7 +164,8 @@ def trusted_contexts(found: DataFrame) -> DataFrame:
         scores = telling.join(gained, ["context", "label"], "left").withColumn(
             "score", (F.col("known") + F.coalesce("gained", F.lit(0.0)) * F.col("known") / F.col("size")) / F.col("size")
         )
-    return scores.where(F.col("score") >= MIN_SCORE).groupBy("context").agg(F.max_by("label", "score").alias("label"))
+    best = F.max(F.struct("score", "label")).alias("best")
+    return scores.where(F.col("score") >= MIN_SCORE).groupBy("context").agg(best).select("context", "best.label", "best.score")
 
 
 def find_personal_data(docs: DataFrame) -> DataFrame:
@@ -165,12 +181,14 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     texts = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.col("text").cast("string").alias("text"))
     scanned = texts.mapInArrow(_scan, f"doc_id bigint, known array<{_SPAN}>, identifiers array<{_IDENTIFIER}>")
     scanned = scanned.withColumn("row", F.monotonically_increasing_id()).checkpoint()
-    found = scanned.select("row", F.inline("identifiers"))
+    found = scanned.select("row", F.inline("identifiers")).withColumn("context", F.explode(patterns("context")))
     labelled = (
         found.where("kind IS NULL")
         .join(trusted_contexts(found.select("context", "identifier", "kind")), "context")
+        .groupBy("row", "start", "end")
+        .agg(F.max(F.struct("score", "label"))["label"].alias("kind"))
         .groupBy("row")
-        .agg(F.collect_list(F.struct(F.col("label").alias("kind"), "start", "end")).alias("learnt"))
+        .agg(F.collect_list(F.struct("kind", "start", "end")).alias("learnt"))
     )
 
     def earlier(a: Column, b: Column) -> Column:

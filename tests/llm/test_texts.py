@@ -71,6 +71,30 @@ def test_personal_data_contexts(spark):
     assert personal_data.find_personal_data(docs_of(spark, [])).count() == 0
 
 
+def found_identifiers(spark, texts):
+    """The kinds and texts of what is found in each text."""
+    found = personal_data.find_personal_data(docs_of(spark, list(enumerate(texts)))).collect()
+    return [[(s.kind, texts[r.doc_id][s.start : s.end]) for s in r.spans] for r in sorted(found, key=lambda r: r.doc_id)]
+
+
+def test_personal_data_in_contact_blocks(spark):
+    # Made-up numbers and addresses; the local numbers lack the usual form.
+    texts = [f"Tel: +1 212 555 010{i} Fax: +1 212 555 020{i}\nMail: a{i}@example.org, b{i}@example.org" for i in range(8)]
+    texts += ["Tel: +1 212 555 0101 Fax: 555-0100", "Tel: 555-0111\nFax: 555-0112", "Write to us or send a fax: 555-0113", "Room 12 Floor 3"]
+    block, both, sentence, room = found_identifiers(spark, texts)[8:]
+    assert block == [("phone", "+1 212 555 0101"), ("phone", "555-0100")]
+    assert both == [("phone", "555-0111"), ("phone", "555-0112")]
+    assert sentence == [("phone", "555-0113")]
+    assert room == []
+
+
+def test_what_follows_a_known_identifier_is_one_of_its_own():
+    # Made-up address and numbers.
+    text = "Mail: a@example.org, 555-0100 Tel: +1 - 212 555 0101"
+    found = [(context, identifier, kind) for context, identifier, kind, _, _ in personal_data.identifiers(text, personal_data.known_spans(text))]
+    assert found == [("0 mail:", "a@example.org", "email"), ("mail: @", "555-0100", None), ("@ tel:", "+1 - 212 555 0101", "phone")]
+
+
 ODD_TEXTS = [
     None,
     "",
