@@ -3,8 +3,9 @@
 Addresses, cards and phone numbers in their usual form are found by patterns.
 Their surroundings then teach where others stand: what comes before an identifier
 is a context, as is its last word alone, and contexts that mostly precede known identifiers of one kind
-label the unknown ones that follow them. Contexts and identifiers score each
-other in turns on a graph that holds every pair of them in the corpus once.
+label the unknown ones that follow them. Those teach further contexts in turn.
+Contexts and identifiers score each other on a graph that holds every pair of
+them in the corpus once.
 """
 
 from __future__ import annotations
@@ -142,20 +143,10 @@ def _scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
-def trusted_contexts(found: DataFrame) -> DataFrame:
-    """``(context, label, score)``: contexts that tell the kind of the identifiers after them.
-
-    ``found`` has one row per ``context``, ``identifier`` and ``kind`` (NULL if
-    unknown). A known identifier scores 1 for its kind; an unknown one scores as
-    the best of its contexts. A context scores the mean of its identifiers.
-    Every turn is two joins over distinct pairs, and nothing but the pairs grows
-    with the corpus.
-    """
-    pairs = found.groupBy("context", "identifier").agg(F.max("kind").alias("kind")).checkpoint()
-    sizes = pairs.groupBy("context").agg(F.count(F.lit(1)).alias("size"))
-    known = pairs.where("kind IS NOT NULL")
-    telling = known.groupBy("context", F.col("kind").alias("label")).agg(F.count(F.lit(1)).alias("known"))
-    telling = telling.where(F.col("known") >= MIN_KNOWN).join(sizes, "context").checkpoint()
+def _scores(pairs: DataFrame) -> DataFrame:
+    """``(context, label, score)`` of the contexts with enough known identifiers of a kind."""
+    telling = pairs.where("kind IS NOT NULL").groupBy("context", "size", F.col("kind").alias("label")).agg(F.count(F.lit(1)).alias("known"))
+    telling = telling.where(F.col("known") >= MIN_KNOWN).checkpoint()
     scores = telling.withColumn("score", F.col("known") / F.col("size"))
     unknown = pairs.where("kind IS NULL").select("context", "identifier")
     for _ in range(TURNS - 1):
@@ -164,8 +155,37 @@ def trusted_contexts(found: DataFrame) -> DataFrame:
         scores = telling.join(gained, ["context", "label"], "left").withColumn(
             "score", (F.col("known") + F.coalesce("gained", F.lit(0.0)) * F.col("known") / F.col("size")) / F.col("size")
         )
+    return scores.select("context", "label", "score")
+
+
+def trusted_contexts(found: DataFrame) -> DataFrame:
+    """``(context, label, score)``: contexts that tell the kind of the identifiers after them.
+
+    ``found`` has one row per ``context``, ``identifier`` and ``kind`` (NULL if
+    unknown). A known identifier scores 1 for its kind; an unknown one scores as
+    the best of its contexts. A context scores the mean of its identifiers. What
+    follows a trusted context is known from then on, in all its contexts, and can
+    make further ones trusted; this goes on until none is added. Every step joins
+    distinct pairs, and nothing but the pairs grows with the corpus.
+    """
+    pairs = found.groupBy("context", "identifier").agg(F.max("kind").alias("kind")).checkpoint()
+    # Contexts of fewer identifiers can't have enough known ones.
+    sizes = pairs.groupBy("context").agg(F.count(F.lit(1)).alias("size")).where(F.col("size") >= MIN_KNOWN)
+    pairs = pairs.join(sizes, "context").checkpoint()
     best = F.max(F.struct("score", "label")).alias("best")
-    return scores.where(F.col("score") >= MIN_SCORE).groupBy("context").agg(best).select("context", "best.label", "best.score")
+    trusted = None
+    while True:
+        added = _scores(pairs).where(F.col("score") >= MIN_SCORE)
+        if trusted is not None:
+            added = added.join(trusted, "context", "left_anti")
+        added = added.groupBy("context").agg(best).select("context", "best.label", "best.score").checkpoint()
+        if added.isEmpty():
+            return added if trusted is None else trusted
+        trusted = added if trusted is None else trusted.union(added).checkpoint()
+        believed = pairs.where("kind IS NULL").join(added, "context").groupBy("identifier").agg(best)
+        pairs = pairs.join(believed, "identifier", "left").select(
+            "context", "identifier", F.coalesce("kind", "best.label").alias("kind"), "size"
+        ).checkpoint()
 
 
 def find_personal_data(docs: DataFrame) -> DataFrame:

@@ -88,6 +88,17 @@ def test_personal_data_in_contact_blocks(spark):
     assert room == []
 
 
+def test_personal_data_learns_from_what_it_found(spark):
+    # Made-up numbers; each phrase shares ten of twelve local numbers with the one before it.
+    texts = [f"Please call now +1 212 555 01{i}" for i in range(10, 50)]
+    phrases = ["Please call now", "You may text me", "Or simply ring us", "Our old line was", "They also answer under"]
+    texts += [f"{phrase} 555-01{i}" for k, phrase in enumerate(phrases) for i in range(10 + 2 * k, 22 + 2 * k)]
+    texts += [f"{phrases[-1]} 555-0999", "We counted about 555-0000", *(f"We counted about {i}" for i in range(9))]
+    found = found_identifiers(spark, texts)
+    assert [text for text, spans in zip(texts, found) if not spans] == texts[-10:]
+    assert found[-11] == [("phone", "555-0999")]
+
+
 def test_what_follows_a_known_identifier_is_one_of_its_own():
     # Made-up address and numbers.
     text = "Mail: a@example.org, 555-0100 Tel: +1 - 212 555 0101"
