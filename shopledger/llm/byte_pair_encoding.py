@@ -4,6 +4,8 @@ If two neighbouring bytes occur side by side inside no token of the vocabulary,
 every encoding has a token boundary between them. Words are cut at such places
 and the fragments encoded on their own. Texts repeat their words, so a worker
 keeps the encoding of recent words and fragments.
+
+Ids turn back into the text that the tokenizer file gives for them.
 """
 
 from __future__ import annotations
@@ -13,9 +15,12 @@ import json
 import os
 import re
 from collections.abc import Callable, Iterator
+from functools import lru_cache
 
+import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 from tokenizers.models import BPE
@@ -49,30 +54,30 @@ class WordEncoder:
         self._joined = {token[i : i + 2] for token in bare for i in range(len(token) - 1)}
         added = [t.content for t in self._tokenizer.get_added_tokens_decoder().values()]
         self._special = re.compile("(" + "|".join(map(re.escape, sorted(added, key=len, reverse=True))) + ")" if added else "(?!)")
-        self._words: dict[str, tuple[bytes, str]] = {}
-        self._pieces: dict[str, tuple[bytes, str]] = {}
+        self._words: dict[str, bytes] = {}
+        self._pieces: dict[str, bytes] = {}
 
     def fragments(self, piece: str) -> list[str]:
         """``piece``, one character for each byte, cut between bytes that no token joins."""
         cuts = [i for i in range(1, len(piece)) if piece[i - 1 : i + 1] not in self._joined]
         return [piece[a:b] for a, b in zip([0, *cuts], [*cuts, len(piece)])]
 
-    def _piece(self, piece: str) -> tuple[bytes, str]:
+    def _piece(self, piece: str) -> bytes:
         known = self._pieces.get(piece)
         if known is None:
             *inner, last = self.fragments(piece)
             tokens = [t for part in inner for t in self._inner.tokenize(part)] + self._last.tokenize(last)
-            known = b"".join(t.id.to_bytes(4, "little") for t in tokens), " ".join(t.value for t in tokens)
+            known = b"".join(t.id.to_bytes(4, "little") for t in tokens)
             if len(piece) <= LONG:
                 if len(self._pieces) >= REMEMBERED:
                     self._pieces.clear()
                 self._pieces[piece] = known
         return known
 
-    def _encode_words(self, words: list[str]) -> Iterator[tuple[bytes, str]]:
+    def _encode_words(self, words: list[str]) -> Iterator[bytes]:
         """Encodings of words without white space; those without special tokens are split together."""
         plain = [w for w in words if not self._special.search(w)]
-        pieces: dict[int, list[tuple[bytes, str]]] = {}
+        pieces: dict[int, list[bytes]] = {}
         if plain:
             normal = self._tokenizer.normalizer.normalize_str(" ".join(plain))
             ends, at = [], -1
@@ -90,16 +95,16 @@ class WordEncoder:
                 found = []
                 for part in self._special.split(word):
                     if self._special.fullmatch(part):
-                        found.append((self._tokenizer.token_to_id(part).to_bytes(4, "little"), part))
+                        found.append(self._tokenizer.token_to_id(part).to_bytes(4, "little"))
                     elif part:
                         found += self._encode_words([part])
             else:
                 found = pieces.get(k, [])
                 k += 1
-            yield b"".join(ids for ids, _ in found), " ".join(tokens for _, tokens in found if tokens)
+            yield b"".join(found)
 
-    def encode(self, text: str) -> tuple[bytes, str]:
-        """The ids, as little-endian unsigned 32-bit integers, and the text they decode to."""
+    def encode(self, text: str) -> bytes:
+        """The ids, as little-endian unsigned 32-bit integers."""
         words = [w for w in _WHITE_SPACE.split(text) if w]
         known = self._words
         new = [w for w in dict.fromkeys(words) if w not in known]
@@ -108,12 +113,11 @@ class WordEncoder:
                 known.clear()
                 new = list(dict.fromkeys(words))
             known.update(zip(new, self._encode_words(new)))
-        ids = b"".join([known[w][0] for w in words])
-        decoded = " ".join([known[w][1] for w in words])
+        ids = b"".join([known[w] for w in words])
         for word in new:
             if len(word) > LONG:
                 del known[word]
-        return ids, decoded
+        return ids
 
 
 _encoders: dict[str, WordEncoder] = {}
@@ -128,39 +132,60 @@ def _encoder(definition: str) -> WordEncoder:
     return _encoders[key]
 
 
-def _encode(definition: str, digests: bool) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+def _encode(definition: str) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _encoder(definition)
         for batch in batches:
             for first in range(0, batch.num_rows, 500):
                 part = batch.slice(first, 500)
-                found = (encoder.encode(text.as_py() or "") for text in part.column("text"))
-                if digests:
-                    rows = [(len(i) // 4, hashlib.sha256(i).hexdigest(), hashlib.sha256(d.encode()).hexdigest()) for i, d in found]
-                else:
-                    rows = [(len(i) // 4, i, d) for i, d in found]
-                counts, ids, decoded = zip(*rows)
-                yield pa.RecordBatch.from_arrays(
-                    [part.column("doc_id"), pa.array(counts, pa.int64()), pa.array(ids), pa.array(decoded, pa.string())],
-                    ["doc_id", "n_tokens", "ids", "decoded"],
-                )
+                ids = [encoder.encode(text.as_py() or "") for text in part.column("text")]
+                counts = pa.array([len(i) // 4 for i in ids], pa.int64())
+                yield pa.RecordBatch.from_arrays([part.column("doc_id"), counts, pa.array(ids, pa.binary())], ["doc_id", "n_tokens", "ids"])
 
     return run
 
 
-def encode_documents(docs: DataFrame, definition: str, digests: bool = False) -> DataFrame:
+@lru_cache(maxsize=1)
+def _tokens(definition: str) -> pa.Array:
+    """The token of every id; NULL where the vocabulary has none."""
+    by_id = {number: token for token, number in Tokenizer.from_str(definition).get_vocab().items()}
+    return pa.array([by_id.get(i) for i in range(max(by_id) + 1)], pa.string())
+
+
+def decode_ids(definition: str) -> Callable[[Column | str], Column]:
+    """A function from a column of ids, as ``encode_documents`` gives them, to the column of their text.
+
+    ``definition`` is the content of the tokenizer file that the ids are from. The
+    text is what that file gives for them: tokens as the vocabulary writes them,
+    with spaces between. NULL stays NULL; an id without a token raises an error.
+    """
+
+    @F.arrow_udf("string")
+    def decoded(ids: pa.Array) -> pa.Array:
+        rows = ids.to_pylist()
+        tokens = _tokens(definition).take(pa.array(np.frombuffer(b"".join(row or b"" for row in rows), "<u4")))
+        if tokens.null_count:
+            raise ValueError("the vocabulary has no token for some of the ids")
+        ends = np.cumsum([0, *(len(row or b"") // 4 for row in rows)])
+        texts = pc.binary_join(pa.ListArray.from_arrays(pa.array(ends, pa.int32()), tokens), " ")
+        return pc.if_else(ids.is_null(), None, texts)
+
+    return decoded
+
+
+def encode_documents(docs: DataFrame, definition: str) -> DataFrame:
     """``(doc_id, n_tokens, ids, decoded)`` for every row of ``docs``.
 
     ``docs`` needs ``doc_id`` and ``text``; other columns are ignored.
     ``definition`` is the content of a tokenizer file and travels with the tasks.
     ``ids`` is binary, four little-endian bytes for each id; ``decoded`` is the
-    text of the ids. With ``digests`` both are replaced by their SHA-256 in hex.
+    text that ``decode_ids`` makes of them, and costs nothing where it isn't used.
     Special tokens written out in a text get their own ids. A NULL or empty text
     has no ids.
     """
     texts = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    ids = "string" if digests else "binary"
-    return texts.mapInArrow(_encode(definition, digests), f"doc_id bigint, n_tokens bigint, ids {ids}, decoded string")
+    encoded = texts.mapInArrow(_encode(definition), "doc_id bigint, n_tokens bigint, ids binary")
+    return encoded.withColumn("decoded", decode_ids(definition)("ids"))
 
 
 def vocabulary(folder: str | None = None, name: str = "word_bpe_49k.json") -> str:
@@ -171,5 +196,6 @@ def vocabulary(folder: str | None = None, name: str = "word_bpe_49k.json") -> st
 
 def encoded_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per document, its number of tokens and digests of the ids and of the text they decode to."""
-    encoded = encode_documents(spark.read.parquet(table_path(tables_dir, "documents")), vocabulary(), digests=True)
-    return encoded.withColumnsRenamed({"ids": "ids_sha256", "decoded": "decoded_sha256"})
+    encoded = encode_documents(spark.read.parquet(table_path(tables_dir, "documents")), vocabulary())
+    digests = [F.sha2(name, 256).alias(f"{name}_sha256") for name in ("ids", "decoded")]
+    return encoded.select("doc_id", "n_tokens", *digests)

@@ -14,7 +14,7 @@ from tokenizers import Tokenizer
 
 from shopledger.llm import personal_data
 from shopledger.llm.benchmark_overlap import benchmark_overlap
-from shopledger.llm.byte_pair_encoding import WordEncoder, encode_documents, vocabulary
+from shopledger.llm.byte_pair_encoding import WordEncoder, decode_ids, encode_documents, vocabulary
 from shopledger.llm.quality import held_out, quality_score, train_quality_model
 from shopledger.llm.repeated_lines import drop_repeated_lines
 from shopledger.llm.shards import rendezvous_shard, shard_documents
@@ -128,6 +128,15 @@ def test_encoding_equals_the_library(spark, sf01):
         assert r.decoded == whole.decode(ids, skip_special_tokens=False)
 
 
+def test_stored_ids_decode_to_text(spark):
+    whole = Tokenizer.from_str(vocabulary())
+    texts = ["Hello <|endoftext|>world's 12", "", None, "你好 é"]
+    ids = [None if t is None else whole.encode(t, add_special_tokens=False).ids for t in texts]
+    stored = [(i, None if x is None else np.array(x, "<u4").tobytes()) for i, x in enumerate(ids)]
+    rows = spark.createDataFrame(stored, "n int, ids binary").select("n", decode_ids(vocabulary())("ids").alias("text")).collect()
+    assert {r.n: r.text for r in rows} == {i: None if x is None else whole.decode(x, skip_special_tokens=False) for i, x in enumerate(ids)}
+
+
 def test_words_are_cut_only_where_no_token_reaches():
     encoder = WordEncoder(vocabulary())
     assert encoder.fragments("helloworld") == ["helloworld"]
