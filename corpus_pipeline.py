@@ -15,7 +15,7 @@ from shopledger.llm.byte_pair_encoding import encode_documents, vocabulary
 from shopledger.llm.near_duplicates import near_duplicates
 from shopledger.llm.quality import KEEP_FROM, quality_score, train_quality_model
 from shopledger.llm.repeated_lines import drop_repeated_lines
-from shopledger.llm.text_columns import with_text
+from shopledger.llm.text_columns import WHITE_SPACE, with_text
 from shopledger.sources.tables import table_path, work_root
 
 
@@ -33,15 +33,29 @@ def drop_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFra
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """One document of each group of near duplicates: shingles of five words, similarity 0.8 or more."""
-    return docs.join(near_duplicates(docs).where("NOT kept").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    """One document of each group of near duplicates: shingles of five words, similarity 0.8 or more.
+
+    Rows are told apart by a number of their own, so repeated rows and copies
+    without an id count too. Of blank texts, which resemble nothing, only rows
+    repeated under the same id are dropped.
+    """
+    # Written once, since numbers given while reading could differ between two reads.
+    folder = work_root(spark, "numbered")
+    docs.select(F.monotonically_increasing_id().alias("row"), F.struct(*docs.columns).alias("document")).write.parquet(folder)
+    rows = spark.read.parquet(folder)
+    texts = rows.select("row", "document.doc_id", "document.text")
+    copies = near_duplicates(texts.select(F.col("row").alias("doc_id"), "text")).where("NOT kept").select(F.col("doc_id").alias("row"))
+    blank = texts.where(F.coalesce(F.btrim("text", F.lit(WHITE_SPACE)), F.lit("")) == "")
+    repeated = blank.select("row").join(blank.groupBy("doc_id", "text").agg(F.min("row").alias("row")), "row", "left_anti")
+    return rows.join(copies.union(repeated), "row", "left_anti").select("document.*")
 
 
 def drop_benchmark_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents in which no passage of a benchmark item occurs."""
+    """Documents in which no passage of a benchmark item occurs, judged by their text whatever their ids."""
     items = spark.read.parquet(table_path(tables_dir, "benchmark"))
-    found = benchmark_overlap(docs, items).where("n_hit > 0").select("doc_id")
-    return docs.join(found, "doc_id", "left_anti").select(docs.columns)
+    digest = F.sha2(F.col("text"), 256)
+    found = benchmark_overlap(docs.select(digest.alias("doc_id"), "text"), items).where("n_hit > 0")
+    return docs.join(found.select(F.col("doc_id").alias("found")), digest == F.col("found"), "left_anti")
 
 
 def encode(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -88,3 +88,21 @@ def test_pipeline_stages_keep_clean_documents(spark, sf01, odd):
         for _, stage in corpus_pipeline.STAGES[:-1]:
             assert stage(spark, docs.limit(50), folder).columns == docs.columns
             assert stage(spark, docs.limit(0), folder).count() == 0
+
+
+def test_pipeline_drops_rows_whatever_their_ids(spark, tmp_path):
+    import corpus_pipeline
+
+    # Made-up texts, with repeated rows and missing ids.
+    passage = "which of these twelve small rivers flows north past the old mill"
+    spark.createDataFrame([(1, passage)], "item_id bigint, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    text, other = "one two three four five six seven", "a text of its own that nobody else has written"
+    rows = [(1, text), (1, text), (None, text), (None, other), (None, other), (2, ""), (2, ""), (3, ""), (4, None)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    kept = [tuple(r) for r in corpus_pipeline.keep_one_of_each(spark, docs, str(tmp_path)).collect()]
+    assert sorted(t for _, t in kept if t) == [other, text]
+    assert sorted(i for i, t in kept if not t) == [2, 3, 4]
+
+    docs = spark.createDataFrame([(None, f"Quiz: {passage}"), (5, passage), (5, other), (None, None), (None, text)], docs.schema)
+    kept = corpus_pipeline.drop_benchmark_copies(spark, docs, str(tmp_path)).collect()
+    assert {tuple(r) for r in kept} == {(5, other), (None, None), (None, text)}
