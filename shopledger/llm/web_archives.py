@@ -53,9 +53,10 @@ def write_archives(pages: DataFrame, folder: str, date: str = "1970-01-01T00:00:
     """
     payload = F.coalesce(F.col("html"), F.lit(""))
     rows = pages.where("page_id IS NOT NULL").select(F.col("page_id").cast("bigint").alias("page_id"), "url", payload.alias("payload"))
-    digests = rows.where(F.octet_length("payload") >= revisit_from).select("page_id", sha1_base32(F.col("payload")).alias("digest"))
+    rows = rows.withColumn("digest", sha1_base32(F.col("payload")))
+    digests = rows.where(F.octet_length("payload") >= revisit_from).select("page_id", "digest")
     firsts = digests.groupBy("digest").agg(F.min("page_id").alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1")
-    revisits = digests.join(firsts, "digest").where("page_id <> first").select("page_id", "first").distinct()
+    revisits = digests.join(firsts, "digest").where("page_id <> first").select("page_id", "digest", "first").distinct()
 
     def record_id(page_id: str) -> Column:
         return F.concat(F.lit("<urn:page:"), F.col(page_id), F.lit(">"))
@@ -70,14 +71,14 @@ def write_archives(pages: DataFrame, folder: str, date: str = "1970-01-01T00:00:
         F.lit(LINE),
     )
     block = F.concat(http, F.when(again, F.lit("")).otherwise(F.col("payload")))
-    records = rows.join(revisits, "page_id", "left").select("*", block.alias("block"))
+    records = rows.join(revisits, ["page_id", "digest"], "left").select("*", block.alias("block"))
     record = F.concat(
         F.lit(f"WARC/1.1{LINE}"),
         header("WARC-Type", F.when(again, F.lit("revisit")).otherwise(F.lit("response"))),
         header("WARC-Record-ID", record_id("page_id")),
         header("WARC-Date", F.lit(date)),
         F.coalesce(header("WARC-Target-URI", F.regexp_replace("url", r"[\x00-\x20\x7F]+", "%20")), F.lit("")),
-        header("WARC-Payload-Digest", F.concat(F.lit("sha1:"), sha1_base32(F.col("payload")))),
+        header("WARC-Payload-Digest", F.concat(F.lit("sha1:"), F.col("digest"))),
         F.when(again, F.concat(header("WARC-Profile", F.lit(_PROFILE)), header("WARC-Refers-To", record_id("first")))).otherwise(F.lit("")),
         F.lit(f"Content-Type: application/http; msgtype=response{LINE}"),
         header("Content-Length", F.octet_length("block")),

@@ -30,6 +30,14 @@ def test_archives_round_trip(spark, tmp_path):
             assert gzip.decompress(file.read(r.length)).startswith(b"WARC/1.1\r\n")
 
 
+def test_pages_that_share_an_id_keep_their_payloads(spark, tmp_path):
+    pages = spark.createDataFrame([(1, "u", "same"), (2, "u", "same"), (2, "u", "another")], "page_id bigint, url string, html string")
+    write_archives(pages, f"{tmp_path}/streams")
+    index = normalise_archives(spark, f"{tmp_path}/streams", f"file://{tmp_path}/normal")
+    found = sorted((r.page_id, r.record_type, r.payload_bytes) for r in read_archived_pages(index).collect())
+    assert found == [(1, "response", 4), (2, "response", 7), (2, "revisit", 4)]
+
+
 def test_broken_archive_is_an_error(spark, tmp_path):
     os.mkdir(tmp_path / "streams")
     with gzip.open(tmp_path / "streams" / "a.gz", "wb") as file:
