@@ -28,11 +28,10 @@ from shopledger.plans import vat as V
 from shopledger.schemas import CODES, MONEY_SUM, SALES_LINES, TAX_LINES, VAT_STATUS
 from shopledger.sources.export import read_json_lines, write_json_lines
 from shopledger.sources.layout import PARTITION_COLUMN, write_partitioned
-from shopledger.sources.snapshots import VersionedFolder
-from shopledger.sources.status_store import newest_status, next_version, status_store
+from shopledger.sources.status_store import StatusStore, status_store
 from shopledger.sources.tables import read_table, stream_source, work_root
 from shopledger.streaming.reports import current_report, empty_report, maintain_grouped_report
-from shopledger.streaming.vat_status import current_snapshot, maintain_vat_status
+from shopledger.streaming.vat_status import maintain_vat_status
 
 REPORT_DATE = "2024-06-28"
 VAT_REVIEW_DATE = "2024-04-14"
@@ -46,6 +45,12 @@ def _t(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return read_table(spark, tables_dir, name)
 
 
+def newest_status(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ``vat_status`` table with all saves that jobs have added to the session's status store."""
+    status, store = _t(spark, tables_dir, "vat_status"), status_store(spark)
+    return ST.apply_saves(status, store.saves()) if store else status
+
+
 # --- sales -------------------------------------------------------------------
 
 
@@ -293,7 +298,7 @@ def vat_commands_flatten(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def vat_command_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Save commands that can never apply because their customer or document number is missing."""
-    return ST.command_rejects(ST.explode_requests(_t(spark, tables_dir, "vat_requests")))
+    return ST.unusable_commands(_t(spark, tables_dir, "vat_requests"))
 
 
 def vat_latest_commands(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -317,22 +322,19 @@ def vat_status_inserts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def apply_vat_status(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Apply every save request to the newest status snapshot and write the next one.
+    """Save every request and write the status that follows as a new snapshot.
 
-    With a status store configured the next version goes into the store;
-    otherwise into a new folder under the shared checkpoint folder. Rejected
-    commands are written beside it. Returns the snapshot read back from its
-    folder.
+    With a status store configured, saves and snapshot go there, on top of what other
+    jobs have saved; otherwise into a new folder under the shared checkpoint folder.
+    Commands that name no document go to a rejects folder. Returns the snapshot read
+    back from its folder.
     """
-    store = status_store(spark)
     root = work_root(spark, "apply_vat_status")
-    if store is None:
-        store = VersionedFolder(spark, f"{root}/status")
-    version = next_version(spark)
-    base = newest_status(spark, tables_dir)
-    commands = ST.explode_requests(_t(spark, tables_dir, "vat_requests"))
-    VersionedFolder(spark, f"{root}/rejects").write(ST.command_rejects(commands), version)
-    path = store.publish(ST.apply_vat_status(base, ST.latest_commands(commands)), version)
+    store = status_store(spark) or StatusStore(spark, root)
+    requests = _t(spark, tables_dir, "vat_requests")
+    ST.unusable_commands(requests).write.parquet(f"{root}/rejects")
+    store.save(ST.latest_commands(ST.explode_requests(requests, dedupe=False)))
+    path = store.write_snapshot(ST.apply_saves(_t(spark, tables_dir, "vat_status"), store.saves()))
     return spark.read.schema(VAT_STATUS).parquet(path)
 
 
@@ -517,42 +519,35 @@ def stream_root(spark: SparkSession, name: str) -> str:
     return f"{lasting.rstrip('/')}/{name}" if lasting else work_root(spark, name)
 
 
+def _stream_requests(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    """Save the requests that have arrived since the last run of the stream ``name``; the status that follows."""
+    root = stream_root(spark, name)
+    store = status_store(spark) or StatusStore(spark, f"{root}/state")
+    source, glob = stream_source(spark, tables_dir, "vat_requests")
+    base = _t(spark, tables_dir, "vat_status")
+    maintain_vat_status(
+        spark, source, base, f"{root}/state", f"{root}/checkpoint", file_glob=glob, store=store
+    ).awaitTermination()
+    return ST.apply_saves(base, store.saves())
+
+
 def vat_status_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Stream the save requests through the status upkeep and return the final snapshot.
+    """Stream the save requests through the status upkeep and return the final status.
 
-    With a status store configured the snapshot is also published there, where
-    the VAT reports read it.
+    With a status store configured the saves go there, where the VAT reports and
+    other jobs see them.
     """
-    root = stream_root(spark, "vat_status_stream")
-    base = newest_status(spark, tables_dir)
-    source, glob = stream_source(spark, tables_dir, "vat_requests")
-    query = maintain_vat_status(spark, source, base, f"{root}/state", f"{root}/checkpoint", file_glob=glob)
-    query.awaitTermination()
-    snapshot = current_snapshot(spark, f"{root}/state")
-    if snapshot is None:
-        return base
-    store = status_store(spark)
-    if store is not None:
-        store.publish(snapshot, next_version(spark))
-    return snapshot
+    return _stream_requests(spark, tables_dir, "vat_status_stream")
 
 
 def vat_save_and_reload(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Save arriving requests, then list every VAT document with the status just saved.
 
-    Each batch of requests is published to the status store, on top of what other
-    jobs save there. Without a store configured, snapshots stay with the stream's
-    own state.
+    Each batch of requests goes to the status store, beside what other jobs save
+    there. Without a store configured, saves stay with the stream's own state.
     """
-    root = stream_root(spark, "vat_save_and_reload")
-    store = status_store(spark) or VersionedFolder(spark, f"{root}/status")
-    source, glob = stream_source(spark, tables_dir, "vat_requests")
-    base = _t(spark, tables_dir, "vat_status")
-    maintain_vat_status(
-        spark, source, base, f"{root}/state", f"{root}/checkpoint", file_glob=glob, store=store
-    ).awaitTermination()
-    saved = store.read(VAT_STATUS)
-    return V.vat_documents_with_status(_t(spark, tables_dir, "tax_lines"), base if saved is None else saved)
+    status = _stream_requests(spark, tables_dir, "vat_save_and_reload")
+    return V.vat_documents_with_status(_t(spark, tables_dir, "tax_lines"), status)
 
 
 DAILY_REPORT = T.StructType(

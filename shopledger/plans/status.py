@@ -62,6 +62,11 @@ def command_rejects(commands: DataFrame) -> DataFrame:
     return bad.select(*COMMAND_COLUMNS, reason.alias("reason"))
 
 
+def unusable_commands(requests: DataFrame) -> DataFrame:
+    """The rejects of all requests, those of a request that was delivered repeatedly only once."""
+    return command_rejects(explode_requests(requests, dedupe=False)).dropDuplicates(["request_id", "pos"])
+
+
 def latest_commands(commands: DataFrame) -> DataFrame:
     """Per (customer, doc_no) the command with the greatest (requested_at, request_id, pos)."""
     valid = commands.where(F.col("customer").isNotNull() & F.col("doc_no").isNotNull())
@@ -118,6 +123,11 @@ def apply_vat_status(status: DataFrame, winners: DataFrame, codes: LedgerCodes =
     return updated.unionByName(status_inserts(status, winners, codes))
 
 
+def apply_saves(status: DataFrame, saves: DataFrame) -> DataFrame:
+    """The status table after all ``saves``, which may hold several for a document, and one more than once."""
+    return apply_vat_status(status, latest_commands(saves))
+
+
 def build_requests(tax: DataFrame, status: DataFrame, date_from, date_to, codes: LedgerCodes = CODES) -> DataFrame:
     """One save request per customer listing every shown document with its tick.
 

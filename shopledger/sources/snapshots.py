@@ -1,8 +1,8 @@
 """Versioned folders: whole-or-nothing table versions on plain files.
 
 Parquet folders cannot be updated in place, so every new version of a table
-(a VAT status snapshot, a streaming report, a batch's partial results) is
-written to a fresh folder ``v=<version>-<attempt>``. Spark writes ``_SUCCESS``
+that one job keeps (a streaming report, a batch's partial results) is written
+to a fresh folder ``v=<version>-<attempt>``. Spark writes ``_SUCCESS``
 only when the write job commits, so a folder without it is an interrupted
 attempt and is ignored. Readers take the complete folder with the greatest
 version. Nothing is ever overwritten or deleted, so the version being read is
@@ -12,12 +12,8 @@ attempt instead of writing a second copy.
 
 from __future__ import annotations
 
-import hashlib
-import time
 import uuid
-from collections.abc import Callable
 
-from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -61,98 +57,22 @@ class VersionedFolder:
         v = max(keys)
         return v, complete[v]
 
-    def write(self, df: DataFrame, version: int, partition_by: list[str] | None = None, label: str = "") -> str:
+    def write(self, df: DataFrame, version: int, partition_by: list[str] | None = None) -> str:
         """Write ``df`` as ``version`` unless a complete copy already exists.
 
         Returns the folder holding the version. A replay of the same version
         (same input) reuses the complete folder, which keeps writes idempotent.
-        ``label`` becomes part of the folder's name.
         """
         existing = self.path_of(version)
         if existing is not None:
             return existing
-        path = f"{self.root}/v={version:012d}-{label}{uuid.uuid4().hex[:12]}"
+        path = f"{self.root}/v={version:012d}-{uuid.uuid4().hex[:12]}"
         writer = df.write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(path)
         return path
 
-    def publish(self, df: DataFrame, version: int) -> str:
-        """Write ``df`` as a new ``version``, which only one run can do.
-
-        The run first creates the version's claim file, which fails if another
-        run has done so. A failed run takes its claim back; one that was killed
-        leaves it, and the error names the file to remove.
-        """
-        if not self._claim(version, ""):
-            raise RuntimeError(
-                f"another run saves or has saved version {version}; run again on its result, "
-                f"or remove {self._claim_path(version)} if that run was killed"
-            )
-        try:
-            return self.write(df, version)
-        except BaseException:
-            self._give_up(version)
-            raise
-
-    def publish_change(self, change: Callable[[str | None], DataFrame], name: str, patience: float = 1800) -> str:
-        """Write ``change(folder of the newest version, or None)`` as the next version.
-
-        While another run publishes, this one waits and then changes that run's
-        result, so neither loses anything. ``name`` identifies the change: one
-        that was published before is not applied again, and a killed run's
-        claim is taken over when the same change is tried again.
-        """
-        label = hashlib.sha256(name.encode()).hexdigest()[:16]
-        deadline = time.monotonic() + patience
-        while True:
-            for path in self._complete().values():
-                if path.rsplit("/", 1)[1].split("-")[1:2] == [label]:
-                    return path
-            version, newest = self.latest() or (0, None)
-            if self._claim(version + 1, label):
-                break
-            if time.monotonic() > deadline:
-                raise TimeoutError(f"another run holds {self._claim_path(version + 1)}; remove it if that run was killed")
-            time.sleep(0.5)
-        try:
-            return self.write(change(newest), version + 1, label=f"{label}-")
-        except BaseException:
-            self._give_up(version + 1)
-            raise
-
-    def _claim_path(self, version: int) -> str:
-        return f"{self.root}/_claims/{version:012d}"
-
-    def _claim_file(self, version: int):
-        path = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(self._claim_path(version))
-        return path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()), path
-
-    def _claim(self, version: int, owner: str) -> bool:
-        """Create the version's claim file; False if a run of another ``owner`` has done so."""
-        fs, path = self._claim_file(version)
-        try:
-            file = fs.create(path, False)
-        except Py4JJavaError:
-            if not fs.exists(path):
-                raise
-            if not owner or fs.getFileStatus(path).getLen() == 0:
-                return False
-            file = fs.open(path)
-            try:
-                return file.readUTF() == owner
-            finally:
-                file.close()
-        if owner:
-            file.writeUTF(owner)
-        file.close()
-        return True
-
-    def _give_up(self, version: int) -> None:
-        fs, path = self._claim_file(version)
-        fs.delete(path, False)
-
     def read_upto(self, version: int, after: int = -1, schema: T.StructType | None = None) -> DataFrame | None:
         """All complete versions in (``after``, ``version``] as one table (one attempt per version).
 

@@ -101,3 +101,10 @@ def list_dirs(spark: SparkSession, path: str) -> list[str]:
         return []
     return sorted(s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory())
 
+
+
+def complete_folders(spark: SparkSession, path: str) -> list[str]:
+    """The sub-folders of ``path`` that Spark has written whole."""
+    marks = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{path}/*/_SUCCESS")
+    found = marks.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(marks)
+    return sorted(mark.getPath().getParent().toString() for mark in found or ())

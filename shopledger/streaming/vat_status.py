@@ -1,23 +1,17 @@
-"""Keep the VAT status snapshot current while save requests arrive as a stream.
+"""Keep the VAT status current while save requests arrive as a stream.
 
 Two streaming queries read the request files with the fixed nested schema:
 
-* **status**: commands are reduced per (customer, doc_no) to the winning
-  command — ``max(struct(requested_at, request_id, pos, checked))`` — by a
-  streaming aggregation whose state (the winner of every key seen so far) lives
-  in Spark's checkpointed state store. In update mode each micro-batch hands
-  over only the keys it touched, with their current winner, whichever batch
-  brought it, so a late-arriving older request never overrides a newer one.
-  The batch applies them to the previous snapshot (the starting status table
-  before the first batch) and writes the result as a complete new snapshot
-  version named by the batch id.
+* **status**: each micro-batch is reduced to the latest command per document and
+  added to the saves in the status store. The status follows from all saves there,
+  also those of other jobs, and is written as a complete snapshot named by the
+  batch. The latest request wins whichever batch or job brought it, so a
+  late-arriving older request never overrides a newer one.
 * **rejects**: commands with a NULL customer or document number are appended
   to a Parquet sink, which is exactly-once through its own checkpoint.
 
-Applying a winner is idempotent (status and time are set, the clerk kept), so a
-batch replayed after a restart gives the same snapshot; it finds its complete
-version and writes nothing again. No watermark is used: no request is dropped
-for lateness.
+Saving a batch twice changes nothing, so one that is repeated after a restart does
+no harm. No watermark is used: no request is dropped for lateness.
 """
 
 from __future__ import annotations
@@ -25,13 +19,12 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from shopledger.functions.codes import status_label
-from shopledger.plans.status import apply_vat_status, command_rejects, explode_requests
+from shopledger.plans.status import apply_saves, command_rejects, explode_requests, latest_commands
 from shopledger.schemas import VAT_REQUESTS, VAT_STATUS
 from shopledger.sources.snapshots import VersionedFolder
+from shopledger.sources.status_store import StatusStore
 from shopledger.sources.tables import REQUEST_TIME_FORMAT
 
 
@@ -51,48 +44,14 @@ class VatStatusStreams:
         self.rejects.stop()
 
 
-def winners_of(commands: DataFrame) -> DataFrame:
-    """Per (customer, doc_no) the greatest (requested_at, request_id, pos) command."""
-    valid = commands.where(F.col("customer").isNotNull() & F.col("doc_no").isNotNull())
-    best = F.max(F.struct("requested_at", "request_id", "pos", "checked")).alias("_w")
-    return valid.groupBy("customer", "doc_no").agg(best)
+def save_batch(spark: SparkSession, base_status: DataFrame, store: StatusStore, state_root: str):
+    """The function run on every micro-batch of commands."""
+    snapshots = VersionedFolder(spark, f"{state_root}/status")
 
-
-def _latest_saves(touched: DataFrame) -> DataFrame:
-    return touched.select(
-        "customer",
-        "doc_no",
-        F.col("_w.requested_at").alias("requested_at"),
-        status_label(F.col("_w.checked")).alias("status"),
-    )
-
-
-def publish_batch(spark: SparkSession, base_status: DataFrame, store: VersionedFolder, stream: str):
-    """A function that saves every micro-batch to a store which other runs may publish to as well.
-
-    ``stream`` names the stream for good, so that a repeated batch is saved once.
-    """
-
-    def run(touched: DataFrame, batch_id: int) -> None:
-        def saved(newest: str | None) -> DataFrame:
-            current = base_status if newest is None else spark.read.schema(VAT_STATUS).parquet(newest)
-            return apply_vat_status(current, _latest_saves(touched))
-
-        store.publish_change(saved, f"{stream}/{batch_id}")
-
-    return run
-
-
-def apply_batch(spark: SparkSession, base_status: DataFrame, state_root: str):
-    """The function run on every micro-batch of touched winners."""
-    status_store = VersionedFolder(spark, f"{state_root}/status")
-
-    def run(touched: DataFrame, batch_id: int) -> None:
-        if status_store.path_of(batch_id) is not None:
-            return
-        previous = status_store.latest(before=batch_id)
-        current = base_status if previous is None else spark.read.schema(VAT_STATUS).parquet(previous[1])
-        status_store.write(apply_vat_status(current, _latest_saves(touched)), batch_id)
+    def run(commands: DataFrame, batch_id: int) -> None:
+        if snapshots.path_of(batch_id) is None:
+            store.save(latest_commands(commands))
+            snapshots.write(apply_saves(base_status, store.saves()), batch_id)
 
     return run
 
@@ -107,14 +66,14 @@ def maintain_vat_status(
     file_glob: str | None = None,
     fmt: str = "parquet",
     available_now: bool = True,
-    store: VersionedFolder | None = None,
+    store: StatusStore | None = None,
 ) -> VatStatusStreams:
     """Start the status and rejects queries over the request files at ``requests_path``.
 
     ``available_now`` processes what is there (in batches of
     ``max_files_per_trigger`` files) and stops; otherwise the queries keep
-    running. With a ``store`` every snapshot is published there, on top of what
-    other runs save, instead of under ``state_root``.
+    running. Saves go to the ``store``, which other jobs may save to as well, or else
+    to one under ``state_root``. ``base_status`` is the status before all saves there.
     """
 
     def source() -> DataFrame:
@@ -130,11 +89,10 @@ def maintain_vat_status(
     def trigger(writer):
         return writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
 
-    save = publish_batch(spark, base_status, store, checkpoint) if store else apply_batch(spark, base_status, state_root)
-    winners = winners_of(explode_requests(source(), dedupe=False))
+    save = save_batch(spark, base_status, store or StatusStore(spark, state_root), state_root)
     status_writer = (
-        winners.writeStream.outputMode("update")
-        .foreachBatch(save)
+        explode_requests(source(), dedupe=False)
+        .writeStream.foreachBatch(save)
         .option("checkpointLocation", f"{checkpoint}/status")
     )
     rejects = command_rejects(explode_requests(source(), dedupe=False)).dropDuplicates(["request_id", "pos"])
@@ -148,7 +106,7 @@ def maintain_vat_status(
 
 
 def current_snapshot(spark: SparkSession, state_root: str) -> DataFrame | None:
-    """The newest complete status snapshot, or None before the first batch."""
+    """The snapshot of the newest batch, or None before the first one."""
     return VersionedFolder(spark, f"{state_root}/status").read(VAT_STATUS)
 
 

@@ -1,15 +1,12 @@
-"""As-of matching under a busy key, cleaning of names, and two jobs that publish at once."""
+"""As-of matching under a busy key and cleaning of names."""
 
 import random
-import tempfile
-from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import functions as F
 
 from shopledger.operators.as_of import match_latest
 from shopledger.plans import cleaning as C
 from shopledger.schemas import SALES_LINES
-from shopledger.sources.snapshots import VersionedFolder
 
 
 def test_latest_match_of_a_key_that_spans_partitions(spark):
@@ -49,38 +46,3 @@ def test_names_take_their_most_frequent_form(spark):
     assert {r.copies for r in clean} == {2}
     assert [(r.employee, r.reason) for r in C.unusable_lines(sales).collect()] == [("an", "no amount")]
 
-
-def test_jobs_that_publish_at_once_lose_nothing(spark):
-    root = tempfile.mkdtemp(prefix="shopledger-store-")
-
-    def save(number):
-        def change(newest):
-            added = spark.range(number, number + 1)
-            return added if newest is None else spark.read.parquet(newest).union(added)
-
-        return VersionedFolder(spark, root).publish_change(change, f"job {number}")
-
-    with ThreadPoolExecutor(3) as pool:
-        paths = list(pool.map(save, range(6)))
-    store = VersionedFolder(spark, root)
-    assert store.versions() == [1, 2, 3, 4, 5, 6]
-    assert sorted(r.id for r in spark.read.parquet(store.latest()[1]).collect()) == [0, 1, 2, 3, 4, 5]
-    # A repeated change is known by its name, also after others.
-    assert save(2) == paths[2]
-    assert len(store.versions()) == 6
-
-
-def test_a_killed_run_continues_its_own_claim(spark):
-    store = VersionedFolder(spark, tempfile.mkdtemp(prefix="shopledger-store-"))
-    first = store.publish_change(lambda newest: spark.range(1), "first")
-
-    def interrupted(newest):
-        raise KeyboardInterrupt
-
-    store._give_up = lambda version: None  # a killed run can't take its claim back
-    try:
-        store.publish_change(interrupted, "second")
-    except KeyboardInterrupt:
-        pass
-    again = VersionedFolder(spark, store.root).publish_change(lambda newest: spark.read.parquet(newest), "second")
-    assert again != first and store.versions() == [1, 2]

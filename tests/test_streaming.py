@@ -16,9 +16,10 @@ from shopledger.plans import sales as S
 from shopledger.plans import status as ST
 from shopledger.plans.sql import reference_sql
 from shopledger.schemas import CODES, SALES_LINES, TAX_LINES
+from shopledger.sources.status_store import SAVES, StatusStore
 from shopledger.sources.tables import read_table
 from shopledger.streaming.reports import current_report, maintain_grouped_report
-from shopledger.streaming.vat_status import apply_batch, current_snapshot, maintain_vat_status, rejected_commands
+from shopledger.streaming.vat_status import current_snapshot, maintain_vat_status, rejected_commands, save_batch
 
 from .compare import assert_same_rows, duck_rows, spark_rows
 from .conftest import data_root, duck_for
@@ -159,23 +160,21 @@ def test_vat_status_late_older_request_does_not_override(spark, scratch):
     ]
 
 
-def test_replayed_batch_writes_nothing_again(spark, scratch):
+def test_repeated_batch_changes_nothing(spark, scratch):
     from shopledger.schemas import VAT_STATUS
 
     from .ledger_rows import STATUS_ROWS, ts
 
     base = spark.createDataFrame(STATUS_ROWS, VAT_STATUS)
-    touched = spark.createDataFrame(
-        [("Minh Long", "B1", (ts("2024-03-16 09:00:00"), 1, 0, False))],
-        "customer string, doc_no string, _w struct<requested_at: timestamp_ntz, request_id: bigint, pos: int, checked: boolean>",
-    )
-    run = apply_batch(spark, base, f"{scratch}/state")
-    run(touched, 0)
-    run(touched, 0)
-    versions = [v for v in os.listdir(f"{scratch}/state/status") if v.startswith("v=")]
-    assert len(versions) == 1
-    snap = {(r.customer, r.doc_no): (r.clerk, r.status) for r in current_snapshot(spark, f"{scratch}/state").collect()}
-    assert snap[("Minh Long", "B1")] == ("nv01", "đã hủy VAT")
+    commands = spark.createDataFrame([("Minh Long", "B1", ts("2024-03-16 09:00:00"), 1, 0, False), (None, "B1", None, 1, 1, True)], SAVES)
+    store = StatusStore(spark, f"{scratch}/state")
+    save_batch(spark, base, store, f"{scratch}/state")(commands, 0)
+    save_batch(spark, base, store, f"{scratch}/state")(commands, 0)
+    assert len([v for v in os.listdir(f"{scratch}/state/status") if v.startswith("v=")]) == 1
+    store.save(store.saves())  # as by a run that was stopped between its two writes
+    for status in (current_snapshot(spark, f"{scratch}/state"), ST.apply_saves(base, store.saves())):
+        assert {(r.customer, r.doc_no): (r.clerk, r.status) for r in status.collect()}[("Minh Long", "B1")] == ("nv01", "đã hủy VAT")
+        assert status.count() == len(STATUS_ROWS)
 
 
 def test_vat_status_stream_restarts_without_loss_or_double_apply(spark, scratch):
