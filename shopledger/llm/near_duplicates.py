@@ -9,11 +9,13 @@ one component, of which the one with the smallest id is kept.
    Equal sets collapse to the smallest id, so exact copies cost nothing later.
 2. In every tree, documents branch by their minwise token. A node of few
    documents is compared exhaustively by sketch; a larger node branches again
-   by the next minwise value. What is still large after the last branching
-   agrees in all tokens and is linked as it is.
+   by the next minwise value, until it is small or no value is left. Documents
+   that agree in all of a tree's values are linked as they are.
 3. These loose links form families. The whole texts of a family's members meet
-   once, and a search over their full sets finds the exact links. Very large
-   families are compared block against block, so that each task stays small.
+   once, and a search over their full sets finds the exact links. It compares
+   only documents that share one of their rarest shingles, as similar ones have
+   to, so pages that merely share a template cost little. Very large families are
+   compared block against block, so that each task stays small.
 
 Similar documents part only if their tokens differ in every tree, so the number
 of trees sets the recall: with 16 trees a pair at similarity 0.8 is missed
@@ -24,6 +26,7 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Callable, Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -35,8 +38,9 @@ from shopledger.operators.components import connected_components
 from shopledger.sources.tables import ensure_checkpoint_dir, table_path
 
 TREES = 16
-BRANCHINGS = 2
 SKETCH = 128
+#: Every tree has its own share of a sketch's values to branch by.
+LEVELS = SKETCH // TREES
 SMALL_NODE = 256
 #: Sketches of 128 values fall more than 0.2 short of a similarity of 0.8 for about one pair in 10**7.
 SKETCH_MARGIN = 0.2
@@ -172,43 +176,81 @@ def _compare_nodes(threshold: float) -> Callable[[Iterator[pa.RecordBatch]], Ite
 
 def _loose_links(sets: DataFrame, threshold: float) -> DataFrame:
     """Pairs ``(a, b)`` that join all documents whose sketches are similar and that share a node."""
-    nodes = sets.select("doc_id", F.posexplode("tokens").alias("tree", "node"))
-    sketches = sets.select("doc_id", "sketch")
-
-    def sized(nodes: DataFrame) -> DataFrame:
-        sizes = nodes.groupBy("node").agg(F.count(F.lit(1)).alias("size"), F.min("doc_id").alias("least"))
-        return nodes.join(sizes.where("size > 1"), "node")
-
-    nodes = sized(nodes).join(sketches, "doc_id").checkpoint()
-    small, links = [nodes.where(F.col("size") <= SMALL_NODE)], []
-    for level in range(1, BRANCHINGS + 1):
-        large = nodes.where(F.col("size") > SMALL_NODE).drop("size", "least")
-        if large.isEmpty():
+    further = F.concat(*[F.expr(f"substring(sketch, tree + {level * TREES + 1}, 1)") for level in range(1, LEVELS)])
+    nodes = sets.select("doc_id", "sketch", F.posexplode("tokens").alias("tree", "node")).select("doc_id", "node", further.alias("further"))
+    leaves = []
+    for level in range(1, LEVELS + 1):
+        sizes = nodes.groupBy("node").agg(F.count(F.lit(1)).alias("size"), F.min("doc_id").alias("least")).where("size > 1")
+        nodes = nodes.join(sizes, "node").checkpoint()
+        leaves.append(nodes.where(F.col("size") <= SMALL_NODE).select("doc_id", "node"))
+        large = nodes.where(F.col("size") > SMALL_NODE)
+        if level == LEVELS or large.isEmpty():
             break
-        value = F.expr(f"substring(sketch, tree + {level * TREES + 1}, 1)")
-        nodes = sized(large.withColumn("node", F.xxhash64("node", value))).checkpoint()
-        small.append(nodes.where(F.col("size") <= SMALL_NODE))
-    else:
-        links.append(nodes.where(F.col("size") > SMALL_NODE).select(F.col("doc_id").alias("a"), F.col("least").alias("b")))
-    leaves = small[0]
-    for more in small[1:]:
-        leaves = leaves.unionByName(more)
+        nodes = large.select("doc_id", F.xxhash64("node", F.substring("further", level, 1)).alias("node"), "further")
     compared = (
-        leaves.select("node", "doc_id", "sketch")
+        reduce(DataFrame.unionByName, leaves)
+        .join(sets.select("doc_id", "sketch"), "doc_id")
         .repartition("node")
         .sortWithinPartitions("node", "doc_id")
         .mapInArrow(_compare_nodes(threshold), "a bigint, b bigint")
     )
-    for more in links:
-        compared = compared.unionByName(more)
-    return compared.distinct()
+    return compared.unionByName(large.select(F.col("doc_id").alias("a"), F.col("least").alias("b"))).distinct()
+
+
+class _RareShingles:
+    """Finds the documents of a family that can be similar to a given one.
+
+    Similar documents have at least ``percent`` of the larger one's shingles in
+    common, so each of them has a common one among all but that many of its own,
+    whatever order they are taken in. The rarest first make for the fewest meetings.
+    """
+
+    def __init__(self, sets: list[np.ndarray], percent: int) -> None:
+        self.sizes = np.array([len(s) for s in sets])
+        self.ends = np.cumsum(np.append(0, self.sizes))
+        owner = np.repeat(np.arange(len(sets)), self.sizes)
+        _, which, counts = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+        rank = np.empty(len(counts), np.int64)
+        rank[np.argsort(counts, kind="stable")] = np.arange(len(counts))
+        self.shingles = rank[which]
+        self.shingles = self.shingles[np.lexsort((self.shingles, owner))]
+        self.n_rare = self.sizes - -(-percent * self.sizes // 100) + 1
+        rare = np.arange(len(owner)) - self.ends[owner] < self.n_rare[owner]
+        by_shingle = np.argsort(self.shingles[rare], kind="stable")
+        self.listed, self.holder = self.shingles[rare][by_shingle], owner[rare][by_shingle]
+        self.percent = percent
+
+    @staticmethod
+    def _ranges(starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        """The numbers of all ranges, one range after the other."""
+        lengths = ends - starts
+        return np.repeat(starts - np.cumsum(lengths) + lengths, lengths) + np.arange(lengths.sum())
+
+    def similar(self, at: int, reached: np.ndarray) -> np.ndarray:
+        """The documents similar to ``at`` that have not been ``reached``."""
+        own = self.shingles[self.ends[at] : self.ends[at + 1]]
+        rare = own[: self.n_rare[at]]
+        places = self._ranges(np.searchsorted(self.listed, rare, "left"), np.searchsorted(self.listed, rare, "right"))
+        met = np.unique(self.holder[places])
+        met = met[~reached[met] & (100 * np.minimum(self.sizes[met], len(own)) >= self.percent * np.maximum(self.sizes[met], len(own)))]
+        if not len(met):
+            return met
+        theirs = self.shingles[self._ranges(self.ends[met], self.ends[met + 1])]
+        hit = own[np.minimum(np.searchsorted(own, theirs), len(own) - 1)] == theirs
+        shared = np.add.reduceat(hit, np.cumsum(self.sizes[met]) - self.sizes[met], dtype=np.int64)
+        return met[100 * shared >= self.percent * (self.sizes[met] + len(own) - shared)]
+
+    def forget(self, reached: np.ndarray) -> None:
+        """Take reached documents off the lists."""
+        keep = ~reached[self.holder]
+        self.listed, self.holder = self.listed[keep], self.holder[keep]
 
 
 def _exact_links(words: int, percent: int) -> Callable[[pa.Table], pa.Table]:
     """Links of one family, found by a search from document to document.
 
-    Each reached document is compared over full sets with all that have not been
-    reached yet, so the search finds the whole component of every document.
+    Each reached document is compared with those that have not been reached yet,
+    so the search finds the whole component of every document.
     """
 
     def run(table: pa.Table) -> pa.Table:
@@ -216,25 +258,24 @@ def _exact_links(words: int, percent: int) -> Callable[[pa.Table], pa.Table]:
         sets: list[np.ndarray] = []
         for _, shingles, bounds in shingle_sets(table["text"], words):
             sets += [shingles[a:b] for a, b in zip(bounds[:-1].tolist(), bounds[1:].tolist())]
-        sizes = np.array([len(s) for s in sets])
-        left, owner = np.concatenate(sets), np.repeat(np.arange(len(ids)), sizes)
-        reached = sizes == 0
+        family = _RareShingles(sets, percent)
+        reached = family.sizes == 0
         links: list[tuple[np.ndarray, int]] = []
+        since = 0
         for seed in range(len(ids)):
             front = [] if reached[seed] else [seed]
             reached[seed] = True
             while front:
                 at = front.pop()
-                own = sets[at]
-                hit = own[np.minimum(np.searchsorted(own, left), len(own) - 1)] == left
-                shared = np.bincount(owner[hit], minlength=len(ids))
-                linked = np.flatnonzero(~reached & (100 * shared >= percent * (sizes + sizes[at] - shared)))
+                linked = family.similar(at, reached)
+                since += 1 + len(linked)
                 if len(linked):
                     links.append((ids[linked], ids[at]))
                     reached[linked] = True
                     front += linked.tolist()
-                    keep = ~reached[owner]
-                    left, owner = left[keep], owner[keep]
+                if 2 * since > len(ids) - reached.sum():
+                    family.forget(reached)
+                    since = 0
         a = np.concatenate([x for x, _ in links]) if links else ids[:0]
         b = np.repeat([y for _, y in links], [len(x) for x, _ in links]) if links else ids[:0]
         return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
@@ -292,7 +333,7 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     )
     components = connected_components(exact).toDF("first", "component")
     of_set = firsts.select("set_key", "first").join(components, "first", "left")
-    component = F.coalesce("component", "first", "doc_id")
+    component = F.when(F.col("doc_id").isNotNull(), F.coalesce("component", "first", "doc_id"))
     return sets.select("doc_id", "n_shingles", "set_key").join(of_set, "set_key", "left").select(
         "doc_id",
         "n_shingles",

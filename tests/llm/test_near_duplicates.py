@@ -67,12 +67,22 @@ def test_large_family_is_split_over_blocks(spark, monkeypatch):
 
 def test_empty_table_and_rows_without_id(spark):
     assert near_duplicates(spark.createDataFrame([], ROWS)).collect() == []
-    out = near_duplicates(spark.createDataFrame([(None, "a b c", "x", 1), (1, "a b c", "x", 1)], ROWS)).collect()
-    assert sorted((r.doc_id or 0, r.component_id, r.kept) for r in out)[1] == (1, 1, True)
-    assert len(out) == 2
+    out = near_duplicates(spark.createDataFrame([(None, "a b c", "x", 1), (1, "a b c", "x", 1), (None, None, "x", 1)], ROWS)).collect()
+    assert sorted((r.doc_id or 0, r.component_id or 0, r.kept) for r in out) == [(0, 0, True), (0, 0, True), (1, 1, True)]
 
 
 def test_sample_documents(spark, sf01):
     docs = spark.read.parquet(os.path.join(sf01, "documents.parquet"))
     rows = [tuple(r) for r in docs.select("doc_id", "text").where("doc_id < 400").collect()]
     assert result(near_duplicates(docs.where("doc_id < 400"), 4)) == expected(rows, 4)
+
+
+def test_pages_that_share_a_template(spark):
+    # Made-up pages: three in four words come from one template, so all resemble each other but few are near duplicates.
+    rnd = random.Random(3)
+    template = [f"t{i}" for i in range(150)]
+    rows = [(i, " ".join(template + [f"own{i}-{k}" for k in range(50 - i % 3)])) for i in range(400)]
+    rows += [(400 + i, edited(rows[i * 7][1].split(), 2, rnd)) for i in range(50)]
+    found = result(near_duplicates(spark.createDataFrame([(*r, "x", 1) for r in rows], ROWS)))
+    assert found == expected(rows, 5)
+    assert sum(kept for _, _, kept in found.values()) == 400
