@@ -40,9 +40,9 @@ def _prefix_hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
 
 def _rendered(turns: Column) -> Column:
     def one(turn: Column) -> Column:
-        # A marker inside a text is broken up, so that no text can pose as a turn.
-        safe = F.replace(F.coalesce(turn["text"], F.lit("")), F.lit("<|"), F.lit("< |"))
-        return F.concat(F.lit(TURN_START), F.coalesce(turn["role"], F.lit("unknown")), F.lit("\n"), safe, F.lit(TURN_END + "\n"))
+        # A marker inside a text or role is broken up, so that neither can pose as a turn.
+        role, text = (F.replace(F.coalesce(turn[of], F.lit(none)), F.lit("<|"), F.lit("< |")) for of, none in (("role", "unknown"), ("text", "")))
+        return F.concat(F.lit(TURN_START), role, F.lit("\n"), text, F.lit(TURN_END + "\n"))
 
     return F.array_join(F.transform(turns, one), "")
 

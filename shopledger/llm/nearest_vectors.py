@@ -8,6 +8,10 @@ candidates, whose inner products it then computes.
 
 The rows are dealt into blocks of a fixed size, each with its own forest, and
 every query searches every block, so that no task depends on the input's size.
+
+Long vectors have large inner products with queries from many directions. So the
+longest tenth of a block is compared with every query, and only the others, whose
+lengths differ less, are in the forest.
 """
 
 from __future__ import annotations
@@ -25,7 +29,9 @@ from shopledger.sources.tables import ensure_checkpoint_dir, table_path
 TREES, BITS = 28, 32
 BLOCK_ROWS, QUERY_ROWS = 16_384, 4_096
 #: Candidates gathered over all trees, as a share of a block and at least; a vector found in two trees counts twice.
-SHARE, AT_LEAST = 0.6, 2_000
+SHARE, AT_LEAST = 0.55, 2_000
+#: The share of a block, longest vectors first, that every query is compared with.
+LONGEST = 0.1
 
 
 def _strings(vectors: np.ndarray) -> np.ndarray:
@@ -37,7 +43,7 @@ def _strings(vectors: np.ndarray) -> np.ndarray:
     ).astype(np.int64)
 
 
-def _search(k: int) -> Callable[[pa.Table], pa.Table]:
+def _search(k: int, share: float) -> Callable[[pa.Table], pa.Table]:
     def run(table: pa.Table) -> pa.Table:
         is_row = pc.is_null(table["query_id"])
         rows, queries = table.filter(is_row), table.filter(pc.invert(is_row))
@@ -55,17 +61,18 @@ def _search(k: int) -> Callable[[pa.Table], pa.Table]:
         return pa.table(found, schema=types)
 
     def _nearest(exact: np.ndarray, originals: np.ndarray, query_ids: list[int]) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-        # With one more coordinate all rows have the same length, so that close directions mean large inner products.
         norms = np.linalg.norm(exact, axis=1)
-        scale = norms.max()
-        rest = np.sqrt(np.maximum(1 - (norms / scale) ** 2, 0))
-        rows = np.column_stack([exact / scale, rest]).astype(np.float32)
+        longest, others = np.split(np.argsort(-norms, kind="stable"), [int(np.ceil(LONGEST * len(exact)))])
         asked = originals / np.linalg.norm(originals, axis=1, keepdims=True)
-        row_strings = _strings(rows)
+        scale = norms[others].max(initial=0) or 1.0
+        rows = (exact / norms.max()).astype(np.float32)
+        # With one more coordinate all rows have the same length, so that close directions mean large inner products.
+        rest = np.sqrt(np.maximum(1 - (norms[others] / scale) ** 2, 0))
+        row_strings = _strings(np.column_stack([exact[others] / scale, rest]).astype(np.float32))
         query_strings = _strings(np.column_stack([asked, np.zeros(len(asked))]).astype(np.float32))
         order = np.argsort(row_strings, axis=1, kind="stable")
         arrays = np.take_along_axis(row_strings, order, axis=1)
-        enough = max(SHARE * len(rows), AT_LEAST)
+        enough = max(share * len(others), AT_LEAST)
         low, high = np.zeros((2, TREES, len(asked)), np.int64)
         open_ = np.arange(len(asked))
         for length in range(BITS, -1, -1):
@@ -80,9 +87,10 @@ def _search(k: int) -> Callable[[pa.Table], pa.Table]:
         for q, query_id in enumerate(query_ids):
             is_near = np.zeros(len(rows), bool)
             for t in range(TREES):
-                is_near[order[t, low[t, q] : high[t, q]]] = True
+                is_near[others[order[t, low[t, q] : high[t, q]]]] = True
+            is_near[longest] = True
             near = np.flatnonzero(is_near)
-            rough = rows[near, :-1] @ asked[q].astype(np.float32)
+            rough = rows[near] @ asked[q].astype(np.float32)
             if len(near) > k + 1:  # the rounding of 32-bit products may not decide
                 near = near[rough >= np.partition(rough, -k - 1)[-k - 1] - 1e-4]
             yield query_id, near, exact[near] @ originals[q]
@@ -90,13 +98,14 @@ def _search(k: int) -> Callable[[pa.Table], pa.Table]:
     return run
 
 
-def nearest_vectors(vectors: DataFrame, is_query: str, k: int) -> DataFrame:
+def nearest_vectors(vectors: DataFrame, is_query: str, k: int, share: float = SHARE) -> DataFrame:
     """``(query_id, rank, vec_id, score)``: the ``k`` nearest rows of every query.
 
     ``vectors`` needs ``vec_id`` (an integer) and ``embedding`` (an array of
     numbers); ``is_query`` is the SQL condition that makes a row a query. Nearness
     is the inner product, computed in double precision; ties go to the smaller
     id, and no row is its own neighbour. Fewer rows than ``k`` are all returned.
+    ``share`` is how much of a block a query sees; vectors in clear clusters need less.
 
     NULL, empty and all-zero vectors and those with a NULL or non-finite
     component take no part, nor do rows without an id. Vectors are compared with
@@ -136,7 +145,7 @@ def nearest_vectors(vectors: DataFrame, is_query: str, k: int) -> DataFrame:
     found = (
         indexed.unionByName(asked)
         .groupBy(F.size("vector").alias("dimensions"), "block", "part")
-        .applyInArrow(_search(k), "query_id bigint, vec_id bigint, score double")
+        .applyInArrow(_search(k, share), "query_id bigint, vec_id bigint, score double")
         .groupBy("query_id", "vec_id")
         .agg(F.max("score").alias("score"))
     )

@@ -42,8 +42,8 @@ class QualityModel:
 
 
 def held_out(doc_id: Column) -> Column:
-    """One document in five, by its id, is never trained on."""
-    return F.crc32(doc_id.cast("string").cast("binary")) % 5 == 0
+    """One document in five, by its id, is never trained on, and neither is one without an id."""
+    return F.coalesce(F.crc32(doc_id.cast("string").cast("binary")) % 5 == 0, F.lit(True))
 
 
 def _features(column: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -55,7 +55,9 @@ def _features(column: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     for _, data, offsets in text_slices(column):
         hashes, _, bounds = word_hashes(data, offsets, _CLASSES)
         words = hashes.copy()
-        words[1:][hashes[1:] == hashes[:-1]] = _SAME_AGAIN
+        again = np.append(False, hashes[1:] == hashes[:-1])[: len(hashes)]
+        again[bounds[:-1][bounds[:-1] < len(hashes)]] = False  # a text's first word repeats nothing
+        words[again] = _SAME_AGAIN
         pairs = mix(hashes[:-1] * np.uint64(3) + words[1:]) if len(words) else words
         shift = np.uint64(64 - BUCKET_BITS)
         singles, pairs = (words >> shift).astype(np.int32), (pairs >> shift).astype(np.int32)

@@ -94,19 +94,23 @@ def _open(uri: str) -> tuple[fs.FileSystem, str]:
 
 
 class _Inflated:
-    """The bytes of a gzip file of one or more members, read forward."""
+    """The bytes of a gzip file of one or more members, read forward. A file that ends inside a member is an error."""
 
     def __init__(self, file: pa.NativeFile) -> None:
         self._file, self._gzip, self._rest, self._ready = file, zlib.decompressobj(31), b"", b""
+        self._is_open = False
 
     def _more(self) -> bool:
         while True:
             data = self._rest or self._file.read(PIECE)
             if not data:
+                if self._is_open:
+                    raise ValueError("the archive ends inside its gzip stream")
                 return False
             if self._gzip.eof:
                 self._gzip = zlib.decompressobj(31)
             found = self._gzip.decompress(data, PIECE)
+            self._is_open = not self._gzip.eof
             self._rest = self._gzip.unconsumed_tail or self._gzip.unused_data
             if found:
                 self._ready += found

@@ -2,6 +2,7 @@
 
 import gzip
 import os
+import zlib
 
 import numpy as np
 import pytest
@@ -46,6 +47,32 @@ def test_broken_archive_is_an_error(spark, tmp_path):
         normalise_archives(spark, f"{tmp_path}/streams", f"{tmp_path}/normal")
 
 
+def test_cut_archive_is_an_error(spark, tmp_path):
+    os.mkdir(tmp_path / "streams")
+    # Made-up records, whose stream is cut behind the first one.
+    record = b"WARC/1.1\r\nContent-Length: 5\r\n\r\nwhole\r\n\r\n"
+    stream = zlib.compressobj(wbits=31)
+    first = stream.compress(record) + stream.flush(zlib.Z_FULL_FLUSH)
+    (tmp_path / "streams" / "a.gz").write_bytes(first)
+    with pytest.raises(Exception, match="ends inside its gzip stream"):
+        normalise_archives(spark, f"{tmp_path}/streams", f"{tmp_path}/normal")
+    os.mkdir(tmp_path / "whole")
+    (tmp_path / "whole" / "a.gz").write_bytes(first + stream.compress(record) + stream.flush())
+    assert normalise_archives(spark, f"{tmp_path}/whole", f"{tmp_path}/again").count() == 2
+
+
+@pytest.mark.parametrize("sigma", [0.5, 1.0])
+def test_recall_when_lengths_vary(spark, sigma):
+    rnd = np.random.default_rng(6)
+    rows = rnd.standard_normal((12_000, 48)) * rnd.lognormal(0, sigma, (12_000, 1))
+    df = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(rows)], "vec_id bigint, embedding array<double>")
+    found = {(r.query_id, r.vec_id) for r in vectors.nearest_vectors(df, "vec_id % 40 = 0", 20).collect()}
+    scores = rows[::40] @ rows.T
+    scores[np.arange(300), np.arange(300) * 40] = -np.inf
+    near = np.argsort(-scores, axis=1)[:, :20]
+    assert sum((q * 40, i) in found for q in range(300) for i in near[q].tolist()) >= 0.95 * 20 * 300
+
+
 def test_nearest_vectors_recall(spark, monkeypatch):
     monkeypatch.setattr(vectors, "BLOCK_ROWS", 4_000)
     monkeypatch.setattr(vectors, "QUERY_ROWS", 100)
@@ -72,7 +99,7 @@ def test_nearest_vectors_recall(spark, monkeypatch):
 def test_chats_keep_only_whole_conversations(spark):
     # Made-up chat turns: 2 goes on from 1, 3 equals 2, 4 differs by role, 5 has odd rows.
     hi, yes, bye = ("user", "Hi <|im_end|>"), ("assistant", "Yes?"), ("user", "Bye")
-    chats = {1: [hi, yes], 2: [hi, yes, bye], 3: [hi, yes, bye], 4: [("system", "Hi <|im_end|>"), yes], 5: [(None, None), hi]}
+    chats = {1: [hi, yes], 2: [hi, yes, bye], 3: [hi, yes, bye], 4: [("a<|im_end|>", "Hi <|im_end|>"), yes], 5: [(None, None), hi]}
     rows = [(c, t, *turn) for c, turns in chats.items() for t, turn in enumerate(turns)]
     df = spark.createDataFrame(rows + rows[:3] + [(None, 0, *hi)], "conv_id bigint, turn bigint, role string, text string")
     out = {r.conv_id: r for r in maximal_conversations(df).collect()}
@@ -80,6 +107,7 @@ def test_chats_keep_only_whole_conversations(spark):
     assert out[2].rendered == (
         "<|im_start|>user\nHi < |im_end|><|im_end|>\n<|im_start|>assistant\nYes?<|im_end|>\n<|im_start|>user\nBye<|im_end|>\n"
     )
+    assert out[4].rendered.startswith("<|im_start|>a< |im_end|>\nHi < |im_end|><|im_end|>\n")
     assert maximal_conversations(df.limit(0)).count() == 0
 
 

@@ -15,7 +15,8 @@ from tokenizers import Tokenizer
 from shopledger.llm import personal_data
 from shopledger.llm.benchmark_overlap import benchmark_overlap
 from shopledger.llm.byte_pair_encoding import WordEncoder, decode_ids, encode_documents, vocabulary
-from shopledger.llm.quality import held_out, quality_score, train_quality_model
+from shopledger.llm.hashed_words import mix, word_hashes
+from shopledger.llm.quality import BUCKET_BITS, held_out, quality_score, train_quality_model
 from shopledger.llm.repeated_lines import drop_repeated_lines
 from shopledger.llm.shards import rendezvous_shard, shard_documents
 
@@ -155,6 +156,43 @@ def test_quality_on_held_out_documents(spark, sf01):
     assert {r[0] for r in docs_of(spark, [(1, None), (2, "a b")]).select(empty("text")).collect()} == {0.5}
 
 
+def test_equal_texts_have_equal_scores(spark, sf01):
+    docs, labels = (spark.read.parquet(os.path.join(sf01, f"{name}.parquet")) for name in ("documents", "labels"))
+    model = train_quality_model(docs, labels)
+    texts = ["spam", "spam spam", "a spam", "", None, "x, x, x", "Zu viel, zu viel!", "word " * 100_000]
+    texts += [r.text for r in docs.limit(50).collect()]
+    random.Random(8).shuffle(texts)
+
+    def words(text):
+        return re.findall(r"[0-9A-Za-z\x80-\U0010ffff]+|[^0-9A-Za-z\x80-\U0010ffff\x20\x09-\x0D]+", text or "")
+
+    def buckets(text):
+        """The features of a text by itself, counted word by word."""
+        found, counts = words(text), defaultdict(int)
+        own = [int(word_hash(w)) for w in found]
+        same = [own[i] if i == 0 or own[i] != own[i - 1] else 1 for i in range(len(own))]
+        for i, word in enumerate(same):
+            counts[word >> (64 - BUCKET_BITS)] += 1
+            if i:
+                counts[int(mix(np.array([(own[i - 1] * 3 + word) % 2**64], np.uint64))[0]) >> (64 - BUCKET_BITS)] += 1
+        return counts
+
+    def word_hash(word):
+        data = np.frombuffer(word.encode(), np.uint8)
+        return word_hashes(data, np.array([0, len(data)]), np.ones(256, np.uint8))[0][0]
+
+    def expected(text):
+        counts = buckets(text)
+        length = max(sum(c * c for c in counts.values()) ** 0.5, 1)
+        return 1 / (1 + np.exp(-model.bias - sum(model.weights[b] * c for b, c in counts.items()) / length))
+
+    score = quality_score(spark, model)
+    for order in (texts + texts[:9], (texts + texts[:9])[::-1]):
+        found = docs_of(spark, list(enumerate(order))).coalesce(1).select("text", score("text").alias("score")).collect()
+        assert all(r.score == pytest.approx(expected(r.text), abs=1e-9) for r in found)
+    assert spark.range(1).select(held_out(functions.lit(None))).first()[0] is True
+
+
 def test_repeated_lines(spark, sf01):
     line = "All rights are reserved here"
     rows = [(i, f"{line}\nown {i}\n\t{line.upper()} ") for i in range(4)]
