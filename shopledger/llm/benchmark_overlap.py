@@ -5,18 +5,25 @@ model the answer. Every such window of an item has to occur whole, so it is
 enough to look for its rarest word: windows are joined to the documents on that
 one word only. The word's place in the window then fixes where the window would
 start and end, and the words there are compared one by one.
+
+Most words of the documents are in no such join. A bitmap of a fixed size, with a
+bit for the hash of every word that counts, drops nearly all others while the texts
+are read. The larger the benchmark, the more words pass by chance, which costs time
+but changes no result.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopledger.llm.text_columns import lower_ascii
 from shopledger.sources.tables import ensure_checkpoint_dir, table_path
 
-#: Up to this many words, a condition on them goes into the scan of the texts and their table is broadcast.
-FEW_WORDS = 50_000
+#: The bitmap's size in 64-bit numbers: 256 KB, in which 200,000 words let one in ten others pass.
+BITMAP_LONGS = 1 << 15
 
 
 def words_of(text: Column) -> Column:
@@ -39,23 +46,32 @@ def item_windows(items: DataFrame, length: int) -> DataFrame:
     )
 
 
-def _one_of(word: Column, words: list[str] | None) -> Column:
-    return word.isin(words) if words is not None else F.lit(True)
+def _bit(word: Column) -> Column:
+    return F.pmod(F.xxhash64(word), F.lit(64 * BITMAP_LONGS)).cast("int")
+
 
+def _one_of(words: DataFrame) -> Callable[[Column], Column]:
+    """A condition that holds for the words of a one-column table and, by chance, for a few others."""
+    (name,) = words.columns
+    bits = words.select(_bit(F.col(name)).alias("bit")).groupBy(F.shiftright("bit", 6).alias("id"))
+    bits = bits.agg(F.bit_or(F.expr("shiftleft(1L, bit & 63)")).alias("bits"))
+    whole = words.sparkSession.range(BITMAP_LONGS).join(bits, "id", "left").select("id", F.coalesce("bits", F.lit(0)).alias("bits"))
+    in_order = F.array_sort(F.collect_list(F.struct("id", "bits")))
+    bitmap = whole.agg(F.transform(in_order, lambda x: x["bits"])).scalar()
 
-def _few(words: DataFrame) -> list[str] | None:
-    """The words of a one-column table, or None if they are more than a few."""
-    found = [r[0] for r in words.distinct().limit(FEW_WORDS + 1).collect()]
-    return found if len(found) <= FEW_WORDS else None
+    def condition(word: Column) -> Column:
+        bit = _bit(word)
+        return F.getbit(F.get(bitmap, F.shiftright(bit, 6)), bit.bitwiseAND(63)) == 1
+
+    return condition
 
 
 def _rarest_words(docs: DataFrame, windows: DataFrame) -> DataFrame:
     """``(word, windows)``: each window listed, with the word's place in it, under its word rarest in the documents."""
-    own = windows.select(F.explode("window").alias("word"))
-    few = _few(own)
+    in_windows = _one_of(windows.select(F.explode("window")))
     counts = (
         docs.select(F.explode(words_of(F.col("text"))).alias("word"))
-        .where(_one_of(F.col("word"), few))
+        .where(in_windows(F.col("word")))
         .groupBy("word")
         .agg(F.count(F.lit(1)).alias("count"))
     )
@@ -87,18 +103,17 @@ def benchmark_overlap(docs: DataFrame, items: DataFrame, length: int = 10) -> Da
     ensure_checkpoint_dir(docs.sparkSession)
     windows = item_windows(items, length).checkpoint()
     rarest = _rarest_words(docs, windows).checkpoint()
-    few = _few(rarest.select("word"))
-    around = length - 1
-    texts = docs.select("doc_id", F.xxhash64("text").alias("version"), words_of(F.col("text")).alias("words"))
-
-    def seen(word: Column, at: Column) -> Column:
-        """A candidate place with the words around it, as far as a window can reach."""
-        first = F.greatest(at - around, F.lit(0))
-        near = F.slice("words", first + 1, at - first + length)
-        return F.when(_one_of(word, few), F.struct(word.alias("word"), at.alias("at"), first.alias("first"), near.alias("near")))
-
-    places = F.filter(F.transform("words", seen), lambda place: place.isNotNull())
-    candidates = texts.select("doc_id", "version", F.size("words").alias("n_words"), F.explode_outer(places).alias("place"))
+    is_rarest = _one_of(rarest.select("word"))(F.col("word"))
+    texts = docs.select("doc_id", F.xxhash64("doc_id", "text").alias("version"), words_of(F.col("text")).alias("words"))
+    # A document's first word always stays, so that no document is lost. Where it can't match,
+    # it becomes one that only this document has, so that the join deals such rows out evenly.
+    places = texts.select("*", F.posexplode_outer("words").alias("at", "word")).where((F.coalesce("at", F.lit(0)) == 0) | is_rarest)
+    word = F.when(is_rarest, F.col("word")).otherwise(F.concat(F.lit(" "), F.col("version").cast("string")))
+    # The words around a place, as far as a window can reach.
+    first = F.greatest(F.col("at") - (length - 1), F.lit(0))
+    near = F.slice("words", first + 1, F.col("at") - first + length)
+    place = F.struct(word.alias("word"), "at", first.alias("first"), near.alias("near")).alias("place")
+    candidates = places.select("doc_id", "version", F.size("words").alias("n_words"), place)
 
     def occurs(window: Column) -> Column:
         start = F.col("place.at") - window["place"]
@@ -111,9 +126,7 @@ def benchmark_overlap(docs: DataFrame, items: DataFrame, length: int = 10) -> Da
         return F.struct(start.alias("start"), (start + F.size(window["window"])).alias("end"))
 
     found = F.filter("windows", occurs)
-    matched = candidates.join(
-        F.broadcast(rarest) if few is not None else rarest, F.col("place.word") == F.col("word"), "left"
-    ).select("doc_id", "version", "n_words", "place", found.alias("found"))
+    matched = candidates.join(rarest, F.col("place.word") == F.col("word"), "left").select("doc_id", "version", "n_words", "place", found.alias("found"))
     hits = matched.select(
         "doc_id",
         "version",

@@ -216,16 +216,16 @@ def test_repeated_lines(spark, sf01):
     assert drop_repeated_lines(docs_of(spark, [])).count() == 0
 
 
-@pytest.mark.parametrize("few", [50_000, 0])
-def test_benchmark_overlap(spark, monkeypatch, few):
+@pytest.mark.parametrize("longs", [1 << 15, 1])
+def test_benchmark_overlap(spark, monkeypatch, longs):
     from shopledger.llm import benchmark_overlap as module
 
-    monkeypatch.setattr(module, "FEW_WORDS", few)
+    monkeypatch.setattr(module, "BITMAP_LONGS", longs)  # with 64 bits, most other words pass too
     rnd = random.Random(4)
     words = [f"w{i}" for i in range(40)]
     items = [(i, " ".join(rnd.choices(words, k=rnd.choice([0, 3, 10, 25])))) for i in range(12)] + [(3, "W1, w2!"), (None, "w5 w5 w5"), (20, None)]
     docs = [(i, " ".join(rnd.choices(words, k=50) + (items[i % 12][1].upper().split() if i % 3 else []) + ["end"])) for i in range(40)]
-    docs += [(50, None), (51, ""), (52, "w5 w5 w5 w5"), (53, items[3][1] + " . " + items[3][1]), (54, "w1 W2")]
+    docs += [(50, None), (51, ""), (52, "w5 w5 w5 w5"), (53, items[3][1] + " . " + items[3][1]), (54, "w1 W2"), (55, "w7 " * 100_000 + items[3][1])]
     windows = defaultdict(set)
     for item, text in items:
         found = re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", lower(text))
