@@ -15,6 +15,7 @@ from pyspark.sql import types as T
 
 from shopledger.functions.periods import fill_blank_bounds, month_start
 from shopledger.operators.paging import net_order
+from shopledger.plans import alike as AL
 from shopledger.plans import approx as A
 from shopledger.plans import cleaning as C
 from shopledger.plans import entities as E
@@ -31,10 +32,12 @@ from shopledger.sources.layout import PARTITION_COLUMN, write_partitioned
 from shopledger.sources.status_store import StatusStore, status_store
 from shopledger.sources.tables import read_table, stream_source, work_root
 from shopledger.streaming.reports import current_report, empty_report, maintain_grouped_report
+from shopledger.streaming.vat_overdue import maintain_overdue_invoices, overdue_invoices
 from shopledger.streaming.vat_status import maintain_vat_status
 
 REPORT_DATE = "2024-06-28"
 VAT_REVIEW_DATE = "2024-04-14"
+OVERDUE_DATE = "2025-01-01"
 VAT_FROM = "2024-04-01"
 VAT_TO = "2024-06-30"
 EMPLOYEE = "Trần Thị Khoa"
@@ -174,6 +177,21 @@ def returns_with_original_sale(spark: SparkSession, tables_dir: str) -> DataFram
     return P.returns_with_original_sale(_t(spark, tables_dir, "sales_lines"))
 
 
+def returns_allocated_to_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every returned unit matched to a sold one, oldest first and each unit once."""
+    return P.returns_allocated_to_sales(_t(spark, tables_dir, "sales_lines"))
+
+
+def customer_visits(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each customer's purchases grouped into visits by gaps of a day, with what they spent and how long they stayed away."""
+    return P.customer_visits(_t(spark, tables_dir, "sales_lines"), WALK_IN)
+
+
+def next_purchase_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which products customers buy in the purchase right after one with a given product."""
+    return P.next_purchase_sequences(_t(spark, tables_dir, "sales_lines"), WALK_IN)
+
+
 def sales_employees_presented(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The monthly employee report with display text: hidden zero return counts and Vietnamese-formatted money."""
     return S.sales_employees_presented(sales_by_employee_month(spark, tables_dir))
@@ -378,6 +396,11 @@ def stock_search_ranked(spark: SparkSession, tables_dir: str) -> DataFrame:
     return K.stock_search_ranked(_t(spark, tables_dir, "stock"), "giấy", 10)
 
 
+def stock_search_fuzzy(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Products that resemble 'sach giao koa', typed without accents and with an error, best match first."""
+    return K.stock_search_fuzzy(_t(spark, tables_dir, "stock"), "sach giao koa")
+
+
 def stock_presented(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The whole stock list with display text for price and quantity and a stock state."""
     return K.stock_presented(_t(spark, tables_dir, "stock"))
@@ -465,6 +488,11 @@ def sales_vat_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
     return Q.sales_vat_reconciliation(_t(spark, tables_dir, "tax_lines"), _t(spark, tables_dir, "sales_lines"))
 
 
+def customer_names_alike(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pairs of customers whose names differ only by accents or up to two typing errors."""
+    return AL.customer_names_alike(_t(spark, tables_dir, "sales_lines"))
+
+
 # --- dashboards, entities, forecast -----------------------------------------
 
 
@@ -478,6 +506,14 @@ def customer_count_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
     return A.customer_count_approx(_t(spark, tables_dir, "sales_lines"))
 
 
+def sales_any_range_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Employee sales and approximate customer counts for every range of months, from stored daily summaries."""
+    summaries = A.daily_summaries(_t(spark, tables_dir, "sales_lines"))
+    path = work_root(spark, "daily_summaries")
+    summaries.write.parquet(path)
+    return A.sales_by_month_range(spark.read.schema(summaries.schema).parquet(path))
+
+
 def document_amount_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Approximate median, 90th and 99th percentile of VAT document totals per month."""
     return A.document_amount_quantiles(_t(spark, tables_dir, "tax_lines"))
@@ -550,6 +586,15 @@ def vat_save_and_reload(spark: SparkSession, tables_dir: str) -> DataFrame:
     return V.vat_documents_with_status(_t(spark, tables_dir, "tax_lines"), status)
 
 
+def vat_overdue_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stream documents and VAT saves, and list the documents whose invoice wasn't issued within ten days."""
+    root = stream_root(spark, "vat_overdue_stream")
+    documents, changes = (stream_source(spark, tables_dir, name) for name in ("tax_lines", "vat_status_changes"))
+    for query in maintain_overdue_invoices(spark, documents, changes, root):
+        query.awaitTermination()
+    return overdue_invoices(spark, f"{root}/documents", f"{root}/issues", OVERDUE_DATE)
+
+
 DAILY_REPORT = T.StructType(
     [
         T.StructField("day", T.DateType()),

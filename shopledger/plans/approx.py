@@ -9,7 +9,7 @@ distinct shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shopledger.functions.codes import is_return, is_sale, signed_amount
@@ -42,6 +42,50 @@ def sales_by_employee_approx(sales: DataFrame, codes: LedgerCodes = CODES) -> Da
     )
 
 
+def daily_summaries(sales: DataFrame, codes: LedgerCodes = CODES) -> DataFrame:
+    """Per (day, employee): exact net amount, and sketches of customers and sale documents that add up over days."""
+
+    def sketch(column: str, where: F.Column) -> F.Column:
+        return F.hll_sketch_agg(F.when(F.col(column).isNotNull() & where, F.xxhash64(column)), SKETCH_LOG_SIZE)
+
+    return sales.where("doc_ts IS NOT NULL").groupBy(F.to_date("doc_ts").alias("day"), "employee").agg(
+        sketch("customer", F.lit(True)).alias("customers"),
+        sketch("doc_no", is_sale(codes.sale)).alias("sale_docs"),
+        F.sum(F.coalesce(signed_amount("amount", codes.sale, codes.ret), F.lit(0))).cast(MONEY_SUM).alias("net_amount"),
+    )
+
+
+def sales_by_month_range(summaries: DataFrame) -> DataFrame:
+    """The report of every range of whole months, from :func:`daily_summaries` alone.
+
+    For each first month, sketches and amounts are added up month by month, so a
+    range costs one step more than the one before. The rows that meet here are one
+    per employee and pair of months.
+    """
+
+    def added(window: Window | None = None) -> dict[str, F.Column]:
+        sums = {name: F.hll_union_agg(name) for name in ("customers", "sale_docs")} | {"net_amount": F.sum("net_amount")}
+        return {name: of.over(window) if window else of for name, of in sums.items()}
+
+    months = summaries.groupBy(month_start("day").alias("month"), "employee").agg(*[c.alias(name) for name, c in added().items()])
+    all_months = months.agg(F.array_sort(F.collect_set("month"))).scalar()
+    ranges = months.select("employee").distinct().select("employee", F.explode(all_months).alias("from_month"))
+    ranges = ranges.select("*", F.explode(all_months).alias("to_month")).where("from_month <= to_month")
+    own = months.withColumnRenamed("employee", "_employee")
+    filled = ranges.join(own, F.col("employee").eqNullSafe(F.col("_employee")) & (F.col("to_month") == F.col("month")), "left")
+    so_far = Window.partitionBy("from_month", "employee").orderBy("to_month").rowsBetween(Window.unboundedPreceding, 0)
+    summed = filled.select("from_month", "to_month", "employee", *[c.alias(name) for name, c in added(so_far).items()])
+    # Without an amount, the employee has no lines in the range.
+    return summed.where("net_amount IS NOT NULL").select(
+        "from_month",
+        "to_month",
+        "employee",
+        F.hll_sketch_estimate("customers").alias("customers"),
+        F.hll_sketch_estimate("sale_docs").alias("sale_docs"),
+        F.col("net_amount").cast(MONEY_SUM).alias("net_amount"),
+    )
+
+
 def customer_count_approx(sales: DataFrame) -> DataFrame:
     """Per (month, employee): lines and the approximate number of distinct customers."""
     return sales.groupBy(month_start("doc_ts").alias("month"), "employee").agg(

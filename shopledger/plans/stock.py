@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from shopledger.functions.codes import is_return, is_sale
 from shopledger.functions.display import format_number_vi, stock_state, text_or_blank
 from shopledger.functions.periods import _as_date, restrict_to_days
-from shopledger.functions.text import contains_keyword, contains_keyword_classes, nfc
+from shopledger.functions.text import contains_keyword, contains_keyword_classes, nfc, without_accents
 from shopledger.operators.paging import assign_pages, number_rows, page_rows, with_page_flags
 from shopledger.schemas import CODES, LedgerCodes, MONEY_SUM
 
@@ -75,6 +75,24 @@ def stock_search_ranked(stock: DataFrame, keyword: str = "", page_size: int = 10
     return paged.select("row_num", *STOCK_COLUMNS, "page", "page_count", "has_prev", "has_next")
 
 
+def stock_search_fuzzy(stock: DataFrame, keyword: str, least: float = 0.6) -> DataFrame:
+    """Products that resemble a keyword typed without accents or with typing errors, best match first.
+
+    ``score`` is the share of the keyword's distinct runs of three characters that
+    occur in the product's name, both lower-cased and without accents; a keyword of
+    fewer characters has to occur whole. Products below ``least`` are left out.
+    """
+    wanted = without_accents(F.lit(keyword))
+    starts = F.sequence(F.lit(1), F.greatest(F.char_length("_wanted") - 2, F.lit(1)))
+    triples = F.array_distinct(F.transform(starts, lambda at: F.substring(F.col("_wanted"), at, 3)))
+    asked = stock.where("product IS NOT NULL").select(*STOCK_COLUMNS, without_accents(F.col("product")).alias("_plain"), wanted.alias("_wanted"))
+    asked = asked.withColumn("_triples", triples)
+    found = F.size(F.filter("_triples", lambda triple: F.contains(F.col("_plain"), triple)))
+    matches = asked.select(*STOCK_COLUMNS, (found / F.size("_triples")).alias("score")).where(F.col("score") >= least)
+    numbered = number_rows(matches, [F.col("score").desc(), *stock_order()], "row_num")
+    return numbered.select("row_num", *STOCK_COLUMNS, "score")
+
+
 def stock_presented(stock: DataFrame) -> DataFrame:
     return stock.select(
         text_or_blank("product").alias("product_text"),

@@ -89,6 +89,11 @@ class VersionedFolder:
             reader = reader.schema(T.StructType([*schema.fields, T.StructField("v", T.StringType())]))
         return reader.parquet(*paths).drop("v")
 
+    def read_all(self, schema: T.StructType) -> DataFrame:
+        """All complete versions as one table, which is empty if there are none."""
+        paths = list(self._complete().values())
+        return self.spark.read.schema(schema).parquet(*paths) if paths else self.spark.createDataFrame([], schema)
+
     def read(self, schema: T.StructType, version: int | None = None) -> DataFrame | None:
         if version is None:
             found = self.latest()

@@ -19,6 +19,7 @@ from shopledger.schemas import CODES, SALES_LINES, TAX_LINES
 from shopledger.sources.status_store import SAVES, StatusStore
 from shopledger.sources.tables import read_table
 from shopledger.streaming.reports import current_report, maintain_grouped_report
+from shopledger.streaming.vat_overdue import maintain_overdue_invoices, overdue_invoices
 from shopledger.streaming.vat_status import current_snapshot, maintain_vat_status, rejected_commands, save_batch
 
 from .compare import assert_same_rows, duck_rows, spark_rows
@@ -231,3 +232,21 @@ def test_vat_status_stream_reads_json_lines(spark, scratch):
                                      "data array<struct<chung_tu: string, checked: boolean>>")
     want = ST.apply_vat_status(base, ST.latest_commands(ST.explode_requests(requests)))
     assert_same_rows(spark_rows(current_snapshot(spark, f"{scratch}/state")), spark_rows(want))
+
+
+def test_overdue_invoices_whatever_the_split_and_restarts(spark, scratch):
+    tables = os.path.join(data_root(), "sf0.001")
+    names = ("tax_lines", "vat_status_changes")
+    for name in names:
+        os.makedirs(f"{scratch}/{name}")
+    sources = [(f"{scratch}/{name}", None) for name in names]
+    # The saves are ahead first, then the documents; each run goes on where the last one stopped.
+    for documents, saves in (((0, 1), (0, 4)), ((1, 5), (4, 4)), ((5, 5), (4, 6))):
+        split_table(f"{tables}/tax_lines.parquet", 5, sources[0][0], *documents)
+        split_table(f"{tables}/vat_status_changes.parquet", 6, sources[1][0], *saves)
+        for query in maintain_overdue_invoices(spark, *sources, f"{scratch}/run", max_files_per_trigger=2):
+            query.awaitTermination()
+    found = overdue_invoices(spark, f"{scratch}/run/documents", f"{scratch}/run/issues", "2025-01-01")
+    _, want = duck_rows(duck_for(tables), reference_sql()["vat_overdue_stream"])
+    assert want
+    assert_same_rows(spark_rows(found), want)
