@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shopledger.operators.as_of import match_latest
+from shopledger.sources.tables import ensure_checkpoint_dir
 
 
 def _taken_intervals(rows: DataFrame, order: Sequence[str]) -> DataFrame:
@@ -83,8 +84,11 @@ def allocate_oldest_first(
         F.struct(*values).alias("_row"),
         *[F.col(c).alias(f"_o{i}") for i, c in enumerate(order)],
     )
+    ensure_checkpoint_dir(rows.sparkSession)
     wanted_keys = named.where("NOT _supply").select("_key").distinct()
-    taken = _taken_intervals(named.join(wanted_keys, "_key", "left_semi"), [f"_o{i}" for i in range(len(order))])
+    # What follows reads these rows several times, and they are few where few keys have demands.
+    wanted = named.join(wanted_keys, "_key", "left_semi").checkpoint()
+    taken = _taken_intervals(wanted, [f"_o{i}" for i in range(len(order))])
     taken = taken.select("_key", "_supply", "_quantity", "_row", "_from", "_to").checkpoint()
 
     # Every overlap begins where one of its two intervals begins. If both begin at one unit, the demand stands for it.

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shopledger.functions.text import clean_name, without_accents
+from shopledger.sources.tables import ensure_checkpoint_dir
 
 ERRORS = 2
 GRAM = 3
@@ -60,9 +61,10 @@ def customer_names_alike(sales: DataFrame) -> DataFrame:
     comes first by code points; ``distance`` is 0 if the names differ in accents
     alone. ``lines_a`` and ``lines_b`` count the ledger lines of all spellings.
     """
+    ensure_checkpoint_dir(sales.sparkSession)
     stored = sales.where("customer IS NOT NULL").groupBy("customer").agg(F.count(F.lit(1)).alias("lines"))
     named = stored.withColumn("name", F.lower(clean_name(F.col("customer")))).where("name <> ''")
-    named = named.groupBy("name").agg(F.sum("lines").alias("lines")).withColumn("plain", without_accents(F.col("name")))
+    named = named.groupBy("name").agg(F.sum("lines").alias("lines")).withColumn("plain", without_accents(F.col("name"))).checkpoint()
     plain = named.select(F.col("plain").alias("name")).distinct()
     same = plain.select(F.col("name").alias("a"), F.col("name").alias("b"), F.lit(0).alias("distance"))
     pairs = similar_names(plain.where("name <> ''")).unionByName(same)

@@ -26,6 +26,7 @@ class VersionedFolder:
         self.root = root.rstrip("/")
         # A complete version stays complete, so its marker is checked once.
         self._known: dict[int, str] = {}
+        self._parts: dict[int, list[str]] = {}
 
     def _complete(self) -> dict[int, str]:
         found: dict[int, str] = dict(self._known)
@@ -89,6 +90,17 @@ class VersionedFolder:
             reader = reader.schema(T.StructType([*schema.fields, T.StructField("v", T.StringType())]))
         return reader.parquet(*paths).drop("v")
 
+    def newest_parts(self, before: int | None = None) -> dict[str, str]:
+        """For a table whose versions rewrite some of its partitions: each partition's name and newest folder."""
+        complete = self._complete()
+        newest = {}
+        for version in sorted(complete):
+            if before is None or version < before:
+                if version not in self._parts:
+                    self._parts[version] = [name for name in list_dirs(self.spark, complete[version]) if "=" in name]
+                newest |= {name: f"{complete[version]}/{name}" for name in self._parts[version]}
+        return newest
+
     def read_all(self, schema: T.StructType) -> DataFrame:
         """All complete versions as one table, which is empty if there are none."""
         paths = list(self._complete().values())

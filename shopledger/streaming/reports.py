@@ -8,10 +8,10 @@ batch. Each micro-batch instead:
    writes them as the batch's version of the ``partials`` folder, partitioned
    by the month of the period (a day report would otherwise make one folder
    per day and batch);
-2. recomputes the report rows of the periods the batch touched from the
+2. recomputes the report rows of the groups the batch touched from the
    partials of all batches so far, reading only the touched months;
-3. writes a new complete report version: the previous version's other periods
-   plus the recomputed ones.
+3. writes the months it touched, with their other rows as they were, as a new
+   report version. The report is the newest version of every month.
 
 Every ``compact_every`` batches the partials of all batches so far are
 re-combined per (period, keys, doc_no) into one ``compacted`` version; later
@@ -26,6 +26,8 @@ already completed, so no line is lost or counted twice after a restart.
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -36,12 +38,14 @@ from shopledger.operators.measures import doc_partials, finish_measures, roll_up
 from shopledger.sources.snapshots import VersionedFolder
 
 
-MONTH_FILES = 16
+def _by_month(rows: DataFrame) -> DataFrame:
+    """Deal rows out by month, a large month to several tasks and small ones together."""
+    return rows.hint("rebalance", "_part")
 
 
-def _spread(partials: DataFrame) -> DataFrame:
-    """Deal each month's documents to several tasks, since a batch mostly holds a single month."""
-    return partials.repartition("_part", F.pmod(F.xxhash64("doc_no"), F.lit(MONTH_FILES)))
+def _same(a: DataFrame, b: DataFrame, columns: Sequence[str]) -> Column:
+    """Equal columns; lines without a time or name form groups of their own."""
+    return reduce(and_, [a[c].eqNullSafe(b[c]) for c in columns])
 
 
 def _batch_function(
@@ -74,30 +78,30 @@ def _batch_function(
             return
         fresh = doc_partials(batch.withColumn(period, period_expr()), group, sale_codes, return_codes)
         fresh = fresh.withColumn("_part", F.trunc(F.col(period), "MM"))
-        partials_store.write(_spread(fresh), batch_id, partition_by=["_part"])
+        partials_store.write(_by_month(fresh), batch_id, partition_by=["_part"])
         this_batch = spark.read.schema(fresh.schema).parquet(partials_store.path_of(batch_id))
-        touched = this_batch.select(period, "_part").distinct()
-        # Distinct periods of one batch: bounded by the calendar, so the
-        # broadcast is small; it also prunes the month folders read.
-        history = history_upto(batch_id, fresh.schema)
-        hot = F.broadcast(touched.select(F.col(period).alias("_t"), F.col("_part").alias("_tp")))
-        # Null-safe: lines without a time form a NULL period of their own.
-        relevant = history.join(
-            hot, history[period].eqNullSafe(hot["_t"]) & history["_part"].eqNullSafe(hot["_tp"]), "left_semi"
-        )
+        before = report_store.newest_parts(before=batch_id)
+        relevant = this_batch
+        if before:
+            touched = this_batch.select("_part", *group).distinct()
+            # At most as many as the calendar has months; they prune the folders that are read.
+            months = [row["_part"] for row in this_batch.select("_part").distinct().collect()]
+            in_months = F.coalesce(F.col("_part").isin([m for m in months if m]), F.lit(None in months))
+            history = history_upto(batch_id, fresh.schema).where(in_months)
+            relevant = history.join(touched, _same(history, touched, ["_part", *group]), "left_semi")
         recomputed = finish_measures(roll_up_docs(relevant, group), group)
         recomputed = recomputed.select(*[F.col(f.name).cast(f.dataType) for f in report_schema.fields])
-        previous = report_store.latest(before=batch_id)
-        if previous is not None:
-            old = spark.read.schema(report_schema).parquet(previous[1])
-            kept = old.join(hot, old[period].eqNullSafe(hot["_t"]), "left_anti")
-            recomputed = kept.unionByName(recomputed)
-        report_store.write(recomputed, batch_id)
+        names = {f"_part={m or '__HIVE_DEFAULT_PARTITION__'}" for m in months} if before else set()
+        rewritten = [path for name, path in before.items() if name in names]
+        if rewritten:
+            old = spark.read.schema(report_schema).parquet(*rewritten)
+            recomputed = recomputed.unionByName(old.join(touched, _same(old, touched, group), "left_anti"))
+        report_store.write(_by_month(recomputed.withColumn("_part", F.trunc(F.col(period), "MM"))), batch_id, partition_by=["_part"])
         if compact_every and batch_id > 0 and batch_id % compact_every == 0:
             merged = roll_up_docs(history_upto(batch_id, fresh.schema), ["_part", *group])
             # Sums widen decimal types; keep the partials' own types.
             merged = merged.select(*[F.col(f.name).cast(f.dataType) for f in fresh.schema.fields])
-            compacted_store.write(_spread(merged), batch_id, partition_by=["_part"])
+            compacted_store.write(_by_month(merged), batch_id, partition_by=["_part"])
 
     return run
 
@@ -135,8 +139,9 @@ def maintain_grouped_report(
 
 
 def current_report(spark: SparkSession, state_root: str, report_schema: T.StructType) -> DataFrame | None:
-    """The newest complete report version, or None before the first batch."""
-    return VersionedFolder(spark, f"{state_root}/report").read(report_schema)
+    """The newest complete version of every month, or None before the first batch."""
+    months = VersionedFolder(spark, f"{state_root}/report").newest_parts()
+    return spark.read.schema(report_schema).parquet(*months.values()) if months else None
 
 
 def empty_report(spark: SparkSession, report_schema: T.StructType) -> DataFrame:

@@ -35,6 +35,33 @@ SCHEMAS = {
         "unit_price:decimal(19,4),sale_doc_no:string,sale_ts:timestamp_ntz,sale_unit_price:decimal(19,4),"
         "price_difference:decimal(20,4)>"
     ),
+    "returns_allocated_to_sales": (
+        "struct<customer:string,product:string,return_doc_no:string,return_ts:timestamp_ntz,"
+        "return_unit_price:decimal(19,4),sale_doc_no:string,sale_ts:timestamp_ntz,"
+        "sale_unit_price:decimal(19,4),quantity:decimal(19,4)>"
+    ),
+    "customer_visits": (
+        "struct<customer:string,visit_start:timestamp_ntz,visit_end:timestamp_ntz,documents:bigint,"
+        "amount:decimal(29,4),days_since_last:int>"
+    ),
+    "next_purchase_sequences": (
+        "struct<product:string,next_product:string,times:bigint,customers:bigint,share:double>"
+    ),
+    "stock_search_fuzzy": (
+        "struct<row_num:bigint,product:string,unit:string,wholesale_price:decimal(19,4),"
+        "qty_on_hand:decimal(19,4),score:double>"
+    ),
+    "customer_names_alike": (
+        "struct<name_a:string,name_b:string,distance:int,lines_a:bigint,lines_b:bigint>"
+    ),
+    "sales_any_range_approx": (
+        "struct<from_month:date,to_month:date,employee:string,customers:bigint,sale_docs:bigint,"
+        "net_amount:decimal(29,4)>"
+    ),
+    "vat_overdue_stream": (
+        "struct<customer:string,doc_no:string,doc_ts:timestamp_ntz,due_at:timestamp_ntz,"
+        "issued_at:timestamp_ntz>"
+    ),
     "sales_ledger_clean": (
         "struct<doc_no:string,doc_ts:timestamp_ntz,doc_type:string,employee:string,customer:string,"
         "product:string,quantity:decimal(19,4),unit_price:decimal(19,4),amount:decimal(19,4),"

@@ -67,6 +67,23 @@ def test_daily_report_stream_equals_batch_in_many_batches(spark, scratch):
     assert_same_rows(spark_rows(got), spark_rows(want))
 
 
+def test_batch_rewrites_only_the_months_it_touches(spark, scratch):
+    src = os.path.join(scratch, "in")
+    os.makedirs(src)
+    lines = pq.read_table(os.path.join(data_root(), "sf0.001", "sales_lines.parquet"))
+    months = lines["doc_ts"].to_pandas().dt.strftime("%Y-%m")
+    last = (months == "2024-05").to_numpy()
+    for i, chosen in enumerate((~last, last)):
+        pq.write_table(lines.filter(pa.array(chosen)), f"{src}/part-{i}.parquet")
+        os.utime(f"{src}/part-{i}.parquet", (time.time() - 100 + i,) * 2)
+    run_sales_stream(spark, src, f"{scratch}/state", f"{scratch}/ckpt")
+    first, second = sorted(v for v in os.listdir(f"{scratch}/state/report") if v.startswith("v="))
+    assert [m for m in os.listdir(f"{scratch}/state/report/{second}") if "=" in m] == ["_part=2024-05-01"]
+    assert "_part=2024-05-01" not in os.listdir(f"{scratch}/state/report/{first}")
+    got = current_report(spark, f"{scratch}/state", DAILY_SCHEMA)
+    assert_same_rows(spark_rows(got), spark_rows(DAILY(spark.read.schema(SALES_LINES).parquet(src), "day")))
+
+
 def test_daily_report_stream_with_compaction_equals_batch(spark, scratch):
     src_table = os.path.join(data_root(), "sf0.001", "sales_lines.parquet")
     src = os.path.join(scratch, "in")
