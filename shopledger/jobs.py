@@ -26,6 +26,7 @@ from shopledger.plans import sales as S
 from shopledger.plans import status as ST
 from shopledger.plans import stock as K
 from shopledger.plans import vat as V
+from shopledger.plans.status import newest_status
 from shopledger.schemas import CODES, MONEY_SUM, SALES_LINES, TAX_LINES, VAT_STATUS
 from shopledger.sources.export import read_json_lines, write_json_lines
 from shopledger.sources.layout import PARTITION_COLUMN, write_partitioned
@@ -48,12 +49,6 @@ def _t(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return read_table(spark, tables_dir, name)
 
 
-def newest_status(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The ``vat_status`` table with all saves that jobs have added to the session's status store."""
-    status, store = _t(spark, tables_dir, "vat_status"), status_store(spark)
-    return ST.apply_saves(status, store.saves()) if store else status
-
-
 # --- sales -------------------------------------------------------------------
 
 

@@ -16,7 +16,7 @@ document number can never apply and are returned as rejects.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shopledger.functions.codes import status_label
@@ -24,6 +24,8 @@ from shopledger.functions.display import is_issued
 from shopledger.operators.latest import latest_by
 from shopledger.plans.vat import STATUS_KEYS, vat_documents_all_customers
 from shopledger.schemas import CODES, LedgerCodes
+from shopledger.sources.status_store import status_store
+from shopledger.sources.tables import read_table
 
 STATUS_COLUMNS = ["clerk", "customer", "doc_no", "updated_at", "status"]
 COMMAND_COLUMNS = ["request_id", "requested_at", "customer", "pos", "doc_no", "checked"]
@@ -128,6 +130,12 @@ def apply_saves(status: DataFrame, saves: DataFrame) -> DataFrame:
     return apply_vat_status(status, latest_commands(saves))
 
 
+def newest_status(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ``vat_status`` table with all saves that jobs have added to the session's status store."""
+    status, store = read_table(spark, tables_dir, "vat_status"), status_store(spark)
+    return apply_saves(status, store.saves()) if store else status
+
+
 def build_requests(tax: DataFrame, status: DataFrame, date_from, date_to, codes: LedgerCodes = CODES) -> DataFrame:
     """One save request per customer listing every shown document with its tick.
 

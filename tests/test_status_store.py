@@ -53,7 +53,7 @@ def test_three_jobs_save_in_turn_without_undoing_each_other(spark, tmp_path, sto
         return folder
 
     def status():
-        return {(r.customer, r.doc_no): r.status for r in jobs.newest_status(spark, streamed).collect()}
+        return {(r.customer, r.doc_no): r.status for r in ST.newest_status(spark, streamed).collect()}
 
     streamed = tables("streamed", [(1, ts("2024-03-16 09:00:00"), "Minh Long", [item("L2", True), item("B7", True)])])
     applied = tables("applied", [(2, ts("2024-03-16 10:00:00"), "Minh Long", [item("B1", False), item("B7", False)])])
