@@ -18,6 +18,7 @@ from shopledger.operators.paging import net_order
 from shopledger.plans import alike as AL
 from shopledger.plans import approx as A
 from shopledger.plans import cleaning as C
+from shopledger.plans import customers as CU
 from shopledger.plans import entities as E
 from shopledger.plans import forecast as FC
 from shopledger.plans import purchases as P
@@ -25,7 +26,9 @@ from shopledger.plans import quality as Q
 from shopledger.plans import sales as S
 from shopledger.plans import status as ST
 from shopledger.plans import stock as K
+from shopledger.plans import suggestions as SG
 from shopledger.plans import vat as V
+from shopledger.plans import vat_register as VR
 from shopledger.plans.status import newest_status
 from shopledger.schemas import CODES, MONEY_SUM, SALES_LINES, TAX_LINES, VAT_STATUS
 from shopledger.sources.export import read_json_lines, write_json_lines
@@ -39,6 +42,7 @@ from shopledger.streaming.vat_status import maintain_vat_status
 REPORT_DATE = "2024-06-28"
 VAT_REVIEW_DATE = "2024-04-14"
 OVERDUE_DATE = "2025-01-01"
+SUGGESTIONS_DATE = "2024-10-01"
 VAT_FROM = "2024-04-01"
 VAT_TO = "2024-06-30"
 EMPLOYEE = "Trần Thị Khoa"
@@ -358,6 +362,19 @@ def vat_status_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ST.status_history(changes)
 
 
+def vat_invoice_register(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """VAT invoices issued and cancelled, with their amounts, by the month of the VAT return they belong to.
+
+    Written with a folder for each month, so that a return reads its own month
+    alone. Entries whose document has no VAT lines lie in a quarantine beside them.
+    """
+    register = VR.vat_invoice_register(_t(spark, tables_dir, "vat_status_changes"), _t(spark, tables_dir, "tax_lines"))
+    path = work_root(spark, "vat_invoice_register")
+    register.hint("rebalance", F.col("quarantined"), F.col("month")).write.partitionBy("quarantined", "month").parquet(path)
+    written = spark.read.schema(register.schema).parquet(path).where("NOT quarantined")
+    return written.select(*register.columns).drop("quarantined")
+
+
 def vat_build_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One save request per customer listing every shown document, ticked when its status is issued."""
     return ST.build_requests(_t(spark, tables_dir, "tax_lines"), newest_status(spark, tables_dir), VAT_FROM, VAT_TO)
@@ -483,6 +500,14 @@ def sales_vat_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
     return Q.sales_vat_reconciliation(_t(spark, tables_dir, "tax_lines"), _t(spark, tables_dir, "sales_lines"))
 
 
+def customer_master(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The customer table: name, spellings, tax code, invoice name and purchase dates; written for other jobs to join."""
+    customers = CU.customer_master(_t(spark, tables_dir, "sales_lines"), _t(spark, tables_dir, "tax_lines"))
+    path = work_root(spark, "customer_master")
+    customers.write.parquet(path)
+    return spark.read.schema(customers.schema).parquet(path)
+
+
 def customer_names_alike(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Pairs of customers whose names differ only by accents or up to two typing errors."""
     return AL.customer_names_alike(_t(spark, tables_dir, "sales_lines"))
@@ -524,6 +549,11 @@ def customer_entity_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     return E.customer_entity_groups(_t(spark, tables_dir, "tax_lines"))
 
 
+def customer_product_suggestions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ten products for each customer that they are likely to buy next and haven't bought yet."""
+    return SG.customer_product_suggestions(_t(spark, tables_dir, "sales_lines"), SUGGESTIONS_DATE)
+
+
 def daily_net_sales_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each employee's forecast daily net sales for the four weeks after the report date."""
     return FC.daily_net_sales_forecast(_t(spark, tables_dir, "sales_lines"), REPORT_DATE)

@@ -23,6 +23,15 @@ SCHEMAS = {
         "struct<customer:string,first_ts:timestamp_ntz,last_ts:timestamp_ntz,sale_docs:bigint,"
         "active_days:bigint>"
     ),
+    "customer_master": (
+        "struct<customer_key:string,name:string,spellings:array<string>,tax_id:string,invoice_name:string,"
+        "tax_id_count:bigint,first_sale:timestamp_ntz,last_sale:timestamp_ntz>"
+    ),
+    "customer_product_suggestions": "struct<customer:string,rank:int,product:string,score:double>",
+    "vat_invoice_register": (
+        "struct<save_id:bigint,month:date,posted_at:timestamp_ntz,entry:string,customer:string,doc_no:string,"
+        "tax_id:string,invoice_name:string,amount:decimal(29,4)>"
+    ),
     "customer_retention_cohorts": (
         "struct<cohort:date,month:date,months_since:int,cohort_size:bigint,customers:bigint,"
         "retention:double,sale_amount:decimal(29,4)>"
