@@ -11,6 +11,7 @@ from shopledger.functions.periods import month_start
 from shopledger.functions.text import clean_name, with_one_spelling
 from shopledger.operators.allocation import allocate_oldest_first
 from shopledger.operators.as_of import match_latest
+from shopledger.operators.spread import parts_for
 from shopledger.schemas import CODES, LedgerCodes, MONEY_SUM
 
 
@@ -160,13 +161,14 @@ def next_purchase_sequences(sales: DataFrame, walk_in: str, codes: LedgerCodes =
     A purchase is a customer's document, at its earliest time. ``share`` is the part
     of the purchases with ``product`` and another purchase after them in which that
     next one has ``next_product``. ``walk_in`` is left out. Only purchases meet in a
-    customer's window, each with the set of its products.
+    customer's window, each with the set of its products. A purchase gives a few
+    pairs for each of its lines, so pairs are dealt to more tasks than lines.
     """
+    rows = sales.count()
     needed = ["customer", "product", "doc_no", "doc_ts"]
-    lines = sales.where(is_sale(codes.sale)).dropna(subset=needed)
-    lines = lines.groupBy("customer", "product", "doc_no").agg(F.min("doc_ts").alias("doc_ts"))
+    lines = sales.where(is_sale(codes.sale)).dropna(subset=needed).select(needed)
     lines = with_one_spelling(lines, "customer", "product").where(F.col("customer") != walk_in.lower())
-    purchases = lines.groupBy("customer", "doc_no").agg(F.min("doc_ts").alias("at"), F.collect_set("product").alias("products"))
+    purchases = lines.repartition(parts_for(rows), "customer").groupBy("customer", "doc_no").agg(F.min("doc_ts").alias("at"), F.collect_set("product").alias("products"))
     following = F.lead("products").over(Window.partitionBy("customer").orderBy("at", "doc_no"))
     pairs = purchases.withColumn("next_products", following).where("next_products IS NOT NULL")
     pairs = pairs.select("customer", F.explode("products").alias("product"), "next_products")
@@ -174,6 +176,8 @@ def next_purchase_sequences(sales: DataFrame, walk_in: str, codes: LedgerCodes =
     # Per customer first, so that a frequent pair is counted in many tasks.
     by_customer = pairs.select("customer", "product", F.explode("next_products").alias("next_product"))
     by_customer = by_customer.groupBy("product", "next_product", "customer").agg(F.count(F.lit(1)).alias("times"))
+    by_customer = by_customer.repartition(parts_for(4 * rows), "product", "next_product")
     counted = by_customer.groupBy("product", "next_product").agg(F.sum("times").alias("times"), F.count(F.lit(1)).alias("customers"))
     share = (F.col("times") / F.col("followed")).alias("share")
-    return counted.join(followed, "product").select("product", "next_product", "times", "customers", share)
+    # Hashing the products spares sorting the pairs.
+    return counted.join(followed.hint("shuffle_hash"), "product").select("product", "next_product", "times", "customers", share)

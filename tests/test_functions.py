@@ -10,6 +10,7 @@ from pyspark.sql import types as T
 
 from shopledger.functions.display import format_date, format_number_vi, stock_state
 from shopledger.functions.periods import add_months, period_bounds
+from shopledger.functions.text import clean_name, nfc
 
 
 def vi_number(x: Decimal | None) -> str:
@@ -68,8 +69,13 @@ def test_period_bounds():
 
 
 def test_nfc_flags_decomposed_names(spark):
-    from shopledger.functions.text import nfc
-
     df = spark.createDataFrame([("Bút",), ("Bút",), (None,)], "s string")
     out = [r[0] for r in df.select(nfc(F.col("s"))).collect()]
     assert out == ["Bút", "Bút", None]
+
+
+def test_names_are_cleaned_as_if_all_were_normalised(spark):
+    codes = [c for c in range(1, 0x11000) if not 0xD800 <= c < 0xE000]
+    names = spark.createDataFrame([(f"{a}{chr(c)}{b}",) for c in codes for a, b in (("", "e"), ("e", ""), ("e ", " e"))], "name string")
+    plain = F.regexp_replace(nfc(F.col("name")), r"(?U)^\s+|\s+$", "")
+    assert names.where(~clean_name(F.col("name")).eqNullSafe(plain)).count() == 0

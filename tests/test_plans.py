@@ -4,10 +4,14 @@ import re
 
 import pytest
 
+from pyspark.sql import functions as F
+
+from shopledger.plans import purchases as P
 from shopledger.plans import quality as Q
 from shopledger.plans import sales as S
 from shopledger.plans import stock as K
 from shopledger.plans import vat as V
+from shopledger.schemas import SALES_LINES
 from shopledger.sources.tables import read_table
 
 
@@ -86,3 +90,19 @@ def test_full_lines_are_shuffled_once_at_most_without_broadcasts(spark, sf01, re
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
     shuffled = re.findall(r"\) Exchange\nInput \[\d+\]: \[(.*)\]", text)
     assert shuffled and sum(f"{column}#" in columns for columns in shuffled) == shuffles
+
+
+@pytest.mark.parametrize(
+    "report",
+    [
+        lambda sales: P.next_purchase_sequences(sales, "Khách lẻ"),
+    ],
+    ids=["next_purchase_sequences"],
+)
+def test_more_lines_are_dealt_to_more_tasks(spark, report):
+    """Each task gets 250,000 lines, whatever the session's number of shuffle partitions."""
+    for millions in (3, 6):
+        columns = [F.col("id").cast("string").cast(f.dataType).alias(f.name) for f in SALES_LINES.fields]
+        text = explain(report(spark.range(millions * 1_000_000).select(columns)))
+        assert f", {4 * millions}), REPARTITION_BY_NUM" in text
+        assert "SortMergeJoin" not in text
