@@ -6,6 +6,7 @@ import pytest
 
 from pyspark.sql import functions as F
 
+from shopledger.plans import cleaning as C
 from shopledger.plans import purchases as P
 from shopledger.plans import quality as Q
 from shopledger.plans import sales as S
@@ -96,8 +97,9 @@ def test_full_lines_are_shuffled_once_at_most_without_broadcasts(spark, sf01, re
     "report",
     [
         lambda sales: P.next_purchase_sequences(sales, "Khách lẻ"),
+        C.clean_ledger,
     ],
-    ids=["next_purchase_sequences"],
+    ids=["next_purchase_sequences", "clean_ledger"],
 )
 def test_more_lines_are_dealt_to_more_tasks(spark, report):
     """Each task gets 250,000 lines, whatever the session's number of shuffle partitions."""
