@@ -11,15 +11,23 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shopledger.functions.text import nfc
+from shopledger.functions.text import MAYBE_NOT_NFC, nfc
+from shopledger.operators.spread import parts_for
 from shopledger.schemas import CODES, LedgerCodes, MONEY_SUM, SALES_LINES
 
 SALES_COLUMNS = [f.name for f in SALES_LINES.fields]
 NAME_COLUMNS = ["employee", "customer", "product"]
 _EDGE_SPACE = r"^\s|\s$"
-# Text without any character outside these two ranges is always in NFC: they hold
-# no combining marks and nothing that normalisation replaces.
-_MAYBE_NOT_NFC = r"[^\x{0}-\x{2FF}\x{1E00}-\x{1EFF}]"
+
+
+def _distinct_lines(sales: DataFrame, count: str) -> DataFrame:
+    """Each different ledger row once, with its number of copies in column ``count``.
+
+    Few rows are copies, so they are dealt out as they are: gathering them before
+    the shuffle would hold a task's whole share of the files in memory.
+    """
+    dealt = sales.repartition(parts_for(sales.count()), *SALES_COLUMNS)
+    return dealt.groupBy(*SALES_COLUMNS).agg(F.count(F.lit(1)).alias(count))
 
 
 def sales_lines_duplicates(sales: DataFrame) -> DataFrame:
@@ -40,7 +48,7 @@ def _rows_with_non_nfc_names(sales: DataFrame) -> DataFrame:
     """
     maybe, differs = F.lit(False), F.lit(False)
     for c in NAME_COLUMNS:
-        maybe = maybe | F.coalesce(F.col(c).rlike(_MAYBE_NOT_NFC), F.lit(False))
+        maybe = maybe | F.coalesce(F.col(c).rlike(MAYBE_NOT_NFC), F.lit(False))
         differs = differs | F.coalesce(nfc(F.col(c)) != F.col(c), F.lit(False))
     names = sales.where(maybe).groupBy(*NAME_COLUMNS).agg(F.count(F.lit(1)).alias("_n"))
     return names.where(differs).agg(F.coalesce(F.sum("_n"), F.lit(0)).cast("bigint").alias("failing_rows"))
@@ -65,7 +73,7 @@ def ledger_quality_report(sales: DataFrame, codes: LedgerCodes = CODES) -> DataF
     )
     # Rows collapse to distinct (row, count) groups first, the only shuffle of
     # full rows; the repeated-row check needs it and the others use it.
-    groups = sales.groupBy(*SALES_COLUMNS).agg(F.count(F.lit(1)).alias("_n"))
+    groups = _distinct_lines(sales, "_n")
 
     def rows_where(cond):
         return F.coalesce(F.sum(F.when(cond, F.col("_n"))), F.lit(0)).cast("bigint")
