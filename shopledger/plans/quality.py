@@ -32,12 +32,7 @@ def _distinct_lines(sales: DataFrame, count: str) -> DataFrame:
 
 def sales_lines_duplicates(sales: DataFrame) -> DataFrame:
     """Groups of ledger rows equal in all nine columns (NULL equal to NULL) that occur more than once."""
-    return (
-        sales.groupBy(*SALES_COLUMNS)
-        .agg(F.count(F.lit(1)).alias("copies"))
-        .where(F.col("copies") > 1)
-        .select(*SALES_COLUMNS, "copies")
-    )
+    return _distinct_lines(sales, "copies").where(F.col("copies") > 1)
 
 
 def _rows_with_non_nfc_names(sales: DataFrame) -> DataFrame:

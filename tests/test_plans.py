@@ -99,8 +99,9 @@ def test_full_lines_are_shuffled_once_at_most_without_broadcasts(spark, sf01, re
         lambda sales: P.next_purchase_sequences(sales, "Khách lẻ"),
         C.clean_ledger,
         Q.ledger_quality_report,
+        Q.sales_lines_duplicates,
     ],
-    ids=["next_purchase_sequences", "clean_ledger", "ledger_quality_report"],
+    ids=["next_purchase_sequences", "clean_ledger", "ledger_quality_report", "sales_lines_duplicates"],
 )
 def test_more_lines_are_dealt_to_more_tasks(spark, report):
     """Each task gets 250,000 lines, whatever the session's number of shuffle partitions."""
