@@ -2,7 +2,7 @@
 
 import random
 
-from shopledger.plans.alike import customer_names_alike, similar_names
+from shopledger.plans.alike import customer_names_alike, pairs_to_compare, similar_names
 from shopledger.schemas import SALES_LINES
 
 
@@ -40,3 +40,10 @@ def test_accents_and_spellings(spark):
         ("trần an", "trần ân", 0, 1, 1), ("tran bn", "trần an", 1, 1, 1), ("tran bn", "trần ân", 1, 1, 1),
         ("cong ty minh lonh", "công ty minh long", 1, 1, 1),
     }
+
+
+def test_few_names_are_compared_when_many_hold_the_same_numbers(spark):
+    rnd = random.Random(2)
+    shops = ["".join(rnd.choices("abcdefghijklmnop", k=12)) for _ in range(60)]  # made-up names
+    names = sorted({f"{shop} {rnd.randrange(10**6):06d}" for shop in shops for _ in range(50)})
+    assert pairs_to_compare(spark.createDataFrame(list(enumerate(names)), "id long, name string")).count() < 3 * len(names)
