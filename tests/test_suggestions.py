@@ -3,11 +3,12 @@
 import datetime as dt
 import random
 
+import numpy as np
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from shopledger import jobs
-from shopledger.plans.suggestions import customer_product_suggestions, purchases
+from shopledger.plans.suggestions import customer_product_suggestions, likeliest_unbought, purchases
 from shopledger.schemas import SALES_LINES
 from shopledger.sources.tables import read_table
 
@@ -40,6 +41,34 @@ def test_customers_get_what_others_of_their_taste_buy(spark):
         assert scores == sorted(scores, reverse=True)
 
 
+def test_products_that_few_customers_meet_are_not_missed(spark):
+    """The same products as from scoring all of them, with ties, where nearly all products are in groups."""
+    rnd = np.random.default_rng(3)
+    tastes = rnd.integers(-8, 9, (60, 4)) / 8
+    traits = rnd.integers(-8, 9, (400, 4)) / 8
+    traits[200:220] = traits[:20]
+    bought = rnd.random((60, 400)) < 0.1
+    bought[0, :397] = True
+    bought[1] = True
+    bought[2, np.argsort(-np.linalg.norm(traits, axis=1))[:50]] = True
+    scores = np.where(bought, -np.inf, tastes @ traits.T)
+    expected = [
+        (c, int(p), float(scores[c, p]), rank)
+        for c in range(60)
+        for rank, p in enumerate(np.argsort(-scores[c], kind="stable")[:5], 1)
+        if not bought[c, p]
+    ]
+    found = likeliest_unbought(
+        spark.createDataFrame(list(enumerate(tastes.tolist())), "customer_no int, taste array<float>"),
+        spark.createDataFrame(list(enumerate(traits.tolist())), "product_no int, traits array<float>"),
+        spark.createDataFrame(np.argwhere(bought).tolist(), "customer_no int, product_no int"),
+        count=5,
+        leading=16,
+        groups=12,
+    )
+    assert sorted(map(tuple, found.collect()), key=lambda r: (r[0], r[3])) == expected
+
+
 def test_hits_on_later_purchases(spark, sf01):
     days = purchases(read_table(spark, sf01, "sales_lines")).cache()
     before = days.where(F.col("day") < F.lit(jobs.SUGGESTIONS_DATE).cast("date")).select("customer", "product").distinct()
